@@ -1,0 +1,25 @@
+"""What each full reload changes in the raw table."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmart.operators.sets import DELETE, INSERT, diff
+
+
+def diff_exports(records: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Compare the export of each of ``days`` with that of the day before it in the list, by ``show_id``.
+
+    ``records`` has ``export_date`` and the raw columns. Moving every export to the date of its
+    successor lets one join compare all of them.
+    """
+    day = F.col("export_date")
+    calendar = F.lit(list(days)).cast("array<date>")
+    next_day = F.get(calendar, F.array_position(calendar, day).cast("int"))
+    older = records.where(day.isin(*days[:-1])).withColumn("export_date", next_day)
+    newer = records.where(day.isin(*days[1:]))
+    action = F.when(F.col("action") == INSERT, "added").when(F.col("action") == DELETE, "removed").otherwise("changed")
+    changes = diff(older, newer, ["export_date", "show_id"])
+    return changes.select("export_date", "show_id", action.alias("action"), "changed_columns")

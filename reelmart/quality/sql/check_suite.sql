@@ -1,0 +1,3 @@
+-- uses: check_results on delivery
+SELECT *
+FROM check_results_on_delivery
