@@ -31,8 +31,9 @@ def staged_copy(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def stg_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per title, also offered as the view ``stg_titles``."""
-    staged_titles(spark, data_dir).createOrReplaceTempView("stg_titles")
-    return spark.table("stg_titles")
+    staged = staged_titles(spark, data_dir)
+    staged.createOrReplaceTempView("stg_titles")
+    return staged
 
 
 def parsed_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelmart.models.lineage import LAYERS
+from reelmart.operators.sets import union_all
 from reelmart.plans import build, ingest, refresh
+from reelmart.quality.contract import coerce_types
 from reelmart.schema import CSV_COLUMNS, RAW_SCHEMA, TITLE_COLUMNS
 from reelmart.session import concurrently, report_frame
 from reelmart.sources import csv, exports
@@ -68,11 +72,20 @@ def load_raw_database(spark: SparkSession, data_dir: str, url: str | None = None
     return raw_table.read()
 
 
+def quarantine_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the valid records of the delivery, quarantine the others, and tell where each one is stored."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    ingest.load_with_quarantine(read_input(spark, data_dir, "incoming_titles"), warehouse)
+    loaded = warehouse.read("raw_titles").withColumns({"destination": F.lit("raw"), "reasons": F.lit(None)})
+    set_aside = warehouse.read("quarantined_titles").withColumn("destination", F.lit("quarantine"))
+    return union_all(rows.select("record_id", "show_id", "destination", "reasons") for rows in (loaded, set_aside))
+
+
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    layers: Collection[str] = build.LAYERS,
+    layers: Collection[str] = LAYERS,
     today: date = AS_OF_DATE,
 ) -> DataFrame:
     """Build and check the models on the folder's raw table, and report each one's status and size."""
@@ -82,6 +95,19 @@ def build_warehouse(
     return report_frame(spark, run.models, "table_name string, layer string, status string, n_rows bigint")
 
 
+def check_suite(spark: SparkSession, data_dir: str, today: date | None = AS_OF_DATE) -> DataFrame:
+    """Build a warehouse on the delivery without validating it, run all checks on it, and report each one."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table("raw_titles").replace(coerce_types(read_input(spark, data_dir, "incoming_titles")))
+    build.build(warehouse, ["marts"], unique_ids=False)
+    run = refresh.RunResult.of_checks(build.check_warehouse(warehouse, today))
+    return report_frame(
+        spark,
+        [(*check, check.passed) for check in run.checks],
+        "table_name string, column_name string, rule string, n_failures bigint, passed boolean",
+    )
+
+
 def refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every export on its own into an empty warehouse, as of its own day, and report how far it gets."""
     landing = _restore_exports(spark, data_dir)

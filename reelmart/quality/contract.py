@@ -80,7 +80,7 @@ def with_reasons(typed: DataFrame) -> DataFrame:
 
 def violations(typed: DataFrame, *id_columns: str) -> DataFrame:
     """One row per typed record and broken rule, with the offending ``value`` as text."""
-    flagged, breaches = _with_all_breaches(typed)
+    flagged, breaches = _with_all_breaches(typed.select(*id_columns, *REQUIRED_COLUMNS))
     entries = (
         F.when(broken, _rule_entry(rule, F.col("show_id"), F.col(rule.column).cast("string").alias("value")))
         for rule, broken in breaches.items()

@@ -6,30 +6,27 @@ contract did not exist. They show what such a load would let through.
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.models import lists, staging, star
 from reelmart.models.countries import BACKFILL_COLUMNS
+from reelmart.models.lineage import derive_models
 from reelmart.models.queries import staged_copy, staged_titles
 from reelmart.operators import checks
 from reelmart.operators.profile import profile_columns
 from reelmart.operators.sets import union_all
-from reelmart.plans import build, ingest
-from reelmart.plans.refresh import RunResult
 from reelmart.quality import audits, contract
 from reelmart.quality.backfill_accuracy import score_backfill
-from reelmart.quality.export_diff import diff_exports
+from reelmart.quality.exports import diff_exports, export_failures, parse_export
 from reelmart.quality.suite import warehouse_checks
-from reelmart.schema import CSV_COLUMNS, STAR_DIMENSIONS, TITLE_COLUMNS
-from reelmart.session import concurrently, report_frame
+from reelmart.schema import STAR_DIMENSIONS, TITLE_COLUMNS
+from reelmart.session import concurrently
 from reelmart.sources import csv
 from reelmart.sources.exports import archived_lines
 from reelmart.sources.inputs import AS_OF_DATE, read_input
 from reelmart.sources.scratch import materialize
-from reelmart.sources.warehouse import Warehouse
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +51,6 @@ def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract.report(_typed_delivery(spark, data_dir))
 
 
-def quarantine_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the valid records of the delivery, quarantine the others, and tell where each one is stored."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    ingest.load_with_quarantine(_delivery(spark, data_dir), warehouse)
-    loaded = warehouse.read("raw_titles").withColumns({"destination": F.lit("raw"), "reasons": F.lit(None)})
-    set_aside = warehouse.read("quarantined_titles").withColumn("destination", F.lit("quarantine"))
-    return union_all(rows.select("record_id", "show_id", "destination", "reasons") for rows in (loaded, set_aside))
-
-
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, distinct values, lengths and the dominant value of each delivered column."""
     return profile_columns(_delivery(spark, data_dir), TITLE_COLUMNS)
@@ -70,31 +58,18 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each refused export is refused: every rule that it breaks, and how often."""
-    return ingest.export_failures(_parsed_exports(spark, data_dir), "export_date")
+    return export_failures(_parsed_exports(spark, data_dir), "export_date")
 
 
 def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that each accepted export adds, removes or changes against the accepted one before it."""
     parsed = _parsed_exports(spark, data_dir)
-    refused = ingest.export_failures(parsed, "export_date")
+    refused = export_failures(parsed, "export_date")
     accepted = parsed.select("export_date").distinct().join(refused, "export_date", "left_anti")
     days = sorted(row.export_date for row in accepted.collect())
     return diff_exports(csv.records(parsed).select("export_date", *TITLE_COLUMNS), days)
 
 
-def check_suite(spark: SparkSession, data_dir: str, today: date | None = AS_OF_DATE) -> DataFrame:
-    """Store the unchecked warehouse, run all checks on it, and report each one."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.table("raw_titles").replace(_typed_delivery(spark, data_dir))
-    build.build(warehouse, ["marts"], unique_ids=False)
-    run = RunResult.of_checks(build.check_warehouse(warehouse, today))
-    return report_frame(
-        spark,
-        [(*check, check.passed) for check in run.checks],
-        "table_name string, column_name string, rule string, n_failures bigint, passed boolean",
-    )
-
-
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records behind the rows that fail a not-null check.
 
@@ -136,7 +111,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge rows of the delivery whose genre, director or country the stored catalogue does not know."""
     stored = staged_copy(spark, data_dir, *BACKFILL_COLUMNS, "listed_in")
     delivered = materialize(staging.stage(_typed_delivery(spark, data_dir)).select(*BACKFILL_COLUMNS, "listed_in"))
-    read_delivered = _lazy_models({"stg_titles": delivered})
+    read_delivered = derive_models({"stg_titles": delivered}, unique_ids=False)
 
     def orphans(dimension: str) -> DataFrame:
         check = checks.relationship(f"bridge_title_{dimension}", f"{dimension}_key", f"dim_{dimension}")
@@ -191,23 +166,11 @@ def _typed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = csv.block_segments(archived_lines(read_input(spark, data_dir, "export_lines")))
-    parsed = contract.coerce_types(csv.parse(segments, CSV_COLUMNS))
-    return materialize(parsed.withColumn("export_date", F.col("file.export_date")))
+    return materialize(parse_export(segments).withColumn("export_date", F.col("file.export_date")))
 
 
 def _unchecked_warehouse(spark: SparkSession, data_dir: str) -> checks.TableReader:
-    return _lazy_models({"raw_titles": _typed_delivery(spark, data_dir)})
-
-
-def _lazy_models(given: dict[str, DataFrame]) -> checks.TableReader:
-    """Read any model by name, derived from the ``given`` ones without storing it. Ids may repeat."""
-    models = {model.name: model for model in build.warehouse_models(unique_ids=False)}
-
-    @cache
-    def read(name: str) -> DataFrame:
-        return given[name] if name in given else models[name].define(*map(read, models[name].inputs))
-
-    return read
+    return derive_models({"raw_titles": _typed_delivery(spark, data_dir)}, unique_ids=False)
 
 
 def _checks(rule: str, today: date | None = None) -> list[checks.Check]:

@@ -109,4 +109,4 @@ def maintain_content_mix(changes: DataFrame, warehouse: Warehouse, every: str |
         mix.replace(analyses.with_tv_share(totals.where(F.col("total_added") > 0)), tag)
         update.commit()
 
-    return start(changes, warehouse, "content_mix_by_year", write_batch, every)
+    return start(changes, warehouse, "content_mix_by_year", write_batch, every, stateful=False)

@@ -1,11 +1,10 @@
 """Loading CSV files one by one as they land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.quality import contract
-from reelmart.schema import CSV_COLUMNS, TITLE_COLUMNS
+from reelmart.quality.exports import file_verdicts, parse_export
+from reelmart.schema import TITLE_COLUMNS
 from reelmart.sources import csv
 from reelmart.sources.exports import export_date_of, file_name_of
 from reelmart.sources.scratch import materialize
@@ -21,23 +20,12 @@ def load_landing_files(landing: str, warehouse: Warehouse, every: str | None = N
     """
     origin = (export_date_of("file").alias("export_date"), file_name_of("file").alias("file_name"))
 
-    def write_batch(lines: DataFrame, tag: str) -> None:
-        parsed = materialize(contract.coerce_types(csv.parse(csv.file_segments(lines), CSV_COLUMNS)))
+    def write_batch(batch: DataFrame, tag: str) -> None:
+        parsed = materialize(parse_export(csv.file_segments(batch)))
         verdicts = materialize(file_verdicts(parsed))
         good_records = csv.records(parsed).join(verdicts.where("loaded"), "file", "left_semi")
         warehouse.table("landed_titles").append(good_records.select(*origin, *TITLE_COLUMNS), tag)
         warehouse.table("landed_files").append(verdicts.select(*origin, "*").drop("file"), tag)
 
-    return start(csv.scan_lines(file_stream(warehouse.spark), landing), warehouse, "landed_files", write_batch, every)
-
-
-def file_verdicts(parsed: DataFrame) -> DataFrame:
-    """For each parsed and typed file: ``header_ok``, ``n_records``, ``n_bad`` and whether it is ``loaded``."""
-    is_record = F.col("header").isNull()
-    is_bad = F.col("too_long") | contract.any_breach(contract.row_breaches())
-    verdicts = parsed.groupBy("file").agg(
-        F.bool_and(contract.is_right_header("header")).alias("header_ok"),
-        F.count_if(is_record).alias("n_records"),
-        F.count_if(is_record & is_bad).alias("n_bad"),
-    )
-    return verdicts.withColumn("loaded", F.col("header_ok") & (F.col("n_bad") == 0))
+    lines = csv.scan_lines(file_stream(warehouse.spark), landing)
+    return start(lines, warehouse, "landed_files", write_batch, every, stateful=False)

@@ -1,5 +1,6 @@
 """Reading a stream of files, and running it into a warehouse with each batch taking effect once."""
 
+import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelmart.sources.files import Location
-from reelmart.sources.scratch import scratch_scope
+from reelmart.sources.scratch import materialize, scratch_scope
 from reelmart.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of this size, which also bounds what one key can bring to a task.
@@ -32,10 +33,11 @@ def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that are at ``path`` or arrive there, as a stream with a declared schema."""
+    reader = file_stream(spark, max_bytes_per_batch).schema(schema)
     if Location(spark, path).is_file():
-        # A stream watches a folder or a pattern, so a single file is given as a pattern that only it matches.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return file_stream(spark, max_bytes_per_batch).schema(schema).parquet(path)
+        # A stream watches a folder or a pattern, so a single file is given as a pattern narrowed to its name.
+        return reader.parquet(f"{path}*", pathGlobFilter=posixpath.basename(path))
+    return reader.parquet(path)
 
 
 def start(
@@ -44,24 +46,21 @@ def start(
     name: str,
     write_batch: Callable[[DataFrame, str], None],
     every: str | None = None,
+    stateful: bool = True,
 ) -> StreamingQuery:
     """Call ``write_batch(rows, tag)`` with the new or updated rows of each micro-batch.
 
     Offsets and state are checkpointed in the warehouse under ``name``, so the job resumes where it
-    stopped. A batch that is replayed comes with the same tag, for the tables to recognise.
+    stopped. A batch that is replayed comes with the same tag, for the tables to recognise. State
+    advances when a batch is computed, so a ``stateful`` one is computed exactly once, into a copy,
+    however often ``write_batch`` reads it.
 
     ``every`` is an interval like "1 minute". Without it, the query takes in what has arrived and ends.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # State advances only if the batch is computed, also when its writes turn out to be repeats.
-            batch.count()
-            with scratch_scope(warehouse.spark):
-                write_batch(batch, f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
+        with scratch_scope(warehouse.spark):
+            write_batch(materialize(batch) if stateful else batch, f"batch-{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -1,18 +1,24 @@
 """Building small inputs and comparing results. All titles and people in the tests are made up."""
 
+import csv
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelmart.expected import expected_sql
-from reelmart.schema import TITLE_COLUMNS
+from reelmart.schema import CSV_COLUMNS, TITLE_COLUMNS
 from reelmart.sources.inputs import INPUT_SCHEMAS, input_path
+from reelmart.sources.table import Table
+from reelmart.sources.warehouse import Warehouse
 
 START = datetime(2025, 1, 1)
 
@@ -55,6 +61,34 @@ def read_records(data_dir, table):
     return pq.read_table(input_path(data_dir, table)).to_pylist()
 
 
+def write_export(folder, records, name="titles.csv", header=tuple(CSV_COLUMNS)):
+    """Add a CSV file with the given records to an export folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    with open(folder / name, "w", newline="", encoding="utf-8") as file:
+        values = ([record.get(CSV_COLUMNS.get(column)) for column in header] for record in records)
+        csv.writer(file).writerows([header, *values])
+    return str(folder)
+
+
+def reopened(warehouse):
+    """The same warehouse as a new process would find it."""
+    return Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)
+
+
+@contextmanager
+def crash_before_writing(table_name):
+    """Make the job under test fail where it is about to write to a table, and expect that failure."""
+    write = Table._write
+
+    def write_or_crash(table, *args):
+        if table.name == table_name:
+            raise OSError("simulated crash")
+        write(table, *args)
+
+    with mock.patch.object(Table, "_write", write_or_crash), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def connect(data_dir):
     """A DuckDB connection with the tables of a data folder as views."""
     connection = duckdb.connect()
@@ -65,7 +99,8 @@ def connect(data_dir):
 
 
 def expected_rows(data_dir, name):
-    return connect(data_dir).sql(expected_sql(name)).fetchall()
+    """The rows of the named SQL statement on a data folder."""
+    return connect(data_dir).execute(expected_sql(name)).fetchall()
 
 
 def rows(result):
