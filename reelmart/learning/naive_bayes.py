@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.aggregates import leader
 from reelmart.operators.skew import lookup
 from reelmart.sources.scratch import materialize
 
@@ -18,7 +19,7 @@ MIN_INFORMATION = 0.1
 
 
 @dataclass(frozen=True)
-class NaiveBayes:
+class TableNaiveBayes:
     """The ``evidence`` that each token gives for the labels it was seen with, and the label to fall back on."""
 
     evidence: DataFrame
@@ -26,12 +27,11 @@ class NaiveBayes:
     commonest_share: float | None
 
     @classmethod
-    def fit(cls, train: DataFrame, smoothing: float) -> "NaiveBayes":
+    def fit(cls, train: DataFrame, smoothing: float = 3.0) -> "TableNaiveBayes":
         """Learn from ``label`` and ``tokens``, as if each token were also seen on ``smoothing`` average rows."""
         labels = train.groupBy("label").agg(F.count("*").alias("n_label"))
-        n_rows, n_commonest, commonest = labels.agg(
-            F.sum("n_label"), F.max("n_label"), F.min_by("label", F.struct(-F.col("n_label"), "label"))
-        ).first()
+        totals = labels.agg(F.sum("n_label"), F.max("n_label"), leader("label", "n_label"))
+        n_rows, n_commonest, commonest = totals.first()
         priors = labels.select("label", (F.col("n_label") / F.lit(n_rows)).alias("prior"))
         counts = materialize(_each_token(train, "label").groupBy("token", "label").count())
 
@@ -60,7 +60,7 @@ class NaiveBayes:
             .where(F.col("score") >= F.log(F.lit(self.commonest_share)))
         )
         # Single precision keeps the order of summation from deciding a tie.
-        best = scores.groupBy(id_column).agg(F.min_by("label", F.struct(-F.col("score").cast("float"), "label")).alias("best"))
+        best = scores.groupBy(id_column).agg(leader("label", F.col("score").cast("float")).alias("best"))
         prediction = F.coalesce("best", F.lit(self.commonest_label))
         return rows.join(best, id_column, "left").withColumn("prediction", prediction).drop("best")
 

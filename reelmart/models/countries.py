@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import smallest_piece
 from reelmart.models.lists import each_member, members, title_members
-from reelmart.operators.skew import lookup
+from reelmart.operators.skew import HotKeys, lookup
 from reelmart.sources.scratch import materialize
 
 # All that the back-fill reads of a title.
@@ -66,4 +66,5 @@ def _pooled_credits(staged: DataFrame) -> DataFrame:
         F.min(smallest_piece("country")).alias("country"),
         F.bool_or(F.col("country").isNull()).alias("borrows"),
     )
-    return lookup(title_members(identified, "director"), pooled, "show_id").distinct()
+    credits = title_members(identified, "director", unique_ids=False)
+    return HotKeys.of(identified, "show_id").join(credits, pooled, "show_id")

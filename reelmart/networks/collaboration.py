@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.aggregates import leader
 from reelmart.models.countries import director_countries
 from reelmart.models.lists import director_actor_pairs, members, title_members
 from reelmart.operators import graph
@@ -27,7 +28,9 @@ def director_groups(staged: DataFrame) -> DataFrame:
         .select(F.col("vertex").alias("director"), F.coalesce("component", "vertex").alias("component"), "led_titles")
     )
     groups = directors.groupBy("component").agg(
-        F.min("director").alias("group_name"), F.count("*").alias("group_size"), F.sum("led_titles").alias("group_titles")
+        F.min("director").alias("group_name"),
+        F.count("*").alias("group_size"),
+        F.sum("led_titles").alias("group_titles"),
     )
     return lookup(directors.drop("led_titles"), groups, "component").drop("component")
 
@@ -36,8 +39,8 @@ def collaboration_distance(staged: DataFrame) -> DataFrame:
     """How many co-directed titles lie between each director and the most prolific one; null if none lead there."""
     teams = staged.select(F.col("show_id").alias("item"), members("director").alias("team"))
     credits = materialize(teams.select("item", F.explode("team").alias("member"), (F.size("team") > 1).alias("shared")))
-    most_prolific = F.min_by("member", F.struct(-F.col("count"), "member"))
-    origin = materialize(credits.groupBy("member").count().agg(most_prolific.alias("member"), F.lit(0).alias("value")))
+    n_titles = credits.groupBy("member").count()
+    origin = materialize(n_titles.agg(leader("member", "count").alias("member"), F.lit(0).alias("value")))
     reached = graph.spread(credits.where("shared").drop("shared"), origin)
     steps = credits.join(reached, "item", "left").select("member", "step").union(origin.dropna())
     return steps.groupBy(F.col("member").alias("director")).agg(F.min("step").alias("distance"))

@@ -27,14 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels: list[tuple[DataFrame, HotKeys]] = []
     for level in count():
-        graph = materialize(_both_directions(edges))
-        hot = HotKeys.of(graph, "src")
+        graph = materialize(_distinct_edges(edges))
+        hot = HotKeys.of(_both_directions(graph), "src")
         if hot.n_rows == 0:
             break
-        lower_end = F.least(*(F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("id")) for end in ("src", "dst")))
-        parents = graph.groupBy("src").agg(F.min(lower_end)["id"].alias("parent"))
+        ends = (F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("id")) for end in ("src", "dst"))
+        parents = _both_directions(graph).groupBy("src").agg(F.min(F.least(*ends))["id"].alias("parent"))
         levels.append((parents, hot))
-        edges = _rename_ends(graph.where(F.col("src") < F.col("dst")), parents, "parent", hot)
+        edges = _rename_ends(graph, parents, hot)
 
     roots = graph.select(F.col("src").alias("parent"), F.col("dst").alias("component"))
     for parents, hot in reversed(levels):
@@ -76,10 +76,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     first and the edges are partitioned once, so an iteration shuffles only pairs of numbers, summed
     within each task.
     """
-    graph = materialize(_both_directions(edges))
-    degrees = graph.groupBy("src").agg(F.count("*").alias("degree"))
+    graph = materialize(_distinct_edges(edges))
+    degrees = _both_directions(graph).groupBy("src").agg(F.count("*").alias("degree"))
     vertices = materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
-    numbered = materialize(_rename_ends(graph, vertices, "id", HotKeys.of(graph, "src")))
+    renamed = _rename_ends(graph, vertices.select("src", "id"), HotKeys.of(_both_directions(graph), "src"))
+    numbered = _both_directions(materialize(renamed))
 
     hot = HotKeys.of(numbered, "src")
     scores = vertices.select(F.col("id").alias("src"), "degree", F.lit(1.0).alias("score"))
@@ -94,17 +95,21 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     return names.join(scores, "src").drop("src")
 
 
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return ordered.where(F.col("src") != F.col("dst")).distinct()
+
+
 def _both_directions(edges: DataFrame) -> DataFrame:
-    directions = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return edges.where(F.col("src") != F.col("dst")).select(F.inline(directions)).distinct()
+    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
 
 
-def _rename_ends(edges: DataFrame, names: DataFrame, name: str, hot: HotKeys) -> DataFrame:
-    """Replace both ends by their ``name``. Each pass renames ``src`` and turns the edge around."""
-    for _ in range(2):
-        renamed = hot.join(edges, names.select("src", name), "src")
-        edges = renamed.select(F.col("dst").alias("src"), F.col(name).alias("dst"), F.col("src").alias("origin"))
-    return edges.drop("origin")
+def _rename_ends(edges: DataFrame, names: DataFrame, hot: HotKeys) -> DataFrame:
+    """Replace both ends of each edge, by a table of two columns: the old name and the new."""
+    for end in ("src", "dst"):
+        edges = hot.join(edges, names.toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
+    return edges
 
 
 @contextmanager

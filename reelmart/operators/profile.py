@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.aggregates import leader
+
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: rows, nulls, distinct values, greatest length and the most frequent value.
@@ -25,7 +27,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.sum(F.when(value.isNull(), count)).alias("n_null"),
             F.count(value).alias("n_distinct"),
             F.max(F.length(value)).alias("max_length"),
-            F.min_by(value, F.when(value.isNotNull(), F.struct(-count, value))).alias("top_value"),
+            leader(value, count).alias("top_value"),
             F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
         )
     )

@@ -6,12 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import lookup
 from reelmart.sources.scratch import materialize
 
 INSERT = "insert"
 UPDATE = "update"
 DELETE = "delete"
 
+_BYTES_PER_ENTRY = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables with the same column names."""
@@ -19,12 +22,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` of a large table that agree with some row of ``keys`` on all of its columns.
+    """The ``rows`` of a large table whose key is among ``keys``, a table of that one column.
 
-    The distinct keys are stored first, so their size is known. Few keys are broadcast, and the large
-    table is only scanned. Many keys give a plain shuffle join, whose skew adaptive execution splits.
+    If the distinct keys measure less than the session's broadcast limit, the large table is only
+    scanned. Otherwise both sides are shuffled, with hot keys salted.
     """
-    return rows.join(materialize(keys.distinct()), keys.columns, "left_semi")
+    (key,) = keys.columns
+    keys = materialize(keys.distinct())
+    n_bytes = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)).first()[0] or 0
+    if n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return lookup(rows, keys, key, "left_semi")
 
 
 def absent_from(rows: DataFrame, large: DataFrame, key: str) -> DataFrame:

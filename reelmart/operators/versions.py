@@ -23,7 +23,10 @@ def version_periods(events: DataFrame, key: str, values: Sequence[str]) -> DataF
     hour = F.unix_date(F.col("at").cast("date")).cast("bigint") * 24 + F.hour("at")
     in_hour = Window.partitionBy(key, "hour").orderBy("at")
     marked = events.withColumn("hour", F.coalesce(hour, F.lit(_BEFORE_ANY_HOUR))).withColumns(
-        {"is_first": F.row_number().over(in_hour) == 1, "repeats": F.col("state").eqNullSafe(F.lag("state").over(in_hour))}
+        {
+            "is_first": F.row_number().over(in_hour) == 1,
+            "repeats": F.col("state").eqNullSafe(F.lag("state").over(in_hour)),
+        }
     )
     candidates = materialize(marked.where(F.col("is_first") | ~F.col("repeats")))
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.models.lineage import LAYERS
-from reelmart.operators.sets import union_all
 from reelmart.plans import build, ingest, refresh
 from reelmart.quality.contract import coerce_types
 from reelmart.schema import CSV_COLUMNS, RAW_SCHEMA, TITLE_COLUMNS
@@ -66,7 +65,7 @@ def load_raw_database(spark: SparkSession, data_dir: str, url: str | None = None
 
     The JDBC ``url`` defaults to the setting ``spark.reelmart.jdbc.url``, and then to an embedded database.
     """
-    url = url or spark.conf.get(JDBC_URL_SETTING, None) or embedded_database_url(spark)
+    url = url or spark.conf.get(JDBC_URL_SETTING, None) or embedded_database_url(spark, data_dir)
     raw_table = DatabaseTable(spark, url, "raw", "raw_titles", key="show_id")
     ingest.load_rows(read_input(spark, data_dir, "raw_titles"), raw_table)
     return raw_table.read()
@@ -76,9 +75,10 @@ def quarantine_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     """Load the valid records of the delivery, quarantine the others, and tell where each one is stored."""
     warehouse = warehouse or Warehouse.scratch(spark)
     ingest.load_with_quarantine(read_input(spark, data_dir, "incoming_titles"), warehouse)
-    loaded = warehouse.read("raw_titles").withColumns({"destination": F.lit("raw"), "reasons": F.lit(None)})
+    loaded = warehouse.read("raw_titles").withColumn("destination", F.lit("raw"))
     set_aside = warehouse.read("quarantined_titles").withColumn("destination", F.lit("quarantine"))
-    return union_all(rows.select("record_id", "show_id", "destination", "reasons") for rows in (loaded, set_aside))
+    stored = loaded.unionByName(set_aside.drop("release_year"), allowMissingColumns=True)
+    return stored.select("record_id", "show_id", "destination", "reasons")
 
 
 def build_warehouse(

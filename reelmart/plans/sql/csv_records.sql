@@ -8,7 +8,9 @@ WITH lines AS (
     FROM export_lines
     WINDOW in_file AS (PARTITION BY export_date, file_name ORDER BY line_id)
 ), texts AS (
-    SELECT export_date, file_name, first_line, string_agg(text, chr(10) ORDER BY line_id).regexp_replace('\r$', '') AS text
+    SELECT
+        export_date, file_name, first_line,
+        string_agg(text, chr(10) ORDER BY line_id).regexp_replace('\r$', '') AS text
     FROM (
         SELECT *, max(if(starts_record, line_id, NULL)) OVER in_file AS first_line
         FROM lines

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.aggregates import leader
 from reelmart.functions.keys import fingerprint
 from reelmart.functions.parsing import parse_long_date
 from reelmart.functions.text import fold_case, squeeze_spaces
@@ -23,9 +24,8 @@ def dropped_duplicates(raw: DataFrame) -> DataFrame:
     The compared columns are shuffled as one fingerprint.
     """
     details = fingerprint(*(column for column in TITLE_COLUMNS if column not in ("show_id", "title")))
-    records = materialize(
-        raw.select("show_id", "title", "release_year", staging.title_identity().alias("identity"), details.alias("details"))
-    )
+    identity = staging.title_identity().alias("identity")
+    records = materialize(raw.select("show_id", "title", "release_year", identity, details.alias("details")))
     groups = records.groupBy("identity").agg(
         F.min(F.struct("show_id", "release_year", "details")).alias("kept"), F.count("*").alias("n_records")
     )
@@ -91,13 +91,15 @@ def name_variants(staged: DataFrame) -> DataFrame:
         "director": title_members(staged, "director"),
         "country": countries.title_countries(staged),
     }
-    uses = union_all(rows.select(F.lit(name).alias("dimension"), rows[name].alias("value")) for name, rows in pairs.items())
+    uses = union_all(
+        rows.select(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name, rows in pairs.items()
+    )
     spellings = uses.groupBy("dimension", "value").agg(F.count("*").alias("n_titles"))
     # The window sees each spelling once, however many titles use it.
     variants = Window.partitionBy("dimension", fold_case(squeeze_spaces("value")))
     compared = spellings.withColumns(
         {
-            "preferred": F.min_by("value", F.struct(-F.col("n_titles"), "value")).over(variants),
+            "preferred": leader("value", "n_titles").over(variants),
             "n_variants": F.count("*").over(variants),
         }
     )

@@ -96,7 +96,8 @@ def report(typed: DataFrame, *by: str) -> DataFrame:
     """
     breaches = row_breaches()
     per_id = typed.groupBy(*by, "show_id").agg(
-        F.count("show_id").alias("n_records"), *(F.count_if(broken).alias(str(rule)) for rule, broken in breaches.items())
+        F.count("show_id").alias("n_records"),
+        *(F.count_if(broken).alias(str(rule)) for rule, broken in breaches.items()),
     )
     failures = {rule: F.col(str(rule)) for rule in breaches}
     failures[UNIQUE_ID] = F.when(F.col("n_records") > 1, F.col("n_records"))

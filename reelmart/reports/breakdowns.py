@@ -60,11 +60,14 @@ def coproduction_pairs(staged: DataFrame) -> DataFrame:
     titles = staged.select(members("country").alias("countries"), F.lit(1).alias("n_titles"))
     sets = materialize(distinct_sets(titles, "countries", "n_titles"))
     totals = sets.select(F.explode("countries").alias("country"), "n_titles").groupBy("country").sum("n_titles")
-    pairs = pair_totals(sets, "countries", "n_titles").join(totals.toDF("a", "n_a"), "a").join(totals.toDF("b", "n_b"), "b")
-    either = F.col("n_a") + F.col("n_b") - F.col("n_titles")
-    return pairs.select(
-        F.col("a").alias("country_a"), F.col("b").alias("country_b"), "n_titles", (F.col("n_titles") / either).alias("jaccard")
+    pairs = (
+        pair_totals(sets, "countries", "n_titles")
+        .toDF("country_a", "country_b", "n_titles")
+        .join(totals.toDF("country_a", "n_a"), "country_a")
+        .join(totals.toDF("country_b", "n_b"), "country_b")
     )
+    either = F.col("n_a") + F.col("n_b") - F.col("n_titles")
+    return pairs.select("country_a", "country_b", "n_titles", (F.col("n_titles") / either).alias("jaccard"))
 
 
 def _list_combinations(staged: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ credit is no larger a group than its distinct years, genres or leading actors.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.aggregates import leader
 from reelmart.models.lists import director_actor_pairs, each_member, members
 from reelmart.operators.ranking import top_per_group
 
@@ -28,7 +29,7 @@ def director_careers(staged: DataFrame) -> DataFrame:
         )
     )
     genres = credits.select("director", F.explode("genres").alias("genre")).groupBy("director", "genre").count()
-    main_genres = genres.groupBy("director").agg(F.min_by("genre", F.struct(-F.col("count"), "genre")).alias("main_genre"))
+    main_genres = genres.groupBy("director").agg(leader("genre", "count").alias("main_genre"))
     return spans.join(main_genres, "director", "left")
 
 

@@ -21,7 +21,8 @@ def monthly_catalogue_growth(staged: DataFrame) -> DataFrame:
     in_order = Window.orderBy("month")
     gap_end = F.coalesce(F.lead("month").over(in_order) - 1, "month")
     filled = months.where(F.col("month").isNotNull()).withColumn("gap_end", gap_end)
-    calendar = filled.select("n_titles", "n_tv_shows", F.posexplode(F.sequence("month", "gap_end")).alias("gap", "month"))
+    with_empty_months = F.posexplode(F.sequence("month", "gap_end")).alias("gap", "month")
+    calendar = filled.select("n_titles", "n_tv_shows", with_empty_months)
     added, tv_added = (F.when(F.col("gap") == 0, F.col(count)).otherwise(0) for count in ("n_titles", "n_tv_shows"))
     trailing = in_order.rowsBetween(1 - TRAILING_MONTHS, Window.currentRow)
     return calendar.select(
@@ -45,12 +46,14 @@ def forecast_additions(staged: DataFrame, horizon: int = 12) -> DataFrame:
     offset = F.col("month") - (first + last) / 2
     squared_offsets = n_months * (n_months**2 - 1) / 12
 
-    lines = counts.where(F.col("genre").isNotNull()).groupBy("genre").agg(
+    by_genre = counts.where(F.col("genre").isNotNull()).groupBy("genre")
+    lines = by_genre.agg(
         (F.sum("count") / n_months).alias("mean"),
         F.coalesce(F.try_divide(F.sum(offset * F.col("count")), F.lit(squared_offsets)), F.lit(0.0)).alias("slope"),
     )
     ahead = lines.withColumn("month", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))))
-    return ahead.select("genre", _month_start(F.col("month")), (F.col("mean") + F.col("slope") * offset).alias("forecast"))
+    forecast = F.col("mean") + F.col("slope") * offset
+    return ahead.select("genre", _month_start(F.col("month")), forecast.alias("forecast"))
 
 
 def _month_number() -> Column:

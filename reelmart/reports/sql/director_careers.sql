@@ -1,6 +1,9 @@
 -- uses: dim_title, title_directors, title_genres
 WITH releases AS (
-    SELECT director, release_year, release_year - lag(release_year) OVER (PARTITION BY director ORDER BY release_year) AS gap
+    SELECT
+        director,
+        release_year,
+        release_year - lag(release_year) OVER (PARTITION BY director ORDER BY release_year) AS gap
     FROM title_directors JOIN dim_title USING (show_id)
 ), main_genres AS (
     SELECT DISTINCT ON (director) director, genre AS main_genre

@@ -105,7 +105,8 @@ def maintain_content_mix(changes: DataFrame, warehouse: Warehouse, every: str |
             gone.withColumns({count: -F.col(count) for count in analyses.MIX_COUNTS}),
             analyses.yearly_additions(update.staged.after),
         ]
-        totals = union_all(terms).groupBy("year_added").agg(*(F.sum(count).alias(count) for count in analyses.MIX_COUNTS))
+        sums = (F.sum(count).alias(count) for count in analyses.MIX_COUNTS)
+        totals = union_all(terms).groupBy("year_added").agg(*sums)
         mix.replace(analyses.with_tv_share(totals.where(F.col("total_added") > 0)), tag)
         update.commit()
 

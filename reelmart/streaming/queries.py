@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reelmart.incremental.queries import warehouse_with_raw_table
 from reelmart.models.queries import director_country
-from reelmart.operators.sets import union_all
 from reelmart.session import report_frame
 from reelmart.sources.exports import restore_exports
 from reelmart.sources.inputs import INPUT_SCHEMAS, input_path, read_input
@@ -30,9 +29,10 @@ def stream_validate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each distinct change was accepted or quarantined, and why."""
     warehouse = Warehouse.scratch(spark)
     changes.validate_changes(_stream(spark, data_dir, "title_changes"), warehouse).awaitTermination()
-    accepted = warehouse.read("accepted_changes").withColumns({"destination": F.lit("accepted"), "reasons": F.lit(None)})
+    accepted = warehouse.read("accepted_changes").withColumn("destination", F.lit("accepted"))
     set_aside = warehouse.read("quarantined_changes").withColumn("destination", F.lit("quarantine"))
-    return union_all(rows.select("change_id", "show_id", "destination", "reasons") for rows in (accepted, set_aside))
+    stored = accepted.unionByName(set_aside, allowMissingColumns=True)
+    return stored.select("change_id", "show_id", "destination", "reasons")
 
 
 def stream_upsert_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-SELECT DISTINCT change_id, show_id, if(broken = '', 'accepted', 'quarantine') AS destination, nullif(broken, '') AS reasons
+SELECT DISTINCT
+    change_id,
+    show_id,
+    if(broken = '', 'accepted', 'quarantine') AS destination,
+    nullif(broken, '') AS reasons
 FROM (
     SELECT change_id, show_id, concat_ws(
         ',',

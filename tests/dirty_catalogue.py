@@ -30,8 +30,10 @@ DATES = [
     "",
     None,
 ]
-DURATIONS = ["90 min", "101 min", " 74 min ", "+7 min", "1 Season", "3 Seasons", "7.5 min", "90min", "9999999999 min", None]
-YEAR_TEXTS = ["2019", "2019.0", " 2001", "+1993", "2.019e3", "2019.5", "soon", "1899", "2101", "1e30", "2_019", "", None]
+DURATIONS = ["90 min", "101 min", " 74 min ", "+7 min", "1 Season", "3 Seasons"]
+DURATIONS += ["7.5 min", "90min", "9999999999 min", None]
+YEAR_TEXTS = ["2019", "2019.0", " 2001", "+1993", "2.019e3"]
+YEAR_TEXTS += ["2019.5", "soon", "1899", "2101", "1e30", "2_019", "", None]
 ODD_TYPES = ["movie", "Movie ", "Short", "", None]
 
 
@@ -94,7 +96,8 @@ def _changes(chance, size):
         flaws = [{"type": chance.choice(ODD_TYPES)}, {"title": None}, {"release_year": chance.choice([1899, None])}]
         content = _record(chance if chance.random() < 0.7 else random.Random(show_id or 0), show_id)
         edit = change(change_id, show_id, *times) | content | chance.choice(flaws + [{}] * 20)
-        changes.append(chance.choice([withdrawal(change_id, show_id, *times), edit | {"is_deleted": True}, *[edit] * 8]))
+        withdrawals = [withdrawal(change_id, show_id, *times), edit | {"is_deleted": True}]
+        changes.append(chance.choice(withdrawals + [edit] * 8))
     changes += chance.choices(changes, k=size // 10)
     chance.shuffle(changes)
     return changes

@@ -106,7 +106,7 @@ def expected_rows(data_dir, name):
 def rows(result):
     """The rows of a DataFrame, or of a list, as tuples in a fixed order."""
     records = result if isinstance(result, list) else result.collect()
-    return sorted(map(tuple, records), key=lambda row: [(value is None, 0 if value is None else value) for value in row])
+    return sorted(map(tuple, records), key=lambda row: [(value is None, value) for value in row])
 
 
 def assert_same_rows(actual, expected):

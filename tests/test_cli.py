@@ -9,7 +9,7 @@ from tests.support import as_arrow, change, rows, title, write_export
 
 
 def test_exit_status_tells_missing_from_refused_from_loaded(spark, tmp_path):
-    url = embedded_database_url(spark)
+    url = embedded_database_url(spark, str(tmp_path))
 
     assert main(["ingest", str(tmp_path / "absent"), url]) == 1
     assert main(["ingest", write_export(tmp_path / "bad", [title("s1", type="Short")]), url]) == 2

@@ -32,7 +32,8 @@ def test_dates_may_be_padded_and_in_any_case(spark):
 def test_other_date_formats_and_impossible_days_are_null(spark):
     formats = ["Mar 7, 2019", "March 7,2019", "March 7 2019", "March 7, 19", "March\u00a07, 2019", "2019-03-07"]
     impossible = ["February 29, 2019", "March 0, 2019", "March 007, 2019", "March 7, 0000", "Smarch 7, 2019"]
-    assert_gives(spark, parsing.parse_long_date, dict.fromkeys([*formats, *impossible, "March 7, 2019 (est.)", "", None]))
+    others = ["March 7, 2019 (est.)", "", None]
+    assert_gives(spark, parsing.parse_long_date, dict.fromkeys(formats + impossible + others))
 
 
 def test_minutes(spark):

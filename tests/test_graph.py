@@ -20,8 +20,9 @@ def edge_frame(spark, edges):
 
 def test_components_of_a_hub_a_long_chain_and_a_pair(spark):
     chain = [(vertex, vertex + 1) for vertex in range(10_000, 10_500)]
+    edges = edge_frame(spark, [*HUB, *chain, (-1, -2), (-2, -1)])
     components = defaultdict(set)
-    for vertex, component in graph.connected_components(edge_frame(spark, [*HUB, *chain, (-1, -2), (-2, -1)])).collect():
+    for vertex, component in graph.connected_components(edges).collect():
         components[component].add(vertex)
 
     assert sorted(components.values(), key=min) == [{-1, -2}, set(range(len(HUB) + 1)), set(range(10_000, 10_501))]

@@ -116,7 +116,8 @@ def test_segments_explain_much_of_the_variety_of_genres(spark, sample_data):
 @pytest.mark.parametrize("lists", [[], ["Dramas"], ["Dramas", "Comedies", "Dramas,"]])
 def test_few_sets_of_genres_get_a_segment_each(spark, tmp_path, lists):
     records = [title(f"s{number}", listed_in=genres) for number, genres in enumerate(lists)]
-    segments = [row.segment for row in queries.title_segments(spark, write_data_folder(tmp_path, raw_titles=records)).collect()]
+    data_dir = write_data_folder(tmp_path, raw_titles=records)
+    segments = [row.segment for row in queries.title_segments(spark, data_dir).collect()]
 
     assert len(segments) == len(lists)
     assert len(set(segments)) == len({genres.strip(",") for genres in lists})
@@ -149,7 +150,8 @@ def test_related_titles_are_ranked_and_share_genres_and_people(spark, sample_dat
     assert all(a.similarity >= b.similarity for a, b in zip(related, related[1:]) if a.show_id == b.show_id)
     assert all(row.show_id != row.related_show_id for row in related)
     assert mean(bool(genres[a] & genres[b]) for a, _, b, _ in related) > 0.95
-    assert mean(a in directors and directors[a] == directors.get(b) for a, _, b, _ in related) > 3 * same_director_by_chance
+    same_director = mean(a in directors and directors[a] == directors.get(b) for a, _, b, _ in related)
+    assert same_director > 3 * same_director_by_chance
 
 
 @pytest.mark.parametrize("n_titles", [0, 1, 3])

@@ -2,6 +2,8 @@
 
 from itertools import combinations, product
 
+import pytest
+
 from reelmart.operators.edits import one_edit_pairs
 from reelmart.operators.sets import absent_from, diff, keep_matching
 from reelmart.session import report_frame
@@ -18,7 +20,7 @@ def is_one_edit(a, b):
 def test_one_edit_pairs_are_exactly_those_of_comparing_all(spark):
     short = ["".join(letters) for length in range(5) for letters in product("a 🎬", repeat=length)]
     base = "the quick brown fox jumps"
-    long = {base[:start] + middle + base[end:] for start in range(26) for end in (start, start + 1) for middle in ("", "o")}
+    long = {base[:at] + new + base[at + cut :] for at in range(26) for cut in (0, 1) for new in ("", "o")}
     texts = list(enumerate([(0, text) for text in [*short, *sorted(long)]] + [(1, text) for text in short[::7]]))
     table = report_frame(spark, [(number, *values) for number, values in texts], "id int, year int, text string")
 
@@ -38,7 +40,9 @@ def test_diff_compares_exactly_and_takes_null_for_null(spark):
     ]
 
 
-def test_matching_never_repeats_rows(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1b"])
+def test_matching_never_repeats_rows(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     left = report_frame(spark, [(1,), (1,), (2,), (3,)], "id int")
     right = report_frame(spark, [(1,), (1,), (3,), (4,)], "id int")
 

@@ -123,8 +123,9 @@ def test_a_failing_step_is_tried_three_times_in_all(warehouse):
         raise OSError("simulated outage")
 
     for _ in range(2):
+        restart = ScheduledRun(reopened(warehouse), "run", retry_delay_seconds=0)
         with pytest.raises(StepFailedError, match="build"):
-            ScheduledRun(reopened(warehouse), "run", retry_delay_seconds=0).run(load_on_second_try, TODAY, failing_build)
+            restart.run(load_on_second_try, TODAY, failing_build)
 
     assert calls == {"load": 2, "build": 3}
 
