@@ -53,46 +53,46 @@ def _ingest(spark: SparkSession, args: Namespace) -> ExitCode:
     if args.target.startswith("jdbc:"):
         target = DatabaseTable(spark, args.target, "raw", "raw_titles", key="show_id")
     else:
-        target = Warehouse(spark, args.target).table("raw_titles")
+        target = Warehouse(spark, args.target, args.prefix).table("raw_titles")
     return ingest(spark, args.source, target).exit_code
 
 
 def _build(spark: SparkSession, args: Namespace) -> ExitCode:
     """Build and check models from the raw table, skipping what depends on a failed check."""
-    return _report(RunResult.of_models(build_gated(Warehouse(spark, args.warehouse), args.layers, args.today)))
+    return _report(RunResult.of_models(build_gated(_warehouse(spark, args), args.layers, args.today)))
 
 
 def _check(spark: SparkSession, args: Namespace) -> ExitCode:
     """Run all data checks without changing anything."""
-    return _report(RunResult.of_checks(check_warehouse(Warehouse(spark, args.warehouse), args.today)))
+    return _report(RunResult.of_checks(check_warehouse(_warehouse(spark, args), args.today)))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> ExitCode:
     """Ingest an export, then build and check every model."""
-    return _report(refresh_gated(args.source, Warehouse(spark, args.warehouse), args.today))
+    return _report(refresh_gated(args.source, _warehouse(spark, args), args.today))
 
 
 def _scheduled(spark: SparkSession, args: Namespace) -> ExitCode:
     """Ingest, build everything, then check, with retries. Repeating a run id resumes that run."""
-    run = ScheduledRun(Warehouse(spark, args.warehouse), args.run_id, args.retry_delay)
+    run = ScheduledRun(_warehouse(spark, args), args.run_id, args.retry_delay)
     return _report(run.run(partial(ingest, spark, args.source), args.today))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> ExitCode:
     """Apply inserts, updates and deletes to the raw table and the star schema."""
-    apply_changes(Warehouse(spark, args.warehouse), spark.read.schema(CHANGE_SCHEMA).parquet(args.changes))
+    apply_changes(_warehouse(spark, args), spark.read.schema(CHANGE_SCHEMA).parquet(args.changes))
     return ExitCode.OK
 
 
 def _append(spark: SparkSession, args: Namespace) -> ExitCode:
     """Add only the new titles of a change extract to the star schema."""
-    load_new_titles(Warehouse(spark, args.warehouse), spark.read.schema(CHANGE_SCHEMA).parquet(args.changes))
+    load_new_titles(_warehouse(spark, args), spark.read.schema(CHANGE_SCHEMA).parquet(args.changes))
     return ExitCode.OK
 
 
 def _stream(spark: SparkSession, args: Namespace) -> ExitCode:
     """Run a streaming job on the files that arrive in a folder, from where it last stopped."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     if args.job == CSV_STREAM:
         query = load_landing_files(args.folder, warehouse, args.every)
     else:
@@ -104,7 +104,7 @@ def _stream(spark: SparkSession, args: Namespace) -> ExitCode:
 
 def _compact(spark: SparkSession, args: Namespace) -> ExitCode:
     """Fold each table's increments into one copy, and list the folders that can now be removed."""
-    for table in Warehouse(spark, args.warehouse).stored_tables():
+    for table in _warehouse(spark, args).stored_tables():
         table.compact()
         for folder in table.superseded():
             print(folder)
@@ -121,6 +121,10 @@ def _query(spark: SparkSession, args: Namespace) -> ExitCode:
     return ExitCode.OK
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.prefix)
+
+
 def _report(run: RunResult) -> ExitCode:
     for model in run.models:
         print(f"{model.status:<8} {model.table_name:<24} {'' if model.n_rows is None else model.n_rows}")
@@ -167,6 +171,7 @@ def _parser() -> ArgumentParser:
         "query": (_query, ["query", "data_dir", "--output"]),
     }
     parser = ArgumentParser(prog="reelmart", description=__doc__)
+    parser.add_argument("--prefix", default="", help="a prefix for the warehouse's names in the Spark catalog")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (command, argument_names) in commands.items():
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)

@@ -10,7 +10,7 @@ from reelmart.models.queries import dim_title
 from reelmart.operators.sets import union_all
 from reelmart.plans.build import build
 from reelmart.sources.inputs import read_input
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import Warehouse, session_warehouse
 
 
 def merge_title_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def incremental_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every version of each record with its period of validity."""
     versions = title_versions(read_input(spark, data_dir, "raw_titles"), _changes(spark, data_dir))
-    return (warehouse or Warehouse.scratch(spark)).store("title_history", versions)
+    return (warehouse or session_warehouse(spark, data_dir)).store("title_history", versions)
 
 
 def warehouse_with_raw_table(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -1,7 +1,7 @@
 """Each model on its own, from the ``raw_titles`` of a data folder.
 
 Models that the warehouse stores take a ``warehouse`` and replace their table in it. Without one
-they use a scratch warehouse.
+they use the session's scratch warehouse for that folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from reelmart.operators import checks
 from reelmart.session import concurrently
 from reelmart.sources.inputs import read_input
 from reelmart.sources.scratch import materialize
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import Warehouse, session_warehouse
 
 
 def staged_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,38 +92,45 @@ def title_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_title(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the title dimension."""
-    return _store("dim_title", star.title_dimension(staged_titles(spark, data_dir)), warehouse)
+    rows = star.title_dimension(staged_titles(spark, data_dir))
+    return _store("dim_title", rows, data_dir, warehouse)
 
 
 def dim_genre(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the genre dimension."""
-    return _store("dim_genre", star.member_dimension(title_genres(spark, data_dir), "genre"), warehouse)
+    rows = star.member_dimension(title_genres(spark, data_dir), "genre")
+    return _store("dim_genre", rows, data_dir, warehouse)
 
 
 def dim_director(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the director dimension."""
-    return _store("dim_director", star.member_dimension(title_directors(spark, data_dir), "director"), warehouse)
+    rows = star.member_dimension(title_directors(spark, data_dir), "director")
+    return _store("dim_director", rows, data_dir, warehouse)
 
 
 def dim_country(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the country dimension. A borrowed country is another title's own, so no back-fill is needed."""
     own_countries = lists.title_members(staged_titles(spark, data_dir), "country")
-    return _store("dim_country", star.member_dimension(own_countries, "country"), warehouse)
+    rows = star.member_dimension(own_countries, "country")
+    return _store("dim_country", rows, data_dir, warehouse)
 
 
 def bridge_title_genre(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the bridge between titles and genres."""
-    return _store("bridge_title_genre", star.bridge(title_genres(spark, data_dir), "genre"), warehouse)
+    rows = star.bridge(title_genres(spark, data_dir), "genre")
+    return _store("bridge_title_genre", rows, data_dir, warehouse)
 
 
 def bridge_title_director(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the bridge between titles and directors."""
-    return _store("bridge_title_director", star.bridge(title_directors(spark, data_dir), "director"), warehouse)
+    rows = star.bridge(title_directors(spark, data_dir), "director")
+    return _store("bridge_title_director", rows, data_dir, warehouse)
 
 
 def bridge_title_country(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the bridge between titles and their own or borrowed countries."""
-    return _store("bridge_title_country", star.bridge(title_countries(spark, data_dir), "country"), warehouse)
+    rows = star.bridge(title_countries(spark, data_dir), "country")
+    return _store("bridge_title_country", rows, data_dir, warehouse)
 
 
 def bridge_title_cast(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -149,48 +156,52 @@ def bridge_title_cast(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def title_wide(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one flat row per title, for export to other tools."""
     staged = staged_copy(spark, data_dir, *BACKFILL_COLUMNS, "type", "title", "date_added", "release_year", "listed_in")
-    return _store("title_wide", star.wide_titles(staged), warehouse)
+    rows = star.wide_titles(staged)
+    return _store("title_wide", rows, data_dir, warehouse)
 
 
 def director_movie_tv_split(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the numbers of movies and TV shows of each director who has made both."""
-    return _store("director_movie_tv_split", analyses.director_movie_tv_split(_catalogue(spark, data_dir)), warehouse)
+    rows = analyses.director_movie_tv_split(_catalogue(spark, data_dir))
+    return _store("director_movie_tv_split", rows, data_dir, warehouse)
 
 
 def top_comedy_country(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the ranking of countries by comedy movies."""
     catalogue = StagedCatalogue(staged_copy(spark, data_dir, *BACKFILL_COLUMNS, "type", "listed_in"))
-    ranking = _store("top_comedy_country", analyses.top_comedy_country(catalogue), warehouse)
+    rows = analyses.top_comedy_country(catalogue)
+    ranking = _store("top_comedy_country", rows, data_dir, warehouse)
     return ranking.orderBy(F.desc("no_of_comedy_movies"), "country")
 
 
 def top_director_by_year(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each year's director with the most movies added."""
-    leaders = analyses.top_director_by_year(_catalogue(spark, data_dir))
-    return _store("top_director_by_year", leaders, warehouse).orderBy("year_added")
+    rows = analyses.top_director_by_year(_catalogue(spark, data_dir))
+    return _store("top_director_by_year", rows, data_dir, warehouse).orderBy("year_added")
 
 
 def avg_duration_by_genre(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the mean movie runtime of each genre."""
-    runtimes = analyses.avg_duration_by_genre(_catalogue(spark, data_dir))
-    return _store("avg_duration_by_genre", runtimes, warehouse).orderBy(F.desc("avg_duration_minutes"), "genre")
+    rows = analyses.avg_duration_by_genre(_catalogue(spark, data_dir))
+    return _store("avg_duration_by_genre", rows, data_dir, warehouse).orderBy(F.desc("avg_duration_minutes"), "genre")
 
 
 def horror_comedy_directors(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the directors of both horror and comedy movies."""
-    return _store("horror_comedy_directors", analyses.horror_comedy_directors(_catalogue(spark, data_dir)), warehouse)
+    rows = analyses.horror_comedy_directors(_catalogue(spark, data_dir))
+    return _store("horror_comedy_directors", rows, data_dir, warehouse)
 
 
 def content_mix_by_year(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the movies and TV shows added per year."""
-    mix = analyses.content_mix_by_year(_catalogue(spark, data_dir))
-    return _store("content_mix_by_year", mix, warehouse).orderBy("year_added")
+    rows = analyses.content_mix_by_year(_catalogue(spark, data_dir))
+    return _store("content_mix_by_year", rows, data_dir, warehouse).orderBy("year_added")
 
 
 def acquisition_lag(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the years from release to arrival, per year of release."""
-    lags = analyses.acquisition_lag(_catalogue(spark, data_dir))
-    return _store("acquisition_lag", lags, warehouse).orderBy("release_decade")
+    rows = analyses.acquisition_lag(_catalogue(spark, data_dir))
+    return _store("acquisition_lag", rows, data_dir, warehouse).orderBy("release_decade")
 
 
 def acquisition_lag_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,5 +213,5 @@ def _catalogue(spark: SparkSession, data_dir: str) -> StagedCatalogue:
     return StagedCatalogue(staged_titles(spark, data_dir))
 
 
-def _store(name: str, rows: DataFrame, warehouse: Warehouse | None) -> DataFrame:
-    return (warehouse or Warehouse.scratch(rows.sparkSession)).store(name, rows)
+def _store(name: str, rows: DataFrame, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    return (warehouse or session_warehouse(rows.sparkSession, data_dir)).store(name, rows)

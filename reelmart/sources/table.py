@@ -52,8 +52,11 @@ class Table:
     under the same tag does nothing, so a job can safely redo its last step after a crash.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, namespace: str, name: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, folder: str, namespace: str, name: str, key: Sequence[str], in_catalog: bool = True
+    ):
         self.spark = spark
+        self.in_catalog = in_catalog
         self.namespace = namespace
         self.name = name
         self.key = list(key)
@@ -111,6 +114,8 @@ class Table:
 
     def register(self) -> None:
         """Point the catalog name at the current rows, creating the namespace if it is absent."""
+        if not self.in_catalog:
+            return
         writes = self._live_writes()
         scans = {
             part: f"parquet.`{self._location.path}/{{{','.join(write.folder for write in members)}}}`"

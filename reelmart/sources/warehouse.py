@@ -1,6 +1,7 @@
 """A warehouse: the tables under one folder and the views on them, all addressed by name."""
 
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,23 +62,28 @@ class Warehouse:
     session can hold several warehouses.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", in_catalog: bool = True):
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self.prefix = prefix
+        self.in_catalog = in_catalog
         self._tables: dict[str, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse on shared storage that lasts until the application ends."""
-        return cls(spark, scratch_path(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:8]}_")
+        """A new, empty warehouse on shared storage that lasts until the application ends.
+
+        It stays out of a catalog that would outlive it.
+        """
+        in_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:8]}_", in_catalog)
 
     def table(self, name: str) -> Table:
         """A table of the layout, whether or not it has been written."""
         if name not in self._tables:
             namespace = _NAMESPACES[name]
-            folder = f"{self.root}/{namespace}"
-            self._tables[name] = Table(self.spark, folder, self.prefix + namespace, name, LAYOUT[namespace][name])
+            folder, key = f"{self.root}/{namespace}", LAYOUT[namespace][name]
+            self._tables[name] = Table(self.spark, folder, self.prefix + namespace, name, key, self.in_catalog)
         return self._tables[name]
 
     def stored_tables(self) -> list[Table]:
@@ -97,3 +103,9 @@ class Warehouse:
         """Name ``rows`` as a view of this session without storing them in the warehouse."""
         rows.createOrReplaceTempView(self.prefix + name)
         return self.read(name)
+
+
+@cache
+def session_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The scratch warehouse in which a session keeps the models of one data folder."""
+    return Warehouse.scratch(spark)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.incremental.raw_update import RECENCY, RawUpdate
+from reelmart.incremental.star_update import apply_update
 from reelmart.models import analyses, staging
 from reelmart.models.countries import BACKFILL_COLUMNS, director_countries, fill_countries
 from reelmart.operators.sets import union_all
@@ -89,7 +90,7 @@ def assign_countries(changes: DataFrame, warehouse: Warehouse, every: str | None
 
 
 def maintain_content_mix(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Merge changes into the raw table, and keep ``content_mix_by_year`` in step with it.
+    """Merge changes into the raw table and any stored star, and keep ``content_mix_by_year`` in step.
 
     Each batch takes the titles that it affects out of the stored counts and adds them as they now are.
     """
@@ -108,6 +109,6 @@ def maintain_content_mix(changes: DataFrame, warehouse: Warehouse, every: str |
         sums = (F.sum(count).alias(count) for count in analyses.MIX_COUNTS)
         totals = union_all(terms).groupBy("year_added").agg(*sums)
         mix.replace(analyses.with_tv_share(totals.where(F.col("total_added") > 0)), tag)
-        update.commit()
+        apply_update(warehouse, update)
 
     return start(changes, warehouse, "content_mix_by_year", write_batch, every, stateful=False)
