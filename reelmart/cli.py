@@ -1,6 +1,6 @@
 """Load, build, check and update a catalogue warehouse.
 
-Exit status: 0 done, 1 no source file, 2 export refused, 3 a data check failed.
+Exit status: 0 done, 1 nothing to read, 2 export refused, 3 a data check failed, 4 any other error.
 """
 
 import logging
@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from importlib import import_module
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,15 @@ from reelmart.plans.refresh import RETRY_DELAY_SECONDS, RunResult, ScheduledRun,
 from reelmart.schema import CHANGE_SCHEMA, RAW_SCHEMA
 from reelmart.session import create_session
 from reelmart.sources.database import DatabaseTable
+from reelmart.sources.table import MissingTableError
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming import changes
 from reelmart.streaming.landing import load_landing_files
 from reelmart.streaming.runner import parquet_stream
 from reelmart.streaming.titles import keep_survivors
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, Namespace], ExitCode]
 
 CSV_STREAM = "csv-files"
@@ -40,12 +44,25 @@ PARQUET_STREAMS = {
 }
 
 
+class _Parser(ArgumentParser):
+    def error(self, message: str) -> NoReturn:
+        """Keep a mistyped command apart from a refused export, whose status argparse would use."""
+        self.exit(ExitCode.ERROR, f"{self.format_usage()}{self.prog}: error: {message}\n")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and give its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelmart").setLevel(logging.INFO)
-    return int(args.command(SparkSession.getActiveSession() or create_session(), args))
+    try:
+        return args.command(SparkSession.getActiveSession() or create_session(), args)
+    except MissingTableError as error:
+        log.error("%s", error)
+        return ExitCode.NO_SOURCE
+    except Exception:
+        log.exception("The command failed")
+        return ExitCode.ERROR
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> ExitCode:
@@ -170,7 +187,7 @@ def _parser() -> ArgumentParser:
         "compact": (_compact, ["warehouse"]),
         "query": (_query, ["query", "data_dir", "--output"]),
     }
-    parser = ArgumentParser(prog="reelmart", description=__doc__)
+    parser = _Parser(prog="reelmart", description=__doc__)
     parser.add_argument("--prefix", default="", help="a prefix for the warehouse's names in the Spark catalog")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (command, argument_names) in commands.items():

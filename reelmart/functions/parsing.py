@@ -58,7 +58,7 @@ def parse_whole_number(text: Column | str) -> Column:
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3, 4))
     digits = F.concat(whole, fraction)
-    significant = F.rtrim(digits, F.lit("0"))
+    significant = F.regexp_replace(digits, r"(?<!0)0++\z", "")
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
     zeros = shift + F.length(whole) - F.length(significant)
     spelled_out = F.concat(sign, significant, F.repeat(F.lit("0"), zeros.try_cast("int")))

@@ -33,6 +33,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def folders_with(self, marker: str) -> list[str]:
+        """The sorted names of the subfolders that hold ``marker``, a relative path."""
+        found = self._file_system.globStatus(self._hadoop_path.suffix(f"/*/{marker}")) or []
+        return sorted(status.getPath().toString().removesuffix(f"/{marker}").rpartition("/")[2] for status in found)
+
     def make_marker(self) -> None:
         """Create an empty file. Having no content, it is never half-written."""
         self._file_system.createNewFile(self._hadoop_path)

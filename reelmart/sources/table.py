@@ -3,48 +3,32 @@
 Overwriting a Parquet folder deletes the old rows before the new ones exist, and changing a few
 rows means rewriting all of them. So every write goes to a numbered folder of its own::
 
-    dim_title/000001.replace        the whole table
-    dim_title/000002.merge.batch-7  rows that replace or delete those with their key
-    dim_title/000003.append.load-2  further rows
+    dim_title/00000007/rows                                    a whole copy
+    dim_title/00000007/increments/write=00000001.merge.batch-4   rows that replace or delete those with their key
+    dim_title/00000007/increments/write=00000002.append.load-2   further rows
 
-A folder counts once Spark has marked it ``_SUCCESS``. The table is the newest whole copy plus the
-increments after it. Nothing is changed in place, so a DataFrame that was read earlier stays valid.
-A table takes one writer at a time.
+A folder counts once Spark has marked it ``_SUCCESS``. The table is the newest whole copy with its
+increments. Nothing is changed in place, so a DataFrame that was read earlier stays valid. A table
+takes one writer at a time.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from reelmart.sources.files import Location
 
 MAX_INCREMENTS = 100
 
-_INCREMENT_FIELDS = (StructField("_deleted", BooleanType()), StructField("_write", IntegerType()))
+_INCREMENT_FIELDS = (StructField("_deleted", BooleanType()), StructField("write", StringType()))
 
 
 class MissingTableError(LookupError):
     """A table was read before anything was written to it."""
 
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    tag: str = ""
-
-    @classmethod
-    def parse(cls, folder: str) -> "_Write":
-        number, *rest = folder.split(".", 2)
-        return cls(int(number), *rest)
-
-    @property
-    def folder(self) -> str:
-        return f"{self.number:06d}.{self.kind}.{self.tag}".rstrip(".")
-
-
 class Table:
     """A stored table, which SQL users find in the session catalog as ``namespace.name``.
 
@@ -56,131 +40,138 @@ class Table:
         self, spark: SparkSession, folder: str, namespace: str, name: str, key: Sequence[str], in_catalog: bool = True
     ):
         self.spark = spark
-        self.in_catalog = in_catalog
         self.namespace = namespace
         self.name = name
         self.key = list(key)
+        self.in_catalog = in_catalog
         self._namespace_folder = folder
         self._location = Location(spark, f"{folder}/{name}")
-        self._schemas: dict[_Write, StructType] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def __str__(self) -> str:
         return f"{self.namespace}.{self.name}"
 
     def exists(self) -> bool:
-        return bool(self._live_writes())
+        return bool(self._copies())
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        writes = self._live_writes()
-        if not writes:
-            raise MissingTableError(f"{self} has not been written to {self._location.path}")
-        schemas = {"base": self._schema(writes), "increments": StructType([*self._schema(writes), *_INCREMENT_FIELDS])}
-        parts = {
-            part: self.spark.read.schema(schemas[part]).parquet(*map(self._path, members))
-            for part, members in _parts(writes).items()
-        }
-        return parts["base"] if list(parts) == ["base"] else self.spark.sql(self._definition(writes), **parts)
+        copy, increments = self._current()
+        folder, schema = f"{self._location.path}/{copy}", self._schema(copy)
+        rows = self.spark.read.schema(schema).parquet(f"{folder}/rows")
+        if not increments:
+            return rows
+        changes = self.spark.read.schema(StructType([*schema, *_INCREMENT_FIELDS])).parquet(f"{folder}/increments")
+        return self.spark.sql(self._definition(schema, increments), rows=rows, increments=changes)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Store ``rows`` in place of everything earlier. They may be derived from the table itself."""
-        self._write(rows, "replace", tag)
+        if not self._has_tag(tag):
+            self._write_copy(rows, tag)
+        self.register()
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows whose keys the table does not hold yet."""
-        self._write(rows.withColumn("_deleted", F.lit(False)), "append", tag)
+        self._write_increment("append", rows, None, tag)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, tag: str = "") -> None:
         """Insert or replace ``upserts`` and remove the keys in ``deletes``. A key may come only once."""
         if not self.key:
             raise ValueError(f"{self} has no key to merge on")
-        rows = upserts.withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            rows = rows.unionByName(deletes.select(*self.key, F.lit(True).alias("_deleted")), allowMissingColumns=True)
-        self._write(rows, "merge", tag)
+        self._write_increment("merge", upserts, deletes, tag)
 
     def compact(self) -> None:
         """Fold the increments into a whole copy, so that reading is a plain scan again."""
-        writes = self._live_writes()
-        if writes and writes[-1].kind != "replace":
-            self._commit(self.read(), "replace", writes[-1].tag)
+        _, increments = self._current()
+        if increments:
+            self._write_copy(self.read(), *increments[-1].split(".", 2)[2:])
             self.register()
 
     def superseded(self) -> list[str]:
-        """Older folders that are no longer part of the table. Removing them is left to its owner."""
-        live = self._live_writes()
-        stale = [write for write in self._all_writes() if live and write < live[-1] and write not in live]
-        return [self._path(write) for write in stale]
+        """The folders of earlier copies. Removing them is left to the table's owner."""
+        copy, _ = self._current()
+        return [f"{self._location.path}/{name}" for name in self._location.names() if name < copy]
 
     def register(self) -> None:
         """Point the catalog name at the current rows, creating the namespace if it is absent."""
         if not self.in_catalog:
             return
-        writes = self._live_writes()
-        scans = {
-            part: f"parquet.`{self._location.path}/{{{','.join(write.folder for write in members)}}}`"
-            for part, members in _parts(writes).items()
-        }
+        copy, increments = self._current()
+        scans = {part: f"parquet.`{self._location.path}/{copy}/{part}`" for part in ("rows", "increments")}
+        definition = self._definition(self._schema(copy), increments).format(**scans)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {{at}}", at=self._namespace_folder)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self} AS {self._definition(writes).format(**scans)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self} AS {definition}")
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        writes = self._live_writes()
-        if writes and kind != "replace":
-            absent = [field for field in self._schema(writes) if field.name not in rows.columns]
+    def _write_copy(self, rows: DataFrame, tag: str = "") -> None:
+        copy = _next_name(self._location.names(), tag)
+        self._write(rows, f"{copy}/rows")
+        self._schemas[copy] = rows.schema
+
+    def _write_increment(self, kind: str, rows: DataFrame, deletes: DataFrame | None, tag: str) -> None:
+        if not self.exists():
+            self.replace(rows, tag)
+            return
+        copy, increments = self._current()
+        if not self._has_tag(tag):
+            absent = [field for field in self._schema(copy) if field.name not in rows.columns]
             rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-        if not (tag and any(write.tag == tag for write in writes)):
-            self._commit(rows, kind, tag)
-        self.register()
-        if len(writes) > MAX_INCREMENTS:
+            rows = rows.withColumn("_deleted", F.lit(False))
+            if deletes is not None:
+                tombstones = deletes.select(*self.key, F.lit(True).alias("_deleted"))
+                rows = rows.unionByName(tombstones, allowMissingColumns=True)
+            taken = [name.removeprefix("write=") for name in (self._location / f"{copy}/increments").names()]
+            self._write(rows, f"{copy}/increments/write={_next_name(taken, kind, tag)}")
+        if len(increments) < MAX_INCREMENTS:
+            self.register()
+        else:
             self.compact()
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
-        write = _Write(max((write.number for write in self._all_writes()), default=0) + 1, kind, tag)
-        if kind != "replace":
-            rows = rows.withColumn("_write", F.lit(write.number))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(write))
-        self._schemas[write] = rows.schema
-
-    def _definition(self, writes: list[_Write]) -> str:
-        """The query for the current rows, over the relations ``{base}`` and ``{increments}``."""
-        columns = ", ".join(f"`{name}`" for name in self._schema(writes).names)
-        selects = {part: f"SELECT {columns} FROM {{{part}}}" for part in ("base", "increments")}
-        if any(write.kind == "merge" for write in writes):
-            same_key = " AND ".join(f"kept.{column} <=> newer.{column}" for column in self.key)
-            selects["base"] += f" kept LEFT ANTI JOIN {{increments}} newer ON {same_key}"
-            selects["increments"] = f"""
-                SELECT {columns} FROM (
-                    SELECT *, row_number() OVER (PARTITION BY {", ".join(self.key)} ORDER BY _write DESC) AS _age
-                    FROM {{increments}}
-                ) WHERE _age = 1 AND NOT _deleted"""
-        return " UNION ALL ".join(selects[part] for part in _parts(writes))
-
-    def _schema(self, writes: list[_Write]) -> StructType:
-        """The table's columns, which the oldest of its live writes decides."""
-        if writes[0] not in self._schemas:
-            self._schemas[writes[0]] = self.spark.read.parquet(self._path(writes[0])).schema
-        bookkeeping = [field.name for field in _INCREMENT_FIELDS]
-        return StructType([field for field in self._schemas[writes[0]] if field.name not in bookkeeping])
-
-    def _path(self, write: _Write) -> str:
-        return f"{self._location.path}/{write.folder}"
-
-    def _all_writes(self) -> list[_Write]:
-        return sorted(_Write.parse(name) for name in self._location.names() if name[0].isdigit())
-
-    def _live_writes(self) -> list[_Write]:
-        live: list[_Write] = []
-        for write in reversed(self._all_writes()):
-            if write in self._schemas or (self._location / f"{write.folder}/_SUCCESS").exists():
-                live.insert(0, write)
-                if write.kind == "replace":
-                    break
-        return live
-
-
-def _parts(writes: list[_Write]) -> dict[str, list[_Write]]:
-    parts: dict[str, list[_Write]] = {}
-    for write in writes:
-        parts.setdefault("base" if write.kind == "replace" else "increments", []).append(write)
-    return parts
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self._location.path}/{folder}")
+
+    def _definition(self, schema: StructType, increments: list[str]) -> str:
+        """The query for the current rows, over the relations ``{rows}`` and ``{increments}``."""
+        columns = ", ".join(f"`{name}`" for name in schema.names)
+        kept = f"SELECT {columns} FROM {{rows}} kept"
+        if not increments:
+            return kept
+        newer = f"(SELECT * FROM {{increments}} WHERE write IN ({', '.join(map(repr, increments))})) newer"
+        if all(name.split(".")[1] == "append" for name in increments):
+            return f"{kept} UNION ALL SELECT {columns} FROM {newer}"
+        key = ", ".join(self.key)
+        same_key = " AND ".join(f"kept.{column} <=> newer.{column}" for column in self.key)
+        return f"""
+            {kept} LEFT ANTI JOIN {newer} ON {same_key}
+            UNION ALL
+            SELECT {columns}
+            FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY write DESC) AS _age FROM {newer})
+            WHERE _age = 1 AND NOT _deleted"""
+
+    def _schema(self, copy: str) -> StructType:
+        if copy not in self._schemas:
+            self._schemas[copy] = self.spark.read.parquet(f"{self._location.path}/{copy}/rows").schema
+        return self._schemas[copy]
+
+    def _copies(self) -> list[str]:
+        return self._location.folders_with("rows/_SUCCESS")
+
+    def _current(self) -> tuple[str, list[str]]:
+        """The names of the newest finished copy and of its finished increments."""
+        copies = self._copies()
+        if not copies:
+            raise MissingTableError(f"{self} has not been written to {self._location.path}")
+        increments = (self._location / f"{copies[-1]}/increments").folders_with("_SUCCESS")
+        return copies[-1], [name.removeprefix("write=") for name in increments]
+
+    def _has_tag(self, tag: str) -> bool:
+        if not (tag and self.exists()):
+            return False
+        copy, increments = self._current()
+        return any(name.endswith(f".{tag}") for name in (copy, *increments))
+
+
+def _next_name(taken: list[str], *labels: str) -> str:
+    """A name that sorts after those ``taken``, which include the leftovers of failed writes."""
+    number = max((int(name.split(".")[0]) for name in taken if name[0].isdigit()), default=0) + 1
+    return ".".join([f"{number:08d}", *filter(None, labels)])

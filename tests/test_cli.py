@@ -30,12 +30,18 @@ def test_refresh_check_stream_and_compact(spark, tmp_path, capsys):
 
     assert main(["stream", "content-mix", str(changes), warehouse]) == 0
     assert main(["compact", warehouse]) == 0
-    assert "raw/raw_titles/000001.replace" in capsys.readouterr().out
+    assert "raw/raw_titles/00000001" in capsys.readouterr().out
     assert rows(spark.sql("SELECT * FROM analysis.content_mix_by_year")) == [(2019, 1, 1, 2, 50.0)]
 
 
 def test_a_query_is_run_by_name(spark, small_data, tmp_path):
     assert main(["query", "quality.contract_report", small_data, "--output", str(tmp_path / "report")]) == 0
     assert spark.read.parquet(str(tmp_path / "report")).count() == 8
-    with pytest.raises(SystemExit):
-        main(["query", "quality.unheard_of", small_data])
+
+
+def test_errors_are_not_mistaken_for_findings(spark, tmp_path):
+    assert main(["check", str(tmp_path)]) == 1
+    assert main(["merge", str(tmp_path / "absent"), str(tmp_path)]) == 4
+    with pytest.raises(SystemExit) as mistyped:
+        main(["query", "quality.unheard_of", str(tmp_path)])
+    assert mistyped.value.code == 4

@@ -58,8 +58,10 @@ def test_a_failed_or_unfinished_write_is_never_seen(warehouse, table, genres):
     table.replace(genres(("a", "kept")))
     with pytest.raises(PySparkException):
         table.replace(table.read().withColumn("genre", F.raise_error("genre").cast("string")))
-    unfinished = genres(("a", "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{warehouse.root}/marts/dim_genre/000007.replace")
+    half = genres(("a", "half")).withColumn("_deleted", F.lit(False))
+    unfinished = half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished.parquet(f"{warehouse.root}/marts/dim_genre/00000007/rows")
+    unfinished.parquet(f"{warehouse.root}/marts/dim_genre/00000001/increments/write=00000001.append")
     assert_holds(warehouse, [("a", "kept")])
 
     table.append(genres(("b", "next")))
@@ -76,13 +78,13 @@ def test_merges_insert_update_and_delete_by_key(warehouse, table, genres):
 
 
 def test_a_tagged_write_happens_once_even_across_a_compaction(warehouse, table, genres):
-    table.append(genres(("a", "1")), tag="batch-0")
-    table.append(genres(("a", "1")), tag="batch-0")
+    for batch in ("1", "1", "11", "11"):
+        table.append(genres((batch, "once")), tag=f"batch-{batch}")
     table.compact()
-    reopened(warehouse).table("dim_genre").append(genres(("a", "1")), tag="batch-0")
+    reopened(warehouse).table("dim_genre").append(genres(("11", "once")), tag="batch-11")
 
-    assert_holds(warehouse, [("a", "1")])
-    assert [Path(folder).name for folder in table.superseded()] == ["000001.append.batch-0"]
+    assert_holds(warehouse, [("1", "once"), ("11", "once")])
+    assert [Path(folder).name for folder in table.superseded()] == ["00000001.batch-1"]
 
 
 def test_many_increments_are_compacted(warehouse, table, genres, monkeypatch):
@@ -90,7 +92,7 @@ def test_many_increments_are_compacted(warehouse, table, genres, monkeypatch):
     for version in "123":
         table.merge(genres(("a", version)))
 
-    assert all(".replace" in file for file in table.read().inputFiles())
+    assert not any("/increments/" in file for file in table.read().inputFiles())
     assert_holds(warehouse, [("a", "3")])
 
 
