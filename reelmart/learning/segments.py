@@ -1,30 +1,46 @@
 """Clustering titles by their mix of genres."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.models.lists import members
 from reelmart.operators.cooccurrence import distinct_sets
+from reelmart.session import concurrently
 from reelmart.sources.scratch import materialize
 
+POINTS_PER_MEAN_SET = 10
 
-def title_segments(staged: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
+
+def title_segments(staged: DataFrame, k: int = 8, n_starts: int = 6) -> DataFrame:
     """Put each title that has a genre in one of ``k`` segments, by k-means on its genres as a 0/1 vector.
 
     The iterations run over the distinct sets of genres, weighted by their numbers of titles. That is
-    the same objective as over all titles, at a size that hardly grows with the catalogue.
+    the same objective as over all titles, at a size that hardly grows with the catalogue. Such
+    vectors have many local optima, so the best of ``n_starts`` runs is kept.
     """
     titles = materialize(staged.select("show_id", members("genre").alias("genres")).where(F.size("genres") > 0))
-    sets = materialize(distinct_sets(titles.withColumn("n_titles", F.lit(1)), "genres", "n_titles").orderBy("genres"))
-    if sets.isEmpty():
+    sets = materialize(distinct_sets(titles.withColumn("n_titles", F.lit(1)), "genres", "n_titles"))
+    mean_titles = sets.agg(F.avg("n_titles")).first()[0]
+    if mean_titles is None:
         segmented = titles.withColumn("segment", F.lit(0))
     else:
-        stages = [
-            CountVectorizer(inputCol="genres", outputCol="features"),
-            KMeans(k=k, seed=seed, weightCol="n_titles", predictionCol="segment"),
-        ]
-        segmented = Pipeline(stages=stages).fit(sets).transform(titles)
+        vectorizer = CountVectorizer(inputCol="genres", outputCol="features").fit(sets)
+        points = materialize(vectorizer.transform(_split_heavy_sets(sets, mean_titles / POINTS_PER_MEAN_SET)))
+        segmented = _best_k_means(points, k, n_starts).transform(vectorizer.transform(titles))
     return segmented.select("show_id", F.size("genres").alias("n_genres"), "segment")
+
+
+def _split_heavy_sets(sets: DataFrame, max_weight: float) -> DataFrame:
+    """Repeat common sets with shared weight. Spark draws its first centres from the rows, whatever they weigh."""
+    n_points = F.ceil(F.col("n_titles") / max_weight).cast("int")
+    weights = F.explode(F.array_repeat(F.col("n_titles") / n_points, n_points))
+    return sets.orderBy("genres").select("genres", weights.alias("weight"))
+
+
+def _best_k_means(points: DataFrame, k: int, n_starts: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, weightCol="weight", predictionCol="segment").fit(points)
+
+    return min(concurrently(points.sparkSession, fit, range(n_starts)), key=lambda model: model.summary.trainingCost)

@@ -21,9 +21,10 @@ def export_failures(parsed: DataFrame, *by: str) -> DataFrame:
     """Every rule that the files break, with its ``n_failures``, as one export or as one per group ``by``."""
     records = csv.records(parsed)
     bad_headers = contract.header_violations(csv.headers(parsed, *by))
+    flaws = records.unpivot(list(by), ["too_long", "damaged"], "rule", "found")
     counts = [
         bad_headers.groupBy(*by, "rule", "column_name").agg(F.count("*").alias("n_failures")),
-        records.groupBy(*by).agg(*_failure_columns("too_long", F.count_if("too_long"))),
+        flaws.where("found").groupBy(*by, "rule").agg(_no_column(), F.count("*").alias("n_failures")),
         contract.report(records, *by),
     ]
     return union_all(counts).where(F.col("n_failures") > 0)
@@ -31,14 +32,15 @@ def export_failures(parsed: DataFrame, *by: str) -> DataFrame:
 
 def empty_files(parsed: DataFrame, n_files: int) -> DataFrame:
     """The failure of an export in which some of the ``n_files`` have no bytes, and so gave no header."""
-    counts = csv.headers(parsed).agg(*_failure_columns("empty_file", n_files - F.count("*")))
+    n_empty = n_files - F.count("*")
+    counts = csv.headers(parsed).agg(F.lit("empty_file").alias("rule"), _no_column(), n_empty.alias("n_failures"))
     return counts.where(F.col("n_failures") > 0)
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
     """For each file: ``header_ok``, ``n_records``, ``n_bad`` and whether it is ``loaded``."""
     is_record = F.col("header").isNull()
-    is_bad = F.col("too_long") | contract.any_breach(contract.row_breaches())
+    is_bad = F.col("too_long") | F.col("damaged") | contract.any_breach(contract.row_breaches())
     verdicts = parsed.groupBy("file").agg(
         F.bool_and(contract.is_right_header("header")).alias("header_ok"),
         F.count_if(is_record).alias("n_records"),
@@ -63,5 +65,5 @@ def diff_exports(records: DataFrame, days: Sequence[date]) -> DataFrame:
     return changes.select("export_date", "show_id", action.alias("action"), "changed_columns")
 
 
-def _failure_columns(rule: str, count: Column) -> list[Column]:
-    return [F.lit(rule).alias("rule"), F.lit(None).cast("string").alias("column_name"), count.alias("n_failures")]
+def _no_column() -> Column:
+    return F.lit(None).cast("string").alias("column_name")
