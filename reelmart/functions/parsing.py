@@ -53,7 +53,7 @@ def parse_seasons(duration: Column) -> Column:
 def parse_whole_number(text: Column | str) -> Column:
     """Read any decimal notation of a whole number within 64 bits: "2019", "2019.0" or "2.019e3".
 
-    The decimal point is moved within the text. Going through a double would round large numbers
+    The decimal point is moved within the text. Going through a double would alter large numbers
     and take "2019.0000000000000001" for whole.
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3, 4))

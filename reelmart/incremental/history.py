@@ -1,6 +1,8 @@
 """Every version of every catalogue record, which a full reload forgets."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.keys import fingerprint
@@ -12,8 +14,8 @@ from reelmart.schema import TITLE_COLUMNS
 TRACKED_COLUMNS = ("title", "director", "country", "rating", "listed_in")
 
 
-def title_versions(raw: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per id and version, with its period of validity and the tracked columns.
+def title_versions(raw: DataFrame, changes: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
+    """One row per id and version, with its period of validity and the ``tracked`` columns.
 
     The raw row is valid from the start. A change to any of the twelve columns opens a new version,
     and a withdrawal closes the open one. Of the changes at one instant only the last counts.
@@ -22,10 +24,33 @@ def title_versions(raw: DataFrame, changes: DataFrame) -> DataFrame:
     changed_ids = changes.select("show_id").distinct()
     state = fingerprint(*TITLE_COLUMNS)
     originals = raw.join(changed_ids, "show_id", "left_semi").select(
-        "show_id", F.lit(None).cast("timestamp_ntz").alias("at"), state.alias("state"), *TRACKED_COLUMNS
+        "show_id", F.lit(None).cast("timestamp_ntz").alias("at"), state.alias("state"), *tracked
     )
     edits = changes.withColumns({"at": F.col("changed_at"), "state": F.when(~F.col("is_deleted"), state)})
     edits = first_per_group(edits, ["show_id", "at"], [F.desc("change_id")]).select(*originals.columns)
-    versions = version_periods(originals.unionByName(edits), "show_id", TRACKED_COLUMNS)
+    versions = version_periods(originals.unionByName(edits), "show_id", tracked)
     unchanged = raw.join(changed_ids, "show_id", "left_anti").withColumn("version_no", F.lit(1))
-    return versions.unionByName(unchanged.select("show_id", "version_no", *TRACKED_COLUMNS), allowMissingColumns=True)
+    return versions.unionByName(unchanged.select("show_id", "version_no", *tracked), allowMissingColumns=True)
+
+
+def corrected_columns(versions: DataFrame) -> DataFrame:
+    """How often a correction filled, cleared or rewrote each tracked column of stored versions.
+
+    A correction is a version that begins the moment another ends, so a return after a withdrawal is not one.
+    """
+    tracked = [name for name in versions.columns if name in TITLE_COLUMNS and name != "show_id"]
+    ended = versions.select("show_id", F.col("valid_to").alias("at"), F.struct(*tracked).alias("old"))
+    begun = versions.select("show_id", F.col("valid_from").alias("at"), F.struct(*tracked).alias("new"))
+
+    def kind_of_edit(name: str) -> Column:
+        old, new = F.col("old")[name], F.col("new")[name]
+        kind = F.when(old.isNull(), "filled").when(new.isNull(), "cleared").otherwise("rewritten")
+        return F.when(~old.eqNullSafe(new), kind).alias(name)
+
+    corrections = ended.join(begun, ["show_id", "at"]).select(*map(kind_of_edit, tracked))
+    return (
+        corrections.unpivot([], tracked, "column_name", "kind")
+        .where(F.col("kind").isNotNull())
+        .groupBy("column_name")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in ("filled", "cleared", "rewritten")))
+    )

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.incremental.history import title_versions
+from reelmart.incremental import history
 from reelmart.incremental.new_titles import appended_titles, load_new_titles
 from reelmart.incremental.star_update import apply_changes
 from reelmart.models.queries import dim_title
 from reelmart.operators.sets import union_all
 from reelmart.plans.build import build
+from reelmart.schema import TITLE_COLUMNS
 from reelmart.sources.inputs import read_input
+from reelmart.sources.scratch import materialize
 from reelmart.sources.warehouse import Warehouse, session_warehouse
 
 
@@ -51,10 +53,18 @@ def incremental_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every version of each record with its period of validity."""
-    versions = title_versions(read_input(spark, data_dir, "raw_titles"), _changes(spark, data_dir))
+    versions = history.title_versions(read_input(spark, data_dir, "raw_titles"), _changes(spark, data_dir))
     return (warehouse or session_warehouse(spark, data_dir)).store("title_history", versions)
 
 
+def corrected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the source keeps correcting, and whether it fills, clears or rewrites them."""
+    changes = _changes(spark, data_dir)
+    changed_rows = read_input(spark, data_dir, "raw_titles").join(changes.select("show_id").distinct(), "show_id")
+    versions = history.title_versions(changed_rows, changes, [name for name in TITLE_COLUMNS if name != "show_id"])
+    return history.corrected_columns(materialize(versions))
+
+
 def warehouse_with_raw_table(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse with its own copy of the folder's raw table."""
     warehouse = Warehouse.scratch(spark)

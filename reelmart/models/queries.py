@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from reelmart.functions import keys
 from reelmart.functions.text import list_pieces
 from reelmart.models import analyses, countries, lists, staging, star
+from reelmart.models.cast import store_cast
 from reelmart.models.catalogue import StagedCatalogue
 from reelmart.models.countries import BACKFILL_COLUMNS
-from reelmart.operators import checks
-from reelmart.session import concurrently
 from reelmart.sources.inputs import read_input
 from reelmart.sources.scratch import materialize
 from reelmart.sources.warehouse import Warehouse, session_warehouse
@@ -135,22 +134,7 @@ def bridge_title_country(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def bridge_title_cast(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the actor dimension and its bridge, check that their keys resolve, and list each title's cast."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    staged = staged_copy(spark, data_dir, "show_id", "cast_members")
-    cast = lists.title_cast(staged)
-    credits = star.bridge(cast, "actor", "actor", "billing_order")
-    models = {"dim_actor": star.member_dimension(cast, "actor"), "bridge_title_cast": credits.drop("actor")}
-    tables = dict(zip(models, concurrently(spark, lambda name: warehouse.store(name, models[name]), models)))
-    title_keys = staged.select(keys.surrogate_key("show_id").alias("title_key"))
-    tables["dim_title"] = warehouse.read("dim_title") if warehouse.table("dim_title").exists() else title_keys
-    checks.require(
-        [
-            checks.relationship("bridge_title_cast", "title_key", "dim_title"),
-            checks.relationship("bridge_title_cast", "actor_key", "dim_actor"),
-        ],
-        tables.__getitem__,
-    )
-    return credits
+    return store_cast(staged_copy(spark, data_dir, "show_id", "cast_members"), warehouse or Warehouse.scratch(spark))
 
 
 def title_wide(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

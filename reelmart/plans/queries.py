@@ -31,8 +31,11 @@ class PlannedStop(BaseException):
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every export file as text, bound to columns by the file's own header."""
-    lines = csv.scan_lines(spark.read, _restore_exports(spark, data_dir))
-    return csv.records(csv.parse(csv.file_segments(lines), CSV_COLUMNS)).select(
+    landing = _restore_exports(spark, data_dir)
+    if not exports.export_days(spark, landing):
+        texts = ", ".join(f"{name} string" for name in ("file_name", *TITLE_COLUMNS))
+        return report_frame(spark, [], f"export_date date, {texts}, too_long boolean")
+    return csv.read_csv(spark, landing, CSV_COLUMNS).select(
         exports.export_date_of("file").alias("export_date"),
         exports.file_name_of("file").alias("file_name"),
         *TITLE_COLUMNS,

@@ -17,14 +17,14 @@ from reelmart.models.queries import staged_copy, staged_titles
 from reelmart.operators import checks
 from reelmart.operators.profile import profile_columns
 from reelmart.operators.sets import union_all
-from reelmart.quality import audits, contract
+from reelmart.quality import audits, contract, drift
 from reelmart.quality.backfill_accuracy import score_backfill
 from reelmart.quality.exports import diff_exports, export_failures, parse_export
 from reelmart.quality.suite import warehouse_checks
 from reelmart.schema import STAR_DIMENSIONS, TITLE_COLUMNS
 from reelmart.session import concurrently
 from reelmart.sources import csv
-from reelmart.sources.exports import archived_lines
+from reelmart.sources.exports import archived_lines, archived_segments
 from reelmart.sources.inputs import AS_OF_DATE, read_input
 from reelmart.sources.scratch import materialize
 
@@ -56,6 +56,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(_delivery(spark, data_dir), TITLE_COLUMNS)
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the delivery's mix of types, ratings, genres, countries and years is from the stored catalogue's."""
+    return drift.delivery_drift(read_input(spark, data_dir, "raw_titles"), _typed_delivery(spark, data_dir))
+
+
 def export_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each refused export is refused: every rule that it breaks, and how often."""
     return export_failures(_parsed_exports(spark, data_dir), "export_date")
@@ -165,7 +170,7 @@ def _typed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    segments = csv.block_segments(archived_lines(read_input(spark, data_dir, "export_lines")))
+    segments = archived_segments(read_input(spark, data_dir, "export_lines"))
     return materialize(parse_export(segments).withColumn("export_date", F.col("file.export_date")))
 
 

@@ -18,9 +18,10 @@ _FILE_LOG = "export_date date, file_name string, header_ok boolean, n_records bi
 
 
 def stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality log of the export files, picked up from a watched folder."""
+    """The quality log of the export files, picked up whole from a watched folder."""
     warehouse = Warehouse.scratch(spark)
-    load_landing_files(restore_exports(read_input(spark, data_dir, "export_lines")), warehouse).awaitTermination()
+    landing = restore_exports(read_input(spark, data_dir, "export_lines"), max_lines=None)
+    load_landing_files(landing, warehouse).awaitTermination()
     file_log = warehouse.table("landed_files")
     return file_log.read() if file_log.exists() else report_frame(spark, [], _FILE_LOG)
 
