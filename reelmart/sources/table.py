@@ -64,9 +64,16 @@ class Table:
         changes = self.spark.read.schema(StructType([*schema, *_INCREMENT_FIELDS])).parquet(f"{folder}/increments")
         return self.spark.sql(self._definition(schema, increments), rows=rows, increments=changes)
 
+    def tags(self) -> set[str]:
+        """The tags of the writes that make up the table. That of the latest write survives a compaction."""
+        if not self.exists():
+            return set()
+        copy, increments = self._current()
+        return {*copy.split(".", 1)[1:], *(tag for name in increments for tag in name.split(".", 2)[2:])}
+
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Store ``rows`` in place of everything earlier. They may be derived from the table itself."""
-        if not self._has_tag(tag):
+        if tag not in self.tags():
             self._write_copy(rows, tag)
         self.register()
 
@@ -112,7 +119,7 @@ class Table:
             self.replace(rows, tag)
             return
         copy, increments = self._current()
-        if not self._has_tag(tag):
+        if tag not in self.tags():
             absent = [field for field in self._schema(copy) if field.name not in rows.columns]
             rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
             rows = rows.withColumn("_deleted", F.lit(False))
@@ -164,12 +171,6 @@ class Table:
         increments = (self._location / f"{copies[-1]}/increments").folders_with("_SUCCESS")
         return copies[-1], [name.removeprefix("write=") for name in increments]
 
-    def _has_tag(self, tag: str) -> bool:
-        if not (tag and self.exists()):
-            return False
-        copy, increments = self._current()
-        return any(name.endswith(f".{tag}") for name in (copy, *increments))
-
 
 def _next_name(taken: list[str], *labels: str) -> str:
     """A name that sorts after those ``taken``, which include the leftovers of failed writes."""

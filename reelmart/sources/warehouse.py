@@ -20,6 +20,7 @@ LAYOUT = {
     "changes": {
         "accepted_changes": ("change_id",),
         "quarantined_changes": ("change_id",),
+        "pending_changes": ("show_id",),
         "applied_changes": ("show_id",),
         "new_title_candidates": ("show_id",),
         "latest_titles": ("show_id",),

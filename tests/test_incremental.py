@@ -9,6 +9,8 @@ from reelmart.incremental.history import title_versions
 from reelmart.incremental.new_titles import appended_titles, load_new_titles
 from reelmart.incremental.star_update import apply_changes
 from reelmart.models.lineage import warehouse_models
+from reelmart.models.staging import stage
+from reelmart.models.star import title_dimension
 from reelmart.plans.build import build, count_rows
 from reelmart.sources.inputs import read_input
 from tests.dirty_catalogue import dirty_tables
@@ -57,6 +59,19 @@ def test_batches_in_any_order_with_a_crash_equal_a_full_rebuild(spark, warehouse
         assert_matches_sql(warehouse.read(name), data_dir, name, source="merged_titles")
 
 
+def test_a_stopped_merge_is_completed_even_if_the_extract_has_grown_since(spark, warehouse):
+    raw = warehouse.store("raw_titles", frame(spark, "raw_titles", [title("s1")]))
+    warehouse.store("dim_title", title_dimension(stage(raw)))
+    first = [change(1, "s2", minute=0), change(2, "s3", minute=0)]
+
+    with crash_before_writing("raw_titles"):
+        apply_changes(warehouse, frame(spark, "title_changes", first))
+    apply_changes(reopened(warehouse), frame(spark, "title_changes", [*first, withdrawal(3, "s2", minute=1)]))
+
+    for name in ("raw_titles", "dim_title"):
+        assert rows(warehouse.read(name).select("show_id")) == [("s1",), ("s3",)]
+
+
 def test_a_withdrawal_reaches_titles_that_did_not_change(spark, warehouse):
     records = [
         title("s1", title="Echo", director="Ann", country="Chad", listed_in="Westerns"),
