@@ -38,6 +38,17 @@ class Location:
         found = self._file_system.globStatus(self._hadoop_path.suffix(f"/*/{marker}")) or []
         return sorted(status.getPath().toString().removesuffix(f"/{marker}").rpartition("/")[2] for status in found)
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._file_system.create(self._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def make_marker(self) -> None:
         """Create an empty file. Having no content, it is never half-written."""
         self._file_system.createNewFile(self._hadoop_path)
@@ -48,7 +59,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/reelmart-{uuid.uuid4().hex}")
-        self._file_system.mkdirs(self._hadoop_path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)

@@ -24,8 +24,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path on shared storage. It lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = _scope.get() or _application_folder(spark)
-    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+    return _new_path(_scope.get() or _application_folder(spark), label)
+
+
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """A new path on shared storage that lasts until the application ends, whatever scope it is asked for in."""
+    return _new_path(_application_folder(spark), label)
 
 
 @contextmanager
@@ -52,6 +56,10 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _new_path(folder: TemporaryFolder, label: str) -> str:
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

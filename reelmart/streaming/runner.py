@@ -1,13 +1,13 @@
 """Reading a stream of files, and running it into a warehouse with each batch taking effect once."""
 
 import posixpath
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelmart.session import configured
 from reelmart.sources.files import Location
 from reelmart.sources.scratch import materialize, scratch_scope
 from reelmart.sources.warehouse import Warehouse
@@ -64,23 +64,10 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _default_state_settings(stream.sparkSession):
+    with configured(stream.sparkSession, STATE_SETTINGS):
         return writer.start(queryName=warehouse.prefix + name, checkpointLocation=f"{warehouse.root}/streams/{name}")
 
 
 def start_upserts(aggregates: DataFrame, warehouse: Warehouse, table: str, every: str | None = None) -> StreamingQuery:
     """Keep a streaming aggregation in a table. Each batch writes only the groups that it touches."""
     return start(aggregates, warehouse, table, lambda rows, tag: warehouse.table(table).merge(rows, tag=tag), every)
-
-
-@contextmanager
-def _default_state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
