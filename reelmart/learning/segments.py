@@ -26,7 +26,8 @@ def title_segments(staged: DataFrame, k: int = 8, n_starts: int = 6) -> DataFram
     if mean_titles is None:
         segmented = titles.withColumn("segment", F.lit(0))
     else:
-        vectorizer = CountVectorizer(inputCol="genres", outputCol="features").fit(sets)
+        n_genres = sets.select(F.explode("genres")).distinct().count()
+        vectorizer = CountVectorizer(inputCol="genres", outputCol="features", vocabSize=n_genres).fit(sets)
         points = materialize(vectorizer.transform(_split_heavy_sets(sets, mean_titles / POINTS_PER_MEAN_SET)))
         segmented = _best_k_means(points, k, n_starts).transform(vectorizer.transform(titles))
     return segmented.select("show_id", F.size("genres").alias("n_genres"), "segment")

@@ -7,10 +7,14 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.learning import holdout, queries
+from reelmart.learning.embeddings import title_vectors
+from reelmart.models.queries import staged_titles
 from reelmart.operators.neighbours import nearest_neighbours
 from reelmart.session import report_frame
+from reelmart.sources.scratch import materialize
 from tests.dirty_catalogue import dirty_tables
 from tests.support import expected_rows, title, write_data_folder
 
@@ -96,6 +100,38 @@ def test_without_train_rows_there_is_no_prediction(spark, nothing_to_learn, quer
     assert query(spark, nothing_to_learn).collect() == [("s1", "unlabelled", None, None)]
 
 
+def test_a_second_genre_a_second_country_and_a_last_word_each_change_a_prediction(spark, tmp_path):
+    plain = {"listed_in": "Dramas", "country": "Avalon", "description": "a long story", "rating": "All"}
+    kinds = [
+        plain | {"duration": "90 min"},
+        plain | {"duration": "90 min", "listed_in": "Dramas, Horror Movies", "rating": "18+"},
+        plain | {"duration": "90 min", "description": "a long story of murder", "rating": "16+"},
+        plain | {"duration": "150 min", "country": "Avalon, Zembla"},
+    ]
+    records = [title(f"s{number}", **kinds[number % 4]) for number in range(400)]
+    data_dir = write_data_folder(tmp_path, raw_titles=records)
+
+    def first_four(query):
+        predicted = {row.show_id: row.prediction for row in query(spark, data_dir).collect()}
+        return [predicted[f"s{number}"] for number in range(4)]
+
+    assert first_four(queries.predict_rating) == ["All", "18+", "16+", "All"]
+    assert first_four(queries.predict_runtime) == pytest.approx([90, 90, 90, 150], abs=1)
+
+
+def test_settings_are_chosen_without_the_test_rows(spark):
+    titles = spark.range(200).select(F.concat(F.lit("s"), "id").alias("show_id"))
+    examples = holdout.examples(titles, F.lit(1.0), F.array("show_id"))
+    misleading = examples.withColumn("label", F.when(F.col("split") == "test", 100.0).otherwise(1.0))
+
+    def learner(train, rows, setting):
+        assert {row.split for row in train.collect()} == {"train"}
+        return rows.withColumn("prediction", F.lit(setting))
+
+    tuned = holdout.tuned_predictions(misleading, learner, [20.0, 1.0], (F.col("prediction") - F.col("label")) ** 2)
+    assert {row.prediction for row in tuned.collect()} == {1.0}
+
+
 def test_segments_explain_much_of_the_variety_of_genres(spark, sample_data):
     def scatter(sets):
         counts = Counter(genre for genres in sets for genre in genres)
@@ -140,6 +176,37 @@ def test_the_forest_finds_nearly_all_true_neighbours_also_beside_a_crowd_of_copi
     assert np.mean([row.similarity >= fifth_best[row.id] - 1e-5 for row in found]) >= 0.95
 
 
+def unit_vectors(vectors):
+    return {show_id: np.array(vector) / np.linalg.norm(vector) for show_id, vector in vectors.collect()}
+
+
+def test_the_forest_finds_nearly_all_true_neighbours_of_catalogue_titles(spark, sample_data):
+    vectors = materialize(title_vectors(staged_titles(spark, sample_data)).toDF("id", "vector"))
+    units = unit_vectors(vectors)
+    points = np.array(list(units.values()))
+    tenth_best = {show_id: np.partition(points @ point, -11)[-11] for show_id, point in units.items()}
+
+    found = nearest_neighbours(vectors, k=10).collect()
+
+    assert np.mean([row.similarity >= tenth_best[row.id] - 1e-5 for row in found]) >= 0.95
+
+
+def test_a_rare_shared_word_brings_two_titles_closer_in_a_large_vocabulary(spark, tmp_path_factory):
+    chance = np.random.default_rng(0)
+    texts = [" ".join(f"common{word}" for word in chance.integers(1500, size=12)) for _ in range(1500)]
+
+    def similarities_of_pairs(rare_word):
+        described = [f"{text} {rare_word(number)}" if number < 40 else text for number, text in enumerate(texts)]
+        records = [title(f"s{number}", description=text) for number, text in enumerate(described)]
+        data_dir = write_data_folder(tmp_path_factory.mktemp("words"), raw_titles=records)
+        units = unit_vectors(title_vectors(staged_titles(spark, data_dir)))
+        return np.array([units[f"s{number}"] @ units[f"s{number + 1}"] for number in range(0, 40, 2)])
+
+    shared = similarities_of_pairs(lambda number: f"rare{number // 2}")
+    apart = similarities_of_pairs(lambda number: f"rare{number % 20}")
+    assert shared.mean() > apart.mean() + 0.05
+
+
 def test_related_titles_are_ranked_and_share_genres_and_people(spark, sample_data):
     genres, directors = genre_sets(sample_data), dict(expected_rows(sample_data, "title_directors"))
     related = sorted(queries.related_titles(spark, sample_data).collect())
