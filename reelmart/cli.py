@@ -6,7 +6,7 @@ Exit status: 0 done, 1 nothing to read, 2 export refused, 3 a data check failed,
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from importlib import import_module
 from typing import NoReturn
@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.incremental.new_titles import load_new_titles
 from reelmart.incremental.star_update import apply_changes
 from reelmart.models.lineage import LAYERS
+from reelmart.plans.access import open_warehouse
 from reelmart.plans.build import build_gated, check_warehouse
 from reelmart.plans.ingest import ExitCode, ingest
-from reelmart.plans.refresh import RETRY_DELAY_SECONDS, RunResult, ScheduledRun, refresh_gated
+from reelmart.plans.refresh import RETRY_DELAY_SECONDS, RunResult, ScheduledRun, refresh_gated, refresh_incremental
 from reelmart.schema import CHANGE_SCHEMA, RAW_SCHEMA
 from reelmart.session import create_session
-from reelmart.sources.database import DatabaseTable
+from reelmart.sources.database import Database
+from reelmart.sources.deliveries import Listing
+from reelmart.sources.refusals import Refusals
+from reelmart.sources.scratch import scratch_scope
 from reelmart.sources.table import MissingTableError
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import ModelStore, Warehouse
 from reelmart.streaming import changes
 from reelmart.streaming.landing import load_landing_files
 from reelmart.streaming.runner import parquet_stream
@@ -56,7 +60,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelmart").setLevel(logging.INFO)
     try:
-        return args.command(SparkSession.getActiveSession() or create_session(), args)
+        spark = SparkSession.getActiveSession() or create_session()
+        with scratch_scope(spark):
+            return args.command(spark, args)
     except MissingTableError as error:
         log.error("%s", error)
         return ExitCode.NO_SOURCE
@@ -67,21 +73,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, args: Namespace) -> ExitCode:
     """Validate a CSV export and replace the raw table with it."""
-    if args.target.startswith("jdbc:"):
-        target = DatabaseTable(spark, args.target, "raw", "raw_titles", key="show_id")
-    else:
-        target = Warehouse(spark, args.target, args.prefix).table("raw_titles")
-    return ingest(spark, args.source, target).exit_code
+    store = _store(spark, args)
+    refusals = Refusals(spark, args.refusals) if args.refusals else getattr(store, "refusals", None)
+    return ingest(spark, args.source, store.table("raw_titles"), refusals).exit_code
 
 
 def _build(spark: SparkSession, args: Namespace) -> ExitCode:
     """Build and check models from the raw table, skipping what depends on a failed check."""
-    return _report(RunResult.of_models(build_gated(_warehouse(spark, args), args.layers, args.today)))
+    return _report(RunResult.of_models(build_gated(_store(spark, args), args.layers, args.today)))
 
 
 def _check(spark: SparkSession, args: Namespace) -> ExitCode:
     """Run all data checks without changing anything."""
-    return _report(RunResult.of_checks(check_warehouse(_warehouse(spark, args), args.today)))
+    return _report(RunResult.of_checks(check_warehouse(_store(spark, args), args.today)))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> ExitCode:
@@ -90,11 +94,17 @@ def _refresh(spark: SparkSession, args: Namespace) -> ExitCode:
 
 
 def _scheduled(spark: SparkSession, args: Namespace) -> ExitCode:
-    """Ingest, build everything, then check, with retries. Repeating a run id resumes that run."""
-    run = ScheduledRun(_warehouse(spark, args), args.run_id, args.retry_delay)
+    """Ingest, build everything, then check, with retries. The same run id on the same files resumes that run."""
+    run = ScheduledRun(_warehouse(spark, args), args.run_id, args.retry_delay, Listing.of(spark, args.source).digest())
     return _report(run.run(partial(ingest, spark, args.source), args.today))
 
 
+def _update(spark: SparkSession, args: Namespace) -> ExitCode:
+    """Merge the unread part of a change extract, bring the star and the analyses up to date, then check."""
+    extract = spark.read.schema(CHANGE_SCHEMA).parquet(args.changes)
+    return _report(refresh_incremental(extract, args.before, _warehouse(spark, args), args.today))
+
+
 def _merge(spark: SparkSession, args: Namespace) -> ExitCode:
     """Apply inserts, updates and deletes to the raw table and the star schema."""
     apply_changes(_warehouse(spark, args), spark.read.schema(CHANGE_SCHEMA).parquet(args.changes))
@@ -128,16 +138,30 @@ def _compact(spark: SparkSession, args: Namespace) -> ExitCode:
     return ExitCode.OK
 
 
+def _sql(spark: SparkSession, args: Namespace) -> ExitCode:
+    """Run a SQL query on the tables and views of a warehouse, and show its first rows or write all of them."""
+    open_warehouse(spark, args.warehouse, args.prefix)
+    return _deliver(spark.sql(args.statement), args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> ExitCode:
     """Run one query on a data folder, and show its first rows or write all of them."""
-    result = args.query(spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    return _deliver(args.query(spark, args.data_dir), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> ExitCode:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
     return ExitCode.OK
 
 
+def _store(spark: SparkSession, args: Namespace) -> ModelStore:
+    kind = Database if args.target.startswith("jdbc:") else Warehouse
+    return kind(spark, args.target, args.prefix)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.prefix)
 
@@ -168,6 +192,9 @@ def _parser() -> ArgumentParser:
         "folder": {"help": "the folder to watch"},
         "query": {"type": _named_query, "help": "package and name, like models.top_comedy_country"},
         "data_dir": {"help": "a folder with the Parquet input tables"},
+        "statement": {"help": "a query in Spark SQL"},
+        "--refusals": {"help": "a folder for the offending records; defaults to one in the warehouse"},
+        "--before": {"type": datetime.fromisoformat, "help": "leave the changes extracted from this time on"},
         "--layers": {"nargs": "+", "choices": LAYERS, "default": LAYERS},
         "--today": {"type": date.fromisoformat, "help": "the day that checks take for today"},
         "--run-id": {"default": date.today().isoformat(), "help": "defaults to the current date"},
@@ -176,15 +203,17 @@ def _parser() -> ArgumentParser:
         "--output": {"help": "a new folder for the result as Parquet"},
     }
     commands: dict[str, tuple[Command, list[str]]] = {
-        "ingest": (_ingest, ["source", "target"]),
-        "build": (_build, ["warehouse", "--layers", "--today"]),
-        "check": (_check, ["warehouse", "--today"]),
+        "ingest": (_ingest, ["source", "target", "--refusals"]),
+        "build": (_build, ["target", "--layers", "--today"]),
+        "check": (_check, ["target", "--today"]),
         "refresh": (_refresh, ["source", "warehouse", "--today"]),
         "scheduled": (_scheduled, ["source", "warehouse", "--run-id", "--today", "--retry-delay"]),
+        "update": (_update, ["changes", "warehouse", "--before", "--today"]),
         "merge": (_merge, ["changes", "warehouse"]),
         "append": (_append, ["changes", "warehouse"]),
         "stream": (_stream, ["job", "folder", "warehouse", "--every"]),
         "compact": (_compact, ["warehouse"]),
+        "sql": (_sql, ["warehouse", "statement", "--output"]),
         "query": (_query, ["query", "data_dir", "--output"]),
     }
     parser = _Parser(prog="reelmart", description=__doc__)

@@ -18,8 +18,8 @@ MONTHS = (
     "december",
 )
 
-_LONG_DATE = r"^[\s\p{Zs}]*+([A-Za-z]++)\s++(\d{1,2}),\s++(?!0000)(\d{4})[\s\p{Zs}]*+\z"
-_INTEGER = r"^\s*+([+-]?\d++)\s*+\z"
+LONG_DATE_PATTERN = r"^[\s\p{Zs}]*+([A-Za-z]++)\s++(\d{1,2}),\s++(?!0000)(\d{4})[\s\p{Zs}]*+\z"
+INTEGER_PATTERN = r"^\s*+([+-]?\d++)\s*+\z"
 _NUMBER = r"^\s*+([+-]?)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
 _BIGINT_DIGITS = 19
 
@@ -29,14 +29,14 @@ def parse_long_date(text: Column | str) -> Column:
 
     The result depends on neither the session's time zone nor its time parser policy.
     """
-    month_name, day, year = (F.regexp_extract(text, _LONG_DATE, group) for group in (1, 2, 3))
+    month_name, day, year = (F.regexp_extract(text, LONG_DATE_PATTERN, group) for group in (1, 2, 3))
     month = F.find_in_set(F.lower(month_name), F.lit(",".join(MONTHS)))
     return F.concat_ws("-", year, month, day).try_cast("date")
 
 
 def parse_integer(text: Column | str, data_type: str = "int") -> Column:
     """Read optionally signed digits that may be padded with ASCII white space."""
-    digits = F.regexp_extract(text, _INTEGER, 1)
+    digits = F.regexp_extract(text, INTEGER_PATTERN, 1)
     return F.when(digits != "", digits.try_cast(data_type))
 
 

@@ -7,8 +7,8 @@ breaks are not spaces in this sense and stay. A *value* is a piece that is not e
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VALUE = r"[^,\p{Zs}](?:[^,]*[^,\p{Zs}])?"
-_EMPTY_PIECE = r"(?:^|,)\p{Zs}*+(?:,|\z)"
+VALUE_PATTERN = r"[^,\p{Zs}](?:[^,]*[^,\p{Zs}])?"
+EMPTY_PIECE_PATTERN = r"(?:^|,)\p{Zs}*+(?:,|\z)"
 
 
 def fold_case(text: Column | str) -> Column:
@@ -36,22 +36,22 @@ def squeeze_spaces(text: Column | str) -> Column:
 
 def list_pieces(packed: Column | str) -> Column:
     """All pieces of a list, empty and repeated ones included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), packed), F.lit(rf",\p{{Zs}}*+({_VALUE})?"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), packed), F.lit(rf",\p{{Zs}}*+({VALUE_PATTERN})?"), 1)
 
 
 def list_values(packed: Column | str) -> Column:
     """The distinct values of a list in order of first appearance; null for a null list."""
-    return F.array_distinct(F.regexp_extract_all(packed, F.lit(_VALUE), 0))
+    return F.array_distinct(F.regexp_extract_all(packed, F.lit(VALUE_PATTERN), 0))
 
 
 def first_list_value(packed: Column | str) -> Column:
     """The first value of a list; null if it has none."""
-    return F.get(F.regexp_extract_all(packed, F.lit(_VALUE), 0), 0)
+    return F.get(F.regexp_extract_all(packed, F.lit(VALUE_PATTERN), 0), 0)
 
 
 def smallest_piece(packed: Column | str) -> Column:
     """The smallest piece by code point, which is the empty text if the list has an empty piece."""
-    return F.when(F.regexp_like(packed, F.lit(_EMPTY_PIECE)), "").otherwise(F.array_min(list_values(packed)))
+    return F.when(F.regexp_like(packed, F.lit(EMPTY_PIECE_PATTERN)), "").otherwise(F.array_min(list_values(packed)))
 
 
 def pack_list(values: Column | str) -> Column:

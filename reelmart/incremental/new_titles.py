@@ -22,7 +22,7 @@ from reelmart.quality.suite import bridge_checks
 from reelmart.schema import STAR_DIMENSIONS, TITLE_COLUMNS
 from reelmart.session import concurrently
 from reelmart.sources.journal import Journal
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, scratch_scope
 from reelmart.sources.warehouse import Warehouse
 
 ARRIVAL_ORDER = ("extracted_at", "change_id")
@@ -34,19 +34,17 @@ def load_new_titles(warehouse: Warehouse, extract: DataFrame) -> None:
     """Append the new titles in the part of ``extract`` that has not been loaded yet.
 
     A journal in the warehouse holds the ``extracted_at`` that each load reaches. A load that stopped
-    halfway is completed first; its writes are tagged, so none of them happens twice.
+    halfway is completed first; its writes are tagged, so none of them happens twice. The instant that
+    a load reached is read again by the next, since more rows with that time may have come.
     """
     journal = Journal(warehouse.spark, f"{warehouse.root}/loads/new_titles")
+    reached = _finish_planned_loads(warehouse, extract, journal)
     newest = extract.agg(F.max("extracted_at").cast("string")).first()[0] or _BEGINNING
-    marks = [until for event, until in journal.entries() if event == "planned"]
-    if not marks or newest > marks[-1]:
+    with scratch_scope(warehouse.spark):
+        stragglers = newest == reached and not _first_changes(warehouse, _between(extract, newest, newest)).isEmpty()
+    if newest > reached or stragglers or not journal.entries():
         journal.record("planned", newest)
-        marks.append(newest)
-    n_finished = sum(event == "finished" for event, _ in journal.entries())
-    for load_no, window in list(enumerate(pairwise([_BEGINNING, *marks]), start=1))[n_finished:]:
-        since, until = (F.lit(mark).cast("timestamp_ntz") for mark in window)
-        _load(warehouse, extract.where(F.col("extracted_at").between(since, until)), load_no)
-        journal.record("finished", window[1])
+        _finish_planned_loads(warehouse, extract, journal)
 
 
 def appended_titles(warehouse: Warehouse) -> DataFrame:
@@ -55,6 +53,21 @@ def appended_titles(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("dim_title").join(appended, "show_id")
 
 
+def _finish_planned_loads(warehouse: Warehouse, extract: DataFrame, journal: Journal) -> str:
+    """Run the loads that are planned but not finished, and give the time that the last one reaches."""
+    marks = [_BEGINNING, *(until for event, until in journal.entries() if event == "planned")]
+    n_finished = sum(event == "finished" for event, _ in journal.entries())
+    for load_no, (since, until) in list(enumerate(pairwise(marks), start=1))[n_finished:]:
+        with scratch_scope(warehouse.spark):
+            _load(warehouse, _between(extract, since, until), load_no)
+        journal.record("finished", until)
+    return marks[-1]
+
+
+def _between(extract: DataFrame, *times: str) -> DataFrame:
+    return extract.where(F.col("extracted_at").between(*(F.lit(time).cast("timestamp_ntz") for time in times)))
+
+
 def _load(warehouse: Warehouse, changes: DataFrame, load_no: int) -> None:
     tag = f"load-{load_no}"
     candidates = warehouse.table("new_title_candidates")
@@ -79,12 +92,17 @@ def _load(warehouse: Warehouse, changes: DataFrame, load_no: int) -> None:
     checks.require(bridge_checks(), warehouse.read)
 
 
-def _new_candidates(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+def _first_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """The first valid change of each id that has not been seen yet."""
     firsts = first_per_group(valid_changes(changes).where(~F.col("is_deleted")), ["show_id"], ARRIVAL_ORDER)
     known = [table for table in map(warehouse.table, ("raw_titles", "new_title_candidates")) if table.exists()]
     known_ids = union_all(table.read().select("show_id") for table in known)
+    return absent_from(materialize(firsts), known_ids, "show_id")
+
+
+def _new_candidates(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     identity = staging.title_identity().alias("identity")
-    candidates = materialize(absent_from(materialize(firsts), known_ids, "show_id").select("*", identity))
+    candidates = materialize(_first_changes(warehouse, changes).select("*", identity))
 
     earliest = first_per_group(candidates, ["identity"], ARRIVAL_ORDER).select("show_id", "identity")
     appended = absent_from(earliest, warehouse.read("dim_title").select(identity), "identity")

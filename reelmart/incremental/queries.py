@@ -7,7 +7,7 @@ from reelmart.incremental import history
 from reelmart.incremental.new_titles import appended_titles, load_new_titles
 from reelmart.incremental.star_update import apply_changes
 from reelmart.models.queries import dim_title
-from reelmart.operators.sets import union_all
+from reelmart.operators.sets import join_few, union_all
 from reelmart.plans.build import build
 from reelmart.schema import TITLE_COLUMNS
 from reelmart.sources.inputs import read_input
@@ -20,7 +20,7 @@ def merge_title_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_raw_table(spark, data_dir)
     apply_changes(warehouse, _changes(spark, data_dir))
     applied = warehouse.read("applied_changes").select("show_id", "change_id")
-    return warehouse.read("raw_titles").join(applied, "show_id", "left")
+    return join_few(warehouse.read("raw_titles"), applied, "show_id", "left")
 
 
 def incremental_dim_title(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,13 +38,13 @@ def lag_years() -> Column:
 
 def director_movie_tv_split(catalogue: Catalogue) -> DataFrame:
     """Movies and TV shows of each director whose titles are of more than one type."""
-    per_type = catalogue.link(catalogue.titles, "director").groupBy("director_key", "type").count()
-    totals = per_type.groupBy("director_key").agg(
-        F.sum(F.when(is_movie(), F.col("count")).otherwise(0)).alias("no_of_movies"),
-        F.sum(F.when(is_tv_show(), F.col("count")).otherwise(0)).alias("no_of_tv_shows"),
-        F.count("type").alias("n_types"),
+    credits = catalogue.link(catalogue.titles.where(F.col("type").isNotNull()), "director")
+    totals = credits.groupBy("director_key").agg(
+        F.count_if(is_movie()).alias("no_of_movies"),
+        F.count_if(is_tv_show()).alias("no_of_tv_shows"),
+        (F.min(F.xxhash64("type")) != F.max(F.xxhash64("type"))).alias("has_several_types"),
     )
-    versatile = catalogue.with_names(totals.where(F.col("n_types") > 1), "director")
+    versatile = catalogue.with_names(totals.where("has_several_types"), "director")
     return versatile.select("director", "no_of_movies", "no_of_tv_shows")
 
 

@@ -4,7 +4,7 @@ An analysis is written once against ``Catalogue``. A warehouse build runs it on
 schema. On its own it runs on staged titles, whose packed lists make the bridge joins unnecessary.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from reelmart.functions.keys import surrogate_key
 from reelmart.models.countries import director_countries, fill_countries
 from reelmart.models.lists import members
+from reelmart.schema import STAR_DIMENSIONS
+from reelmart.sources.scratch import materialize
+
+# What the analyses read of a title.
+_MEASURES = ("type", "date_added", "release_year", "duration_minutes")
 
 
 class Catalogue(Protocol):
@@ -31,20 +36,29 @@ class Catalogue(Protocol):
 
 
 class StarCatalogue:
-    """A catalogue over the star schema's tables, given by name."""
+    """A catalogue over the star schema's tables, which ``read`` gives by name.
+
+    Titles meet their three bridges in one shuffle, whose narrow result is stored and serves all analyses.
+    """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
-        self._tables = tables
-        self.titles = tables["dim_title"]
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
+        rows = read("dim_title").select("title_key", F.struct(*_MEASURES).alias("title"))
+        for dimension in STAR_DIMENSIONS:
+            rows = rows.unionByName(read(f"bridge_title_{dimension}"), allowMissingColumns=True)
+        keys = [f"{dimension}_key" for dimension in STAR_DIMENSIONS]
+        by_title = rows.repartition("title_key").groupBy("title_key")
+        gathered = by_title.agg(*(F.collect_list(column).alias(f"{column}s") for column in ("title", *keys)))
+        self.titles = materialize(gathered.select(F.inline("titles"), *(f"{key}s" for key in keys)))
 
     def link(self, titles: DataFrame, dimension: str) -> DataFrame:
-        return titles.join(self._tables[f"bridge_title_{dimension}"], "title_key")
+        return titles.withColumn(f"{dimension}_key", F.explode(f"{dimension}_keys"))
 
     def key_of(self, name: str) -> Column:
         return surrogate_key(F.lit(name))
 
     def with_names(self, totals: DataFrame, dimension: str) -> DataFrame:
-        return totals.join(self._tables[f"dim_{dimension}"], f"{dimension}_key")
+        return totals.join(self._read(f"dim_{dimension}"), f"{dimension}_key")
 
 
 class StagedCatalogue:

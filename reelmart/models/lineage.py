@@ -18,7 +18,7 @@ PAIR_VIEWS = {"genre": "title_genres", "director": "title_directors", "country":
 
 @dataclass(frozen=True)
 class Model:
-    """A named query. ``define`` takes the rows of its ``inputs``, in their order.
+    """A named query. ``define`` takes the rows of its ``inputs`` in order, or for an analysis a catalogue of them.
 
     A ``costly`` view needs a shuffle, so a build computes it once for all of its readers.
     """
@@ -29,8 +29,10 @@ class Model:
     define: Callable[..., DataFrame]
     costly: bool = False
 
-    def rows(self, read: Callable[[str], DataFrame]) -> DataFrame:
-        """The model's rows, from inputs that ``read`` gives by name."""
+    def rows(self, read: Callable[[str], DataFrame], catalogue: Catalogue | None = None) -> DataFrame:
+        """The model's rows, from inputs that ``read`` gives by name. Analyses can share one ``catalogue`` of them."""
+        if self.layer == "analysis":
+            return self.define(catalogue or StarCatalogue(read))
         return self.define(*map(read, self.inputs))
 
 
@@ -78,8 +80,4 @@ def _from_pairs(name: str, define: Callable[..., DataFrame], dimension: str) ->
 
 def _analysis(question: Callable[[Catalogue], DataFrame], *dimensions: str) -> Model:
     inputs = ("dim_title", *(f"{kind}_{name}" for name in dimensions for kind in ("dim", "bridge_title")))
-
-    def define(*tables: DataFrame) -> DataFrame:
-        return question(StarCatalogue(dict(zip(inputs, tables))))
-
-    return Model(question.__name__, "analysis", inputs, define)
+    return Model(question.__name__, "analysis", inputs, question)

@@ -5,7 +5,7 @@ Null offends only ``not_null``.
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -16,30 +16,43 @@ from reelmart.operators.sets import union_all
 from reelmart.operators.skew import lookup
 
 TableReader = Callable[[str], DataFrame]
+Bound = float | date | None
 
 
 @dataclass(frozen=True)
 class Check:
-    """A rule on one column.
+    """A rule on one column, or on the whole rows of a ``query``.
 
-    A value offends if it is ``suspect``, comes in at least ``min_rows`` rows, and is not in the same
-    column of the ``parent`` table. Failures are counted in rows, or in distinct values if ``per_value``.
+    A value offends if it is ``suspect``, comes in at least ``min_rows`` rows, and is not in the column
+    ``parent_column`` of the ``parent`` table. Only the rows that meet the SQL condition ``scope`` are looked
+    at. Failures are counted in rows, or in distinct values if ``per_value``.
     """
 
     table: str
-    column: str
+    column: str | None
     rule: str
-    suspect: Callable[[Column], Column]
+    suspect: Callable[[Column], Column] = F.isnotnull
     min_rows: int = 1
     parent: str | None = None
+    parent_column: str | None = None
     per_value: bool = False
+    scope: str | None = None
+    query: Callable[[TableReader], DataFrame] | None = None
+
+    def where(self, condition: str) -> "Check":
+        """The same check on only the rows that meet a SQL condition."""
+        return replace(self, scope=condition)
+
+    def named(self, name: str) -> "Check":
+        """The same check, reported under a name of its own."""
+        return replace(self, rule=name)
 
 
 class CheckResult(NamedTuple):
     """How often one check was offended."""
 
     table_name: str
-    column_name: str
+    column_name: str | None
     rule: str
     n_failures: int
 
@@ -48,7 +61,8 @@ class CheckResult(NamedTuple):
         return self.n_failures == 0
 
     def __str__(self) -> str:
-        return f"{self.rule} on {self.table_name}.{self.column_name}: {self.n_failures} failures"
+        subject = ".".join(filter(None, (self.table_name, self.column_name)))
+        return f"{self.rule} on {subject}: {self.n_failures} failures"
 
 
 class FailedChecksError(RuntimeError):
@@ -62,7 +76,7 @@ def not_null(table: str, column: str) -> Check:
 
 def unique(table: str, column: str) -> Check:
     """No value comes twice."""
-    return Check(table, column, "unique", F.isnotnull, min_rows=2, per_value=True)
+    return Check(table, column, "unique", min_rows=2, per_value=True)
 
 
 def accepted_values(table: str, column: str, values: Sequence[str]) -> Check:
@@ -70,9 +84,18 @@ def accepted_values(table: str, column: str, values: Sequence[str]) -> Check:
     return Check(table, column, "accepted_values", lambda value: ~value.isin(*values), per_value=True)
 
 
-def accepted_range(table: str, column: str, minimum: int) -> Check:
-    """Every value is at least ``minimum``."""
-    return Check(table, column, "accepted_range", lambda value: value < minimum)
+def accepted_range(
+    table: str, column: str, minimum: Bound = None, maximum: Bound = None, inclusive: bool = True
+) -> Check:
+    """Every value lies within the bounds that are given. A bound itself is allowed if ``inclusive``."""
+    if minimum is None and maximum is None:
+        raise ValueError("A range needs a minimum, a maximum or both")
+
+    def is_outside(value: Column) -> Column:
+        low, high = F.lit(minimum), F.lit(maximum)
+        return (value < low) | (value > high) if inclusive else (value <= low) | (value >= high)
+
+    return Check(table, column, "accepted_range", is_outside)
 
 
 def not_in_future(table: str, column: str, today: date | None = None) -> Check:
@@ -80,16 +103,26 @@ def not_in_future(table: str, column: str, today: date | None = None) -> Check:
     return Check(table, column, "not_in_future", lambda value: value > (today or F.current_date()))
 
 
-def relationship(table: str, column: str, parent: str) -> Check:
-    """Every key exists in the ``parent`` table."""
-    return Check(table, column, "relationships", F.isnotnull, parent=parent)
+def relationship(table: str, column: str, parent: str, field: str | None = None) -> Check:
+    """Every value equals one in the column ``field`` of the ``parent`` table, by default that of the same name."""
+    return Check(table, column, "relationships", parent=parent, parent_column=field or column)
+
+
+def no_rows(table: str, name: str, query: Callable[[TableReader], DataFrame]) -> Check:
+    """A query, which reads any tables by name, returns nothing. Its rows are reported as offenders of ``table``."""
+    return Check(table, None, name, query=query)
 
 
 def offenders(check: Check, read: TableReader) -> DataFrame:
     """What offends a check: whole rows, or each ``value`` with its ``n_records`` if it counts values."""
-    rows = read(check.table).where(check.suspect(F.col(check.column)))
+    if check.query:
+        return check.query(read).where(check.scope or "true")
+    rows = read(check.table).where(_is_suspect(check))
     if check.parent:
-        rows = lookup(rows, read(check.parent).select(check.column).distinct(), check.column, "left_anti")
+        common_type = _compared_as(check, read)
+        known = read(check.parent).select(F.col(check.parent_column).cast(common_type).alias("_value")).distinct()
+        keyed = rows.withColumn("_value", F.col(check.column).cast(common_type))
+        rows = lookup(keyed, known, "_value", "left_anti").drop("_value")
     if not check.per_value:
         return rows
     values = rows.groupBy(F.col(check.column).alias("value")).agg(F.count("*").alias("n_records"))
@@ -99,21 +132,20 @@ def offenders(check: Check, read: TableReader) -> DataFrame:
 def run_checks(checks: Sequence[Check], read: TableReader) -> list[CheckResult]:
     """Run every check, however many fail.
 
-    Each table is scanned once. Its suspect values and the keys that it offers as a parent are tagged
-    with the number of their check and tallied in one aggregation. So there is no join for a popular
-    key to skew, and only one count per check leaves the cluster.
+    Each table is scanned once for all checks on its columns. Suspect values and the keys of parents are
+    tallied in one aggregation, a key column only once for all the checks that rest on it. So there is no join
+    for a popular key to skew, and only one count per check leaves the cluster.
     """
     if not checks:
         return []
-    tallies = (
-        _tagged_values(checks, read)
-        .groupBy("check", "value")
-        .agg(F.count("*").alias("n_rows"), F.bool_or("is_parent").alias("has_parent"))
-    )
-    min_rows = F.lit([check.min_rows for check in checks])[F.col("check")]
-    per_value = F.lit([check.per_value for check in checks])[F.col("check")]
-    offending = tallies.where(~F.col("has_parent") & (F.col("n_rows") >= min_rows))
-    failures = dict(offending.groupBy("check").agg(F.sum(F.when(per_value, 1).otherwise(F.col("n_rows")))).collect())
+    counts = [
+        offenders(check, read).select(F.lit(number).alias("check"), F.lit(1).alias("n_failures"))
+        for number, check in enumerate(checks)
+        if check.query
+    ]
+    if on_columns := {number: check for number, check in enumerate(checks) if not check.query}:
+        counts.append(_column_failures(on_columns, read))
+    failures = dict(union_all(counts).groupBy("check").sum("n_failures").collect())
     return [CheckResult(check.table, check.column, check.rule, failures.get(n, 0)) for n, check in enumerate(checks)]
 
 
@@ -123,17 +155,59 @@ def require(checks: Sequence[Check], read: TableReader) -> None:
         raise FailedChecksError("; ".join(map(str, failed)))
 
 
-def _tagged_values(checks: Sequence[Check], read: TableReader) -> DataFrame:
-    def tagged(number: int, value: Column, is_parent: bool) -> Column:
-        return F.struct(
-            F.lit(number).alias("check"), value.cast("string").alias("value"), F.lit(is_parent).alias("is_parent")
-        )
-
-    by_table = defaultdict(list)
-    for number, check in enumerate(checks):
-        value = F.col(check.column)
-        by_table[check.table].append(F.when(check.suspect(value), tagged(number, value, is_parent=False)))
-        if check.parent:
-            by_table[check.parent].append(tagged(number, value, is_parent=True))
-    values = union_all(read(table).select(F.inline(F.array(*entries))) for table, entries in by_table.items())
-    return values.where(F.col("check").isNotNull())
+class _Domain(NamedTuple):
+    """A column whose values are tallied, together with those of the columns that refer to it."""
+
+    table: str
+    column: str
+    data_type: str
+
+
+def _is_suspect(check: Check) -> Column:
+    suspect = check.suspect(F.col(check.column))
+    return suspect & F.expr(check.scope) if check.scope else suspect
+
+
+def _compared_as(check: Check, read: TableReader) -> str:
+    """The type of the checked column, or the one that it has in common with its parent's."""
+    values = read(check.table).select(check.column)
+    if check.parent:
+        values = values.union(read(check.parent).select(check.parent_column))
+    return values.dtypes[0][1]
+
+
+def _column_failures(checks: dict[int, Check], read: TableReader) -> DataFrame:
+    """Rows of ``check`` and ``n_failures``, to be summed.
+
+    Each value of a domain has some counters. Counter 0 is for the domain's own column, where a check needs all of it.
+    """
+    domains: dict[_Domain, list[int]] = defaultdict(list)
+    for number, check in checks.items():
+        own = (check.parent, check.parent_column) if check.parent else (check.table, check.column)
+        domains[_Domain(*own, _compared_as(check, read))].append(number)
+
+    entries: dict[str, dict[tuple[int, int], Column]] = defaultdict(dict)
+    verdicts = []
+    for index, (domain, numbers) in enumerate(domains.items()):
+        for counter, number in enumerate(numbers, start=1):
+            check = checks[number]
+            is_whole_column = check.suspect is F.isnotnull and not check.scope and not check.parent
+            if is_whole_column or check.parent:
+                entries[domain.table][index, 0] = _entry(F.isnotnull(domain.column), domain.column, domain, index, 0)
+            if not is_whole_column:
+                entries[check.table][index, counter] = _entry(_is_suspect(check), check.column, domain, index, counter)
+            n_rows = f"n_{0 if is_whole_column else counter}"
+            offends = f"domain = {index} AND {n_rows} >= {check.min_rows}" + " AND n_0 = 0" * bool(check.parent)
+            weight = "1L" if check.per_value else n_rows
+            verdicts.append(f"if({offends}, struct({number} AS check, {weight} AS n_failures), NULL)")
+
+    values = union_all(read(table).select(F.inline(F.array(*own.values()))) for table, own in entries.items())
+    counters = range(max(map(len, domains.values())) + 1)
+    tallied = values.where(F.isnotnull("domain")).groupBy("domain", "value")
+    tallies = tallied.agg(*(F.count_if(F.col("counter") == counter).alias(f"n_{counter}") for counter in counters))
+    return tallies.selectExpr(f"inline(array({', '.join(verdicts)}))").where(F.isnotnull("check"))
+
+
+def _entry(condition: Column, column: str, domain: _Domain, index: int, counter: int) -> Column:
+    value = f"string(CAST(`{column}` AS {domain.data_type}))"
+    return F.when(condition, F.expr(f"struct({index} AS domain, {value} AS value, {counter} AS counter)"))

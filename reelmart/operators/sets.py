@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.bitmaps import may_be_among
 from reelmart.operators.skew import lookup
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize_measuring
 
 INSERT = "insert"
 UPDATE = "update"
@@ -21,18 +22,27 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` of a large table whose key is among ``keys``, a table of that one column.
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
+    """An inner, left, semi or anti join of a large stored table to ``few`` rows, without shuffling all of it.
 
-    If the distinct keys measure less than the session's broadcast limit, the large table is only
-    scanned. Otherwise both sides are shuffled, with hot keys salted.
+    If ``few`` measures less than the session's broadcast limit, the large table is only scanned. Otherwise a
+    Bloom filter of bounded size picks out the rows that may match. Only those are shuffled, with hot keys salted.
     """
+    row_bytes = F.octet_length(F.struct(*few.columns).cast("string")) + _BYTES_PER_ENTRY
+    few, size = materialize_measuring(few, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
+    spark = rows.sparkSession
+    if (size["n_bytes"] or 0) <= spark._jconf.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(few), key, how)
+    may_match = may_be_among([key], "{few}", size["n_rows"])
+    near, far = (spark.sql(f"SELECT * FROM {{rows}} WHERE {no}({may_match})", rows=rows, few=few) for no in ("", "NOT"))
+    joined = lookup(near, few, key, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(far, allowMissingColumns=True)
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` of a large stored table whose key is among ``keys``, a table of that one column."""
     (key,) = keys.columns
-    keys = materialize(keys.distinct())
-    n_bytes = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)).first()[0] or 0
-    if n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    return lookup(rows, keys, key, "left_semi")
+    return join_few(rows, keys.distinct(), key, "left_semi")
 
 
 def absent_from(rows: DataFrame, large: DataFrame, key: str) -> DataFrame:

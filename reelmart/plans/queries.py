@@ -4,26 +4,37 @@ Archived exports are restored to CSV files first, and then go through the same e
 live export. Jobs that are given no ``warehouse`` use a scratch one.
 """
 
-from collections.abc import Collection
+import uuid
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import date, datetime
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.models.lineage import LAYERS
+from reelmart.functions.keys import fingerprint
+from reelmart.models.lineage import LAYERS, TABLE_LAYERS, warehouse_models
+from reelmart.operators.sets import union_all
 from reelmart.plans import build, ingest, refresh
+from reelmart.plans.access import open_warehouse
 from reelmart.quality.contract import coerce_types
 from reelmart.schema import CSV_COLUMNS, RAW_SCHEMA, TITLE_COLUMNS
 from reelmart.session import concurrently, report_frame
 from reelmart.sources import csv, exports
-from reelmart.sources.database import DatabaseTable, embedded_database_url
+from reelmart.sources.database import MODEL_SCHEMA_NAME, Database, embedded_database_url
+from reelmart.sources.deliveries import with_file_names
 from reelmart.sources.inputs import AS_OF_DATE, read_input
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.scratch import materialize, scratch_scope
+from reelmart.sources.warehouse import Target, Warehouse
 
 JDBC_URL_SETTING = "spark.reelmart.jdbc.url"
 
+# Where the two incremental runs over a folder's extract end. The second takes all that is left.
+CUTOFFS = (datetime(2025, 1, 15), None)
+
 
 class PlannedStop(BaseException):
     """Ends a run the way a killed process would: past its retries, with nothing tidied up."""
@@ -35,31 +46,36 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     if not exports.export_days(spark, landing):
         texts = ", ".join(f"{name} string" for name in ("file_name", *TITLE_COLUMNS))
         return report_frame(spark, [], f"export_date date, {texts}, too_long boolean")
-    return csv.read_csv(spark, landing, CSV_COLUMNS).select(
-        exports.export_date_of("file").alias("export_date"),
-        exports.file_name_of("file").alias("file_name"),
-        *TITLE_COLUMNS,
-        "too_long",
-    )
+    records = with_file_names(materialize(csv.read_csv(spark, landing, CSV_COLUMNS)), landing)
+    return records.select(exports.export_date_of("file").alias("export_date"), "file_name", *TITLE_COLUMNS, "too_long")
 
 
 def ingest_exports(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest day after day, and report each day's exit code with the raw table's size after it."""
-    raw_table = (warehouse or Warehouse.scratch(spark)).table("raw_titles")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    raw_table = warehouse.table("raw_titles")
     n_rows = raw_table.read().count() if raw_table.exists() else None
     days = []
-    for day, result in ingest.ingest_each_day(spark, _restore_exports(spark, data_dir), raw_table):
-        n_rows = result.n_rows if result.loaded else n_rows
-        days.append((day, result.exit_code.value, n_rows))
+    with scratch_scope(spark):
+        landing = _restore_exports(spark, data_dir)
+        for day, result in ingest.ingest_each_day(spark, landing, raw_table, warehouse.refusals):
+            n_rows = result.n_rows if result.loaded else n_rows
+            days.append((day, result.exit_code.value, n_rows))
     return report_frame(spark, days, "run_date date, exit_code int, n_rows bigint")
 
 
+def refused_records(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Ingest day after day, and list what the refusals stored: each broken rule with its record's place and value."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    ingest_exports(spark, data_dir, warehouse)
+    failures = warehouse.refusals.read().select("*", F.inline("failures"))
+    return failures.select("export_date", "file_name", "record_no", "rule", "column_name", "show_id", "value")
+
+
 def load_raw_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the raw table with the newest export that meets the contract, and return what is stored."""
     raw_table = (warehouse or Warehouse.scratch(spark)).table("raw_titles")
-    if newest := ingest.newest_accepted_export(spark, _restore_exports(spark, data_dir)):
-        _, export = newest
-        ingest.load_export(export, raw_table)
+    _load_newest_export(spark, data_dir, raw_table)
     return raw_table.read() if raw_table.exists() else report_frame(spark, [], RAW_SCHEMA.toDDL())
 
 
@@ -68,10 +84,19 @@ def load_raw_database(spark: SparkSession, data_dir: str, url: str | None = None
 
     The JDBC ``url`` defaults to the setting ``spark.reelmart.jdbc.url``, and then to an embedded database.
     """
-    url = url or spark.conf.get(JDBC_URL_SETTING, None) or embedded_database_url(spark, data_dir)
-    raw_table = DatabaseTable(spark, url, "raw", "raw_titles", key="show_id")
-    ingest.load_rows(read_input(spark, data_dir, "raw_titles"), raw_table)
-    return raw_table.read()
+    return _database_with_raw_table(spark, data_dir, url).read("raw_titles")
+
+
+def build_from_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, today: date = AS_OF_DATE
+) -> DataFrame:
+    """Load a database as ``load_raw_database`` does, build and check the models in it, and report on each."""
+    run = refresh.RunResult.of_models(build.build_gated(_database_with_raw_table(spark, data_dir, url), today=today))
+    rows = [
+        (name, status, MODEL_SCHEMA_NAME if layer in TABLE_LAYERS and status != build.SKIPPED else None, n_rows)
+        for name, layer, status, n_rows in run.models
+    ]
+    return report_frame(spark, rows, "table_name string, status string, stored_in string, n_rows bigint")
 
 
 def quarantine_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -92,12 +117,31 @@ def build_warehouse(
     today: date = AS_OF_DATE,
 ) -> DataFrame:
     """Build and check the models on the folder's raw table, and report each one's status and size."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.table("raw_titles").replace(read_input(spark, data_dir, "raw_titles"))
+    raw = read_input(spark, data_dir, "raw_titles")
+    if warehouse:
+        warehouse.table("raw_titles").replace(raw)
+    warehouse = warehouse or Warehouse.scratch(spark, raw_titles=raw)
     run = refresh.RunResult.of_models(build.build_gated(warehouse, layers, today))
     return report_frame(spark, run.models, "table_name string, layer string, status string, n_rows bigint")
 
 
+def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse, open it in a new session, and count each model there before and after a raw reload.
+
+    The views follow the reload, and the stored models keep their rows until the next build.
+    """
+    built = _built_warehouse(spark, data_dir)
+    session = spark.newSession()
+    warehouse = open_warehouse(session, built.root, in_catalog=False)
+    kinds = {"raw_titles": "table"}
+    kinds |= {model.name: "table" if model.layer in TABLE_LAYERS else "view" for model in warehouse_models()}
+    counts = {"reopened": build.count_rows(session.table, kinds)}
+    _load_newest_export(spark, data_dir, warehouse.table("raw_titles"))
+    counts["reloaded"] = build.count_rows(session.table, kinds)
+    rows = [(phase, name, kind, counts[phase][name]) for phase in counts for name, kind in kinds.items()]
+    return report_frame(spark, rows, "phase string, table_name string, kind string, n_rows bigint")
+
+
 def check_suite(spark: SparkSession, data_dir: str, today: date | None = AS_OF_DATE) -> DataFrame:
     """Build a warehouse on the delivery without validating it, run all checks on it, and report each one."""
     warehouse = Warehouse.scratch(spark)
@@ -113,13 +157,14 @@ def check_suite(spark: SparkSession, data_dir: str, today: date | None = AS_OF_D
 
 def refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every export on its own into an empty warehouse, as of its own day, and report how far it gets."""
-    landing = _restore_exports(spark, data_dir)
 
     def replay(day: date) -> refresh.RunResult:
         return refresh.refresh_gated(exports.export_folder(landing, day), Warehouse.scratch(spark), today=day)
 
-    days = exports.export_days(spark, landing)
-    runs = zip(days, concurrently(spark, replay, days))
+    with scratch_scope(spark):
+        landing = _restore_exports(spark, data_dir)
+        days = exports.export_days(spark, landing)
+        runs = zip(days, concurrently(spark, replay, days))
     rows = [(day, model.table_name, model.status, model.n_rows) for day, run in runs for model in run.models]
     return report_frame(spark, rows, "export_date date, table_name string, status string, n_rows bigint")
 
@@ -128,14 +173,16 @@ def refresh_then_check(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Do the scheduled run on the newest acceptable export, and report every check on the stored tables."""
     warehouse = warehouse or Warehouse.scratch(spark)
     rows = []
-    if newest := ingest.newest_accepted_export(spark, _restore_exports(spark, data_dir)):
-        day, export = newest
-        run = refresh.ScheduledRun(warehouse, day.isoformat()).run(partial(ingest.load_export, export), today=day)
-        n_rows = build.count_rows(warehouse, {check.table_name for check in run.checks})
-        rows = [
-            (table, column, rule, day, n_rows[table], n_failures, n_failures == 0)
-            for table, column, rule, n_failures in run.checks
-        ]
+    with scratch_scope(spark):
+        if newest := _newest_accepted_export(spark, data_dir):
+            day, export = newest
+            scheduled = refresh.ScheduledRun(warehouse, day.isoformat(), source=exports.export_label(spark, data_dir))
+            run = scheduled.run(partial(ingest.load_export, export), today=day)
+            n_rows = build.count_rows(build.model_reader(warehouse), {check.table_name for check in run.checks})
+            rows = [
+                (table, column, rule, day, n_rows[table], n_failures, n_failures == 0)
+                for table, column, rule, n_failures in run.checks
+            ]
     return report_frame(
         spark,
         rows,
@@ -144,6 +191,26 @@ def refresh_then_check(spark: SparkSession, data_dir: str, warehouse: Warehouse
     )
 
 
+def refresh_incremental(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime | None] = CUTOFFS, today: date = AS_OF_DATE
+) -> DataFrame:
+    """Bring a built warehouse up to date with the extract in several runs, and report what each did to each table."""
+    warehouse, extract = _built_warehouse(spark, data_dir), read_input(spark, data_dir, "title_changes")
+    states = [{table.name: table.read() for table in warehouse.stored_tables()}]
+    n_failed = Counter()
+    for run_no, cutoff in enumerate(cutoffs, start=1):
+        run = refresh.refresh_incremental(extract, cutoff, warehouse, today)
+        n_failed.update((run_no, check.table_name) for check in run.checks if not check.passed)
+        states.append({name: warehouse.read(name) for name in states[0]})
+    effects = _effects(states)
+    keys = product(range(1, len(states)), states[0])
+    return report_frame(
+        spark,
+        [(*key, *effects.get(key, (0, 0, 0)), n_failed[key]) for key in keys],
+        "run_no int, table_name string, n_rows bigint, n_added bigint, n_removed bigint, n_failed_checks int",
+    )
+
+
 def refresh_restart(spark: SparkSession, data_dir: str, today: date = AS_OF_DATE) -> DataFrame:
     """A restart drill: stop a scheduled run between the star and the analyses, then resume it from storage.
 
@@ -159,16 +226,59 @@ def refresh_restart(spark: SparkSession, data_dir: str, today: date = AS_OF_DATE
     with suppress(PlannedStop):
         refresh.ScheduledRun(stopped, today.isoformat()).run(load, today, build_and_stop)
 
-    reopened = Warehouse(spark, stopped.root, stopped.prefix)
+    reopened = stopped.reopened()
     restart = refresh.ScheduledRun(reopened, today.isoformat())
     restart.run(load, today)
 
     steps = {table.name: "load" if table.name == "raw_titles" else "build" for table in reopened.stored_tables()}
     attempts = {step: restart.attempts(step) for step in set(steps.values())}
-    n_rows = build.count_rows(reopened, steps)
+    n_rows = build.count_rows(reopened.read, steps)
     rows = [(name, step, attempts[step], n_rows[name]) for name, step in steps.items()]
     return report_frame(spark, rows, "table_name string, step string, attempts int, n_rows bigint")
 
 
 def _restore_exports(spark: SparkSession, data_dir: str) -> str:
     return exports.restore_exports(read_input(spark, data_dir, "export_lines"))
+
+
+def _newest_accepted_export(spark: SparkSession, data_dir: str) -> tuple[date, ingest.Export] | None:
+    archive = read_input(spark, data_dir, "export_lines")
+    return ingest.first_accepted_export(spark, exports.restore_newest_first(archive))
+
+
+def _load_newest_export(spark: SparkSession, data_dir: str, target: Target) -> None:
+    with scratch_scope(spark):
+        if newest := _newest_accepted_export(spark, data_dir):
+            _, export = newest
+            ingest.load_export(export, target)
+
+
+def _database_with_raw_table(spark: SparkSession, data_dir: str, url: str | None) -> Database:
+    url = url or spark.conf.get(JDBC_URL_SETTING, None) or embedded_database_url(spark, data_dir)
+    database = Database(spark, url, prefix=f"database_{uuid.uuid4().hex[:8]}_")
+    ingest.load_rows(read_input(spark, data_dir, "raw_titles"), database.table("raw_titles"))
+    return database
+
+
+def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table("raw_titles").replace(read_input(spark, data_dir, "raw_titles"))
+    build.build(warehouse)
+    return warehouse
+
+
+def _effects(states: Sequence[Mapping[str, DataFrame]]) -> dict[tuple[int, str], tuple[int, int, int]]:
+    """By number of state and table: its rows, and how many of them came and went since the state before.
+
+    No table holds a row twice. Only a digest of each row is shuffled, with one bit for the state that has it.
+    """
+    digests = union_all(
+        rows.select(F.lit(name).alias("name"), fingerprint("*").alias("digest"), F.lit(1 << number).alias("states"))
+        for number, state in enumerate(states)
+        for name, rows in state.items()
+    )
+    presence = digests.groupBy("name", "digest").agg(F.bit_or("states").alias("states"))
+    steps = presence.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(len(states) - 1))))
+    now, before = F.bit_get("states", "number"), F.bit_get("states", F.col("number") - 1)
+    totals = steps.groupBy("number", "name").agg(F.sum(now), F.count_if(now > before), F.count_if(now < before))
+    return {(number, name): tuple(counts) for number, name, *counts in totals.collect()}

@@ -1,4 +1,3 @@
--- The records of all exports with their years converted.
--- uses: csv_scan
-SELECT * EXCLUDE (number) REPLACE (if(number = floor(number), TRY_CAST(number AS BIGINT), NULL) AS release_year)
-FROM (SELECT *, TRY_CAST(replace(release_year, '_', '?') AS DOUBLE) AS number FROM csv_scan)
+-- uses: typed_rows
+SELECT * EXCLUDE (record_no, header)
+FROM typed_rows

@@ -78,15 +78,20 @@ def with_reasons(typed: DataFrame) -> DataFrame:
     return flagged.select(*typed.columns, reasons(breaches).alias("reasons"))
 
 
-def violations(typed: DataFrame, *id_columns: str) -> DataFrame:
-    """One row per typed record and broken rule, with the offending ``value`` as text."""
-    flagged, breaches = _with_all_breaches(typed.select(*id_columns, *REQUIRED_COLUMNS))
+def with_failures(typed: DataFrame) -> DataFrame:
+    """Add each typed record's ``failures``: a ``rule``, its ``column_name`` and the offending ``value`` as text."""
+    flagged, breaches = _with_all_breaches(typed)
     entries = (
-        F.when(broken, _rule_entry(rule, F.col("show_id"), F.col(rule.column).cast("string").alias("value")))
+        F.when(broken, _rule_entry(rule, F.col(rule.column).cast("string").alias("value")))
         for rule, broken in breaches.items()
     )
-    listed = flagged.where(any_breach(breaches)).select(*id_columns, F.inline(F.array(*entries)))
-    return listed.where(F.col("rule").isNotNull())
+    return flagged.select(*typed.columns, F.array_compact(F.array(*entries)).alias("failures"))
+
+
+def violations(typed: DataFrame, *id_columns: str) -> DataFrame:
+    """One row per typed record and broken rule, with the offending ``value`` as text."""
+    judged = with_failures(typed.select(*id_columns, *REQUIRED_COLUMNS))
+    return judged.select("*", F.inline("failures")).select(*id_columns, "rule", "column_name", "show_id", "value")
 
 
 def report(typed: DataFrame, *by: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.sets import DELETE, INSERT, diff, union_all
 from reelmart.quality import contract
-from reelmart.schema import CSV_COLUMNS
+from reelmart.schema import CSV_COLUMNS, TITLE_COLUMNS
 from reelmart.sources import csv
 
 
 def parse_export(segments: DataFrame) -> DataFrame:
     """The headers and the typed records of catalogue files, as the other functions here take them."""
-    return contract.coerce_types(csv.parse(segments, CSV_COLUMNS))
+    return contract.coerce_types(csv.parse(segments, CSV_COLUMNS).withColumn("year_text", F.col("release_year")))
 
 
 def export_failures(parsed: DataFrame, *by: str) -> DataFrame:
@@ -30,11 +30,19 @@ def export_failures(parsed: DataFrame, *by: str) -> DataFrame:
     return union_all(counts).where(F.col("n_failures") > 0)
 
 
-def empty_files(parsed: DataFrame, n_files: int) -> DataFrame:
-    """The failure of an export in which some of the ``n_files`` have no bytes, and so gave no header."""
-    n_empty = n_files - F.count("*")
-    counts = csv.headers(parsed).agg(F.lit("empty_file").alias("rule"), _no_column(), n_empty.alias("n_failures"))
-    return counts.where(F.col("n_failures") > 0)
+def offending_records(parsed: DataFrame) -> DataFrame:
+    """The records of one export that break a rule: ``file``, ``record_no``, the fields as written, and ``failures``.
+
+    A column that a file's header lacks is a fault of that header, and is not held against each record.
+    """
+    fields = {"rule": "too_long", "column_name": None, "value": None}
+    too_long = F.struct(*(F.lit(value).cast("string").alias(name) for name, value in fields.items()))
+    of_columns = F.filter("failures", lambda failure: ~F.array_contains("lacking", failure["column_name"]))
+    failures = F.when(F.col("too_long"), F.array_append(of_columns, too_long)).otherwise(of_columns)
+    judged = contract.with_failures(csv.records(parsed)).withColumn("failures", failures)
+    offending = csv.with_record_numbers(judged.where((F.size("failures") > 0) | F.col("damaged")), parsed)
+    as_written = offending.withColumn("release_year", F.col("year_text"))
+    return as_written.select("file", "record_no", *TITLE_COLUMNS, "damaged", "failures")
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:

@@ -17,16 +17,18 @@ from reelmart.models.queries import staged_copy, staged_titles
 from reelmart.operators import checks
 from reelmart.operators.profile import profile_columns
 from reelmart.operators.sets import union_all
+from reelmart.plans import build, refresh
 from reelmart.quality import audits, contract, drift
 from reelmart.quality.backfill_accuracy import score_backfill
 from reelmart.quality.exports import diff_exports, export_failures, parse_export
-from reelmart.quality.suite import warehouse_checks
+from reelmart.quality.suite import review_checks, warehouse_checks
 from reelmart.schema import STAR_DIMENSIONS, TITLE_COLUMNS
 from reelmart.session import concurrently
 from reelmart.sources import csv
 from reelmart.sources.exports import archived_lines, archived_segments
 from reelmart.sources.inputs import AS_OF_DATE, read_input
 from reelmart.sources.scratch import materialize
+from reelmart.sources.warehouse import Warehouse
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,22 +77,14 @@ def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_exports(csv.records(parsed).select("export_date", *TITLE_COLUMNS), days)
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered records behind the rows that fail a not-null check.
+def check_not_null(spark: SparkSession, data_dir: str, read: checks.TableReader | None = None) -> DataFrame:
+    """The rows that fail any not-null check, with the delivered record behind each if its table keeps that."""
+    return _offenders(_checks("not_null"), read or _stored_unchecked_warehouse(spark, data_dir), "record_id")
 
-    Only the title tables are read: keys are hashes and members are list values, so neither can be null.
-    """
-    title_checks = [check for check in _checks("not_null") if check.table in ("raw_titles", "stg_titles", "dim_title")]
-    return _offenders(title_checks, _unchecked_warehouse(spark, data_dir), "record_id")
 
-
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated values behind failed uniqueness checks.
-
-    Only the title tables are read: the other dimensions are made of distinct values.
-    """
-    title_checks = [check for check in _checks("unique") if check.table in ("stg_titles", "dim_title")]
-    return _offenders(title_checks, _unchecked_warehouse(spark, data_dir), "value", "n_records")
+def check_unique(spark: SparkSession, data_dir: str, read: checks.TableReader | None = None) -> DataFrame:
+    """The repeated values behind any failed uniqueness check."""
+    return _offenders(_checks("unique"), read or _stored_unchecked_warehouse(spark, data_dir), "value", "n_records")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +125,18 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(concurrently(spark, orphans, STAR_DIMENSIONS))
 
 
+def custom_checks(spark: SparkSession, data_dir: str, declared: Sequence[checks.Check] | None = None) -> DataFrame:
+    """Build a warehouse on the raw table, run some declared checks on it, and list the titles that offend each."""
+    declared = declared or review_checks()
+    warehouse = Warehouse.scratch(spark, raw_titles=read_input(spark, data_dir, "raw_titles"))
+    build.build(warehouse)
+    refresh.run_declared_checks(warehouse, declared)
+    read = build.model_reader(warehouse)
+    return union_all(
+        checks.offenders(check, read).select(F.lit(check.rule).alias("check_name"), "show_id") for check in declared
+    )
+
+
 def dropped_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that staging drops, and whether each is a copy, a conflict or perhaps a remake."""
     return audits.dropped_duplicates(read_input(spark, data_dir, "raw_titles"))
@@ -178,14 +184,22 @@ def _unchecked_warehouse(spark: SparkSession, data_dir: str) -> checks.TableRead
     return derive_models({"raw_titles": _typed_delivery(spark, data_dir)}, unique_ids=False)
 
 
+def _stored_unchecked_warehouse(spark: SparkSession, data_dir: str) -> checks.TableReader:
+    """The same for checks that read every model. The delivery is staged once, without its long texts."""
+    delivery = _typed_delivery(spark, data_dir)
+    unchecked_texts = dict.fromkeys(("description", "cast_members"), F.lit(None).cast("string"))
+    staged = materialize(staging.stage(delivery.withColumns(unchecked_texts)))
+    return derive_models({"raw_titles": delivery, "stg_titles": staged}, unique_ids=False)
+
+
 def _checks(rule: str, today: date | None = None) -> list[checks.Check]:
     return [check for check in warehouse_checks(today) if check.rule == rule]
 
 
 def _offenders(selected: Sequence[checks.Check], read: checks.TableReader, *columns: str) -> DataFrame:
-    return union_all(
-        checks.offenders(check, read).select(
-            F.lit(check.table).alias("table_name"), F.lit(check.column).alias("column_name"), *columns
-        )
-        for check in selected
-    )
+    def labelled(check: checks.Check) -> DataFrame:
+        found = checks.offenders(check, read)
+        values = (column if column in found.columns else F.lit(None).alias(column) for column in columns)
+        return found.select(F.lit(check.table).alias("table_name"), F.lit(check.column).alias("column_name"), *values)
+
+    return union_all(map(labelled, selected))

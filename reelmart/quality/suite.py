@@ -1,17 +1,24 @@
-"""The 37 checks that a built warehouse must pass."""
+"""The 37 checks that a built warehouse must pass, and further ones for reviewing it."""
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from reelmart.operators.checks import (
     Check,
+    TableReader,
     accepted_range,
     accepted_values,
+    no_rows,
     not_in_future,
     not_null,
     relationship,
     unique,
 )
-from reelmart.schema import STAR_DIMENSIONS, TITLE_TYPES
+from reelmart.schema import MOVIE, STAR_DIMENSIONS, TITLE_TYPES
+
+# The shortest and longest usual runtime of a feature film, in minutes.
+FEATURE_MINUTES = (60, 180)
 
 
 def warehouse_checks(today: date | None = None) -> list[Check]:
@@ -39,3 +46,24 @@ def bridge_checks() -> list[Check]:
         for side in ("title", dimension):
             checks += [not_null(bridge, f"{side}_key"), relationship(bridge, f"{side}_key", f"dim_{side}")]
     return checks
+
+
+def review_checks() -> list[Check]:
+    """Checks that point at titles worth a second look. They also show each way to declare one."""
+
+    def added_before_release(read: TableReader) -> DataFrame:
+        return read("stg_titles").where("year(date_added) < release_year")
+
+    def without_country(read: TableReader) -> DataFrame:
+        return read("dim_title").join(read("bridge_title_country"), "title_key", "left_anti")
+
+    def feature_length(inclusive: bool) -> Check:
+        return accepted_range("dim_title", "duration_minutes", *FEATURE_MINUTES, inclusive).where(f"type = '{MOVIE}'")
+
+    return [
+        feature_length(inclusive=True).named("runtime_inclusive"),
+        feature_length(inclusive=False).named("runtime_exclusive"),
+        relationship("dim_title", "release_year", "acquisition_lag", "release_decade").named("year_in_lag"),
+        no_rows("stg_titles", "added_before_release", added_before_release),
+        no_rows("dim_title", "no_country", without_country),
+    ]

@@ -1,10 +1,19 @@
 """Listing and marking paths on any file system that Spark can reach."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A listed file: its percent-encoded URI, its bytes, and when it was last changed."""
+
+    uri: str
+    size: int
+    modified: int
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -33,6 +42,22 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def files(self) -> list[StoredFile]:
+        """This file, or all files below this folder, hidden ones too; none if it does not exist."""
+        found, unvisited = [], [self._hadoop_path] if self.exists() else []
+        while unvisited:
+            for status in self._file_system.listStatus(unvisited.pop()):
+                if status.isDirectory():
+                    unvisited.append(status.getPath())
+                else:
+                    uri = status.getPath().toUri().toString()
+                    found.append(StoredFile(uri, status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def folders_with(self, marker: str) -> list[str]:
         """The sorted names of the subfolders that hold ``marker``, a relative path."""
         found = self._file_system.globStatus(self._hadoop_path.suffix(f"/*/{marker}")) or []

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelmart.sources.files import TemporaryFolder
 
@@ -56,6 +56,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates, which the same job works out as it writes."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return stored, observation.get
+
+
 def _new_path(folder: TemporaryFolder, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
 

@@ -12,16 +12,19 @@ increments. Nothing is changed in place, so a DataFrame that was read earlier st
 takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from reelmart.functions.bitmaps import may_be_among
 from reelmart.sources.files import Location
 
 MAX_INCREMENTS = 100
 
+_COMPACTED_FROM = "compacted-from-"
+_MIN_STORED_ROW_BYTES = 32
 _INCREMENT_FIELDS = (StructField("_deleted", BooleanType()), StructField("write", StringType()))
 
 
@@ -30,21 +33,26 @@ class MissingTableError(LookupError):
 
 
 class Table:
-    """A stored table, which SQL users find in the session catalog as ``namespace.name``.
+    """A stored table. After each write, ``publish`` is given the SQL that reads it, for a view of that name.
 
     A write may carry a ``tag``, such as the number of a micro-batch. Repeating the latest write
     under the same tag does nothing, so a job can safely redo its last step after a crash.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, namespace: str, name: str, key: Sequence[str], in_catalog: bool = True
+        self,
+        spark: SparkSession,
+        folder: str,
+        namespace: str,
+        name: str,
+        key: Sequence[str] = (),
+        publish: Callable[[str], None] | None = None,
     ):
         self.spark = spark
         self.namespace = namespace
         self.name = name
         self.key = list(key)
-        self.in_catalog = in_catalog
-        self._namespace_folder = folder
+        self._publish = publish
         self._location = Location(spark, f"{folder}/{name}")
         self._schemas: dict[str, StructType] = {}
 
@@ -62,7 +70,7 @@ class Table:
         if not increments:
             return rows
         changes = self.spark.read.schema(StructType([*schema, *_INCREMENT_FIELDS])).parquet(f"{folder}/increments")
-        return self.spark.sql(self._definition(schema, increments), rows=rows, increments=changes)
+        return self.spark.sql(self._definition(copy, increments), rows=rows, increments=changes)
 
     def tags(self) -> set[str]:
         """The tags of the writes that make up the table. That of the latest write survives a compaction."""
@@ -71,11 +79,21 @@ class Table:
         copy, increments = self._current()
         return {*copy.split(".", 1)[1:], *(tag for name in increments for tag in name.split(".", 2)[2:])}
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Store ``rows`` in place of everything earlier. They may be derived from the table itself."""
-        if tag not in self.tags():
-            self._write_copy(rows, tag)
+    def generation(self) -> int:
+        """A number that changes when the table is replaced, but not when it is merged into or compacted."""
+        copy, _ = self._current()
+        origins = [name for name in (self._location / copy).names() if name.startswith(_COMPACTED_FROM)]
+        return int(origins[0].removeprefix(_COMPACTED_FROM) if origins else copy.split(".")[0])
+
+    def copy_path(self) -> str:
+        """The Parquet folder of the newest whole copy."""
+        return f"{self._location.path}/{self._current()[0]}/rows"
+
+    def replace(self, rows: DataFrame, tag: str = "") -> int:
+        """Store ``rows``, which may be derived from the table itself, in place of everything earlier. Count them."""
+        n_rows = self.read().count() if tag in self.tags() else self._write_copy(rows, self._next_copy(tag))
         self.register()
+        return n_rows
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows whose keys the table does not hold yet."""
@@ -91,7 +109,9 @@ class Table:
         """Fold the increments into a whole copy, so that reading is a plain scan again."""
         _, increments = self._current()
         if increments:
-            self._write_copy(self.read(), *increments[-1].split(".", 2)[2:])
+            copy = self._next_copy(*increments[-1].split(".", 2)[2:])
+            (self._location / f"{copy}/{_COMPACTED_FROM}{self.generation()}").make_marker()
+            self._write_copy(self.read(), copy)
             self.register()
 
     def superseded(self) -> list[str]:
@@ -100,19 +120,20 @@ class Table:
         return [f"{self._location.path}/{name}" for name in self._location.names() if name < copy]
 
     def register(self) -> None:
-        """Point the catalog name at the current rows, creating the namespace if it is absent."""
-        if not self.in_catalog:
-            return
-        copy, increments = self._current()
-        scans = {part: f"parquet.`{self._location.path}/{copy}/{part}`" for part in ("rows", "increments")}
-        definition = self._definition(self._schema(copy), increments).format(**scans)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {{at}}", at=self._namespace_folder)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self} AS {definition}")
-
-    def _write_copy(self, rows: DataFrame, tag: str = "") -> None:
-        copy = _next_name(self._location.names(), tag)
-        self._write(rows, f"{copy}/rows")
+        """Publish the SQL for the current rows."""
+        if self._publish:
+            copy, increments = self._current()
+            scans = {part: f"parquet.`{self._location.path}/{copy}/{part}`" for part in ("rows", "increments")}
+            self._publish(self._definition(copy, increments).format(**scans))
+
+    def _next_copy(self, tag: str = "") -> str:
+        return _next_name(self._location.names(), tag)
+
+    def _write_copy(self, rows: DataFrame, copy: str) -> int:
+        written = Observation()
+        self._write(rows.observe(written, F.count("*").alias("n_rows")), f"{copy}/rows")
         self._schemas[copy] = rows.schema
+        return written.get["n_rows"]
 
     def _write_increment(self, kind: str, rows: DataFrame, deletes: DataFrame | None, tag: str) -> None:
         if not self.exists():
@@ -137,9 +158,12 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self._location.path}/{folder}")
 
-    def _definition(self, schema: StructType, increments: list[str]) -> str:
-        """The query for the current rows, over the relations ``{rows}`` and ``{increments}``."""
-        columns = ", ".join(f"`{name}`" for name in schema.names)
+    def _definition(self, copy: str, increments: list[str]) -> str:
+        """The query for the current rows, over the relations ``{rows}`` and ``{increments}``.
+
+        Where the increments are too large to broadcast, only the rows that a Bloom filter picks meet them in a join.
+        """
+        columns = ", ".join(f"`{name}`" for name in self._schema(copy).names)
         kept = f"SELECT {columns} FROM {{rows}} kept"
         if not increments:
             return kept
@@ -148,8 +172,13 @@ class Table:
             return f"{kept} UNION ALL SELECT {columns} FROM {newer}"
         key = ", ".join(self.key)
         same_key = " AND ".join(f"kept.{column} <=> newer.{column}" for column in self.key)
+        unchanged = f"{kept} LEFT ANTI JOIN {newer} ON {same_key}"
+        n_bytes = (self._location / f"{copy}/increments").size()
+        if n_bytes > self.spark._jconf.autoBroadcastJoinThreshold():
+            may_change = may_be_among(self.key, newer, n_bytes // _MIN_STORED_ROW_BYTES)
+            unchanged = f"{kept} WHERE NOT ({may_change}) UNION ALL {unchanged} WHERE {may_change}"
         return f"""
-            {kept} LEFT ANTI JOIN {newer} ON {same_key}
+            {unchanged}
             UNION ALL
             SELECT {columns}
             FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY write DESC) AS _age FROM {newer})

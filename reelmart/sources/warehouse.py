@@ -1,12 +1,14 @@
 """A warehouse: the tables under one folder and the views on them, all addressed by name."""
 
 import uuid
-from functools import cache
+from functools import cache, partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources.files import Location
-from reelmart.sources.scratch import scratch_path
+from reelmart.sources.refusals import Refusals
+from reelmart.sources.scratch import lasting_path
 from reelmart.sources.table import Table
 
 # Every table that a job stores, by namespace, with the columns that identify a row.
@@ -53,14 +55,42 @@ LAYOUT = {
     },
 }
 
+# The namespace of the views, which store nothing.
+VIEW_NAMESPACE = "staging"
+
 _NAMESPACES = {name: namespace for namespace, tables in LAYOUT.items() for name in tables}
 
 
+class Target(Protocol):
+    """A table that is written whole: a warehouse ``Table`` or a ``DatabaseTable``."""
+
+    def replace(self, rows: DataFrame) -> int:
+        """Store ``rows`` in place of everything earlier, and tell how many are stored."""
+
+
+class ModelStore(Protocol):
+    """Where models are built: a ``Warehouse`` or a ``Database``."""
+
+    spark: SparkSession
+
+    def table(self, name: str) -> Target:
+        """The table of that name, whether or not it has been written."""
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+
+    def sql_name(self, name: str) -> str:
+        """What Spark SQL calls a table or view."""
+
+    def define_view(self, name: str, query: str) -> None:
+        """Name a query, which is run anew at every use."""
+
+
 class Warehouse:
     """The tables under ``root``, kept as ``root/namespace/table``.
 
-    ``prefix`` starts the names of its namespaces and views in the session catalog, so that one
-    session can hold several warehouses.
+    SQL finds them as ``namespace.table`` in the catalog. If the warehouse is not ``in_catalog``, only this
+    session does, by their own names. ``prefix`` starts all those names, so that several warehouses can be open.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", in_catalog: bool = True):
@@ -68,23 +98,34 @@ class Warehouse:
         self.root = Location(spark, root).absolute()
         self.prefix = prefix
         self.in_catalog = in_catalog
+        self.refusals = Refusals(spark, f"{self.root}/refusals")
         self._tables: dict[str, Table] = {}
+        self._mounted: dict[str, DataFrame] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse on shared storage that lasts until the application ends.
+    def scratch(cls, spark: SparkSession, **mounted: DataFrame) -> "Warehouse":
+        """A new warehouse on shared storage that lasts until the application ends.
 
-        It stays out of a catalog that would outlive it.
+        It is empty but for the ``mounted`` tables, which it reads where they are. It stays out of a catalog that
+        would outlive it or them.
         """
-        in_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:8]}_", in_catalog)
+        in_catalog = not mounted and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        warehouse = cls(spark, lasting_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:8]}_", in_catalog)
+        warehouse._mounted = mounted
+        for name, rows in mounted.items():
+            rows.createOrReplaceTempView(warehouse.sql_name(name))
+        return warehouse
+
+    def reopened(self) -> "Warehouse":
+        """The same warehouse as a new process would find it."""
+        return Warehouse(self.spark, self.root, self.prefix, self.in_catalog)
 
     def table(self, name: str) -> Table:
         """A table of the layout, whether or not it has been written."""
         if name not in self._tables:
             namespace = _NAMESPACES[name]
-            folder, key = f"{self.root}/{namespace}", LAYOUT[namespace][name]
-            self._tables[name] = Table(self.spark, folder, self.prefix + namespace, name, key, self.in_catalog)
+            folder, key, publish = f"{self.root}/{namespace}", LAYOUT[namespace][name], partial(self.define_view, name)
+            self._tables[name] = Table(self.spark, folder, self.prefix + namespace, name, key, publish)
         return self._tables[name]
 
     def stored_tables(self) -> list[Table]:
@@ -92,18 +133,28 @@ class Warehouse:
         return [table for table in map(self.table, _NAMESPACES) if table.exists()]
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table or of a view that was offered."""
-        return self.table(name).read() if name in _NAMESPACES else self.spark.table(self.prefix + name)
+        """The current rows of a table or of a view that was defined."""
+        if name in self._mounted:
+            return self._mounted[name]
+        return self.table(name).read() if name in _NAMESPACES else self.spark.table(self.sql_name(name))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table's earlier ones, and read them back."""
         self.table(name).replace(rows)
         return self.read(name)
 
-    def offer(self, name: str, rows: DataFrame) -> DataFrame:
-        """Name ``rows`` as a view of this session without storing them in the warehouse."""
-        rows.createOrReplaceTempView(self.prefix + name)
-        return self.read(name)
+    def sql_name(self, name: str) -> str:
+        """What Spark SQL calls a table or view."""
+        namespace = f"{_NAMESPACES.get(name, VIEW_NAMESPACE)}." if self.in_catalog else ""
+        return f"{self.prefix}{namespace}{name}"
+
+    def define_view(self, name: str, query: str) -> None:
+        """Name a query, which is run anew at every use. Its namespace is created if it is absent."""
+        if self.in_catalog:
+            namespace = _NAMESPACES.get(name, VIEW_NAMESPACE)
+            create = f"CREATE DATABASE IF NOT EXISTS {self.prefix}{namespace} LOCATION {{at}}"
+            self.spark.sql(create, at=f"{self.root}/{namespace}")
+        self.spark.sql(f"CREATE OR REPLACE {'' if self.in_catalog else 'TEMP'} VIEW {self.sql_name(name)} AS {query}")
 
 
 @cache

@@ -1,31 +1,66 @@
 """Loading CSV files one by one as they land."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.operators.skew import lookup
 from reelmart.quality.exports import file_verdicts, parse_export
 from reelmart.schema import TITLE_COLUMNS
-from reelmart.sources import csv
-from reelmart.sources.exports import export_date_of, file_name_of
+from reelmart.session import report_frame
+from reelmart.sources import csv, deliveries
+from reelmart.sources.exports import export_date_of
+from reelmart.sources.files import Location
 from reelmart.sources.scratch import materialize
+from reelmart.sources.table import Table
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming.runner import file_stream, start
 
+_LISTED_FILE = "path string, modificationTime timestamp, length long, content binary"
+_VERDICT = "file string, header_ok boolean, n_records bigint, n_bad bigint, loaded boolean"
+_LOG_COLUMNS = ("export_date", "file_name", "header_ok", "n_records", "n_bad", "loaded")
+
 
 def load_landing_files(landing: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Watch a landing folder. Log every file in ``landed_files``, and append good ones to ``landed_titles``.
 
     A file is good if its header and all of its records meet the contract. Ids are not checked for
-    uniqueness, because the rest of the export may still be on its way.
+    uniqueness, because the rest of the export may still be on its way. A file in parts is taken once its
+    marker has come. Files that are empty or hidden are logged as not loaded, at the start and with each batch.
     """
-    origin = (export_date_of("file").alias("export_date"), file_name_of("file").alias("file_name"))
+    spark, file_log = warehouse.spark, warehouse.table("landed_files")
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        parsed = materialize(parse_export(csv.file_segments(batch)))
-        verdicts = materialize(file_verdicts(parsed))
-        good_records = csv.records(parsed).join(verdicts.where("loaded"), "file", "left_semi")
-        warehouse.table("landed_titles").append(good_records.select(*origin, *TITLE_COLUMNS), tag)
-        warehouse.table("landed_files").append(verdicts.select(*origin, "*").drop("file"), tag)
-
-    lines = csv.scan_lines(file_stream(warehouse.spark), landing)
-    return start(lines, warehouse, "landed_files", write_batch, every, stateful=False)
+        log_rows = _unreadable_files(landing, file_log)
+        if arrived := batch.collect():
+            notices, sources = ([unquote(uri) for uri in column] for column in zip(*arrived))
+            stored = [file for source in sources for file in Location(spark, source).files()]
+            parsed = materialize(parse_export(csv.file_segments(csv.read_lines(spark, *sources), stored)))
+            named = deliveries.with_file_names(materialize(file_verdicts(parsed)), *notices)
+            verdicts = named.withColumn("export_date", export_date_of("file"))
+            good_records = lookup(csv.records(parsed), verdicts.where("loaded"), "file")
+            warehouse.table("landed_titles").append(good_records.select(*file_log.key, *TITLE_COLUMNS), tag)
+            log_rows = log_rows.unionByName(verdicts.select(*_LOG_COLUMNS))
+        file_log.append(log_rows, tag)
+
+    unreadable = _unreadable_files(landing, file_log)
+    if not file_log.exists() or not unreadable.isEmpty():
+        file_log.append(unreadable)
+
+    # The stream carries only the names of new files. Each batch then reads those files with as many tasks as they need.
+    uri = F.col("_metadata.file_path")
+    listed = file_stream(spark).format("binaryFile").schema(_LISTED_FILE).load(landing, recursiveFileLookup=True)
+    source = F.when(deliveries.is_marker(uri), deliveries.completed_file(uri)).otherwise(uri)
+    arrivals = listed.where(~deliveries.is_part(uri)).select(uri.alias("notice"), source.alias("source"))
+    return start(arrivals, warehouse, "landed_files", write_batch, every, stateful=False)
+
+
+def _unreadable_files(landing: str, file_log: Table) -> DataFrame:
+    """Log rows for the files that the stream never shows, unless they have one already."""
+    listing = deliveries.Listing.of(file_log.spark, landing)
+    verdicts = [(file.uri, False, 0, 0, False) for file in listing.empty + listing.hidden]
+    origin = {"export_date": export_date_of("file"), "file_name": deliveries.own_name("file")}
+    rows = report_frame(file_log.spark, verdicts, _VERDICT).withColumns(origin).select(*_LOG_COLUMNS)
+    return rows.subtract(file_log.read()) if verdicts and file_log.exists() else rows

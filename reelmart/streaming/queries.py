@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reelmart.incremental.queries import warehouse_with_raw_table
 from reelmart.models.queries import director_country
-from reelmart.session import report_frame
 from reelmart.sources.exports import restore_exports
 from reelmart.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from reelmart.sources.warehouse import Warehouse
@@ -14,16 +13,13 @@ from reelmart.streaming.landing import load_landing_files
 from reelmart.streaming.runner import parquet_stream
 from reelmart.streaming.titles import keep_survivors
 
-_FILE_LOG = "export_date date, file_name string, header_ok boolean, n_records bigint, n_bad bigint, loaded boolean"
-
 
 def stream_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality log of the export files, picked up whole from a watched folder."""
+    """The quality log of the export files, each picked up from a watched folder once it is complete."""
     warehouse = Warehouse.scratch(spark)
-    landing = restore_exports(read_input(spark, data_dir, "export_lines"), max_lines=None)
+    landing = restore_exports(read_input(spark, data_dir, "export_lines"))
     load_landing_files(landing, warehouse).awaitTermination()
-    file_log = warehouse.table("landed_files")
-    return file_log.read() if file_log.exists() else report_frame(spark, [], _FILE_LOG)
+    return warehouse.read("landed_files")
 
 
 def stream_validate_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from reelmart.expected import expected_sql
 from reelmart.schema import CSV_COLUMNS, TITLE_COLUMNS
 from reelmart.sources.inputs import INPUT_SCHEMAS, input_path
 from reelmart.sources.table import Table
-from reelmart.sources.warehouse import Warehouse
 
 START = datetime(2025, 1, 1)
 
@@ -70,11 +69,6 @@ def write_export(folder, records, name="titles.csv", header=tuple(CSV_COLUMNS)):
     return str(folder)
 
 
-def reopened(warehouse):
-    """The same warehouse as a new process would find it."""
-    return Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)
-
-
 @contextmanager
 def crash_before_writing(table_name):
     """Make the job under test fail where it is about to write to a table, and expect that failure."""

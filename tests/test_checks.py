@@ -4,10 +4,14 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelmart.models.lineage import derive_models
 from reelmart.operators import checks
+from reelmart.quality import queries
 from reelmart.quality.suite import warehouse_checks
 from reelmart.session import report_frame
+from tests.support import frame, rows, title
 
 TODAY = date(2020, 2, 1)
 
@@ -21,6 +25,14 @@ FAILURES = [
     (checks.not_in_future("child", "day"), 1),
     (checks.relationship("child", "key", "parent"), 4),
     (checks.accepted_range("child", "minutes", minimum=-5), 0),
+    (checks.accepted_range("child", "minutes", maximum=1), 1),
+    (checks.accepted_range("child", "minutes", 0, 90), 1),
+    (checks.accepted_range("child", "minutes", 0, 90, inclusive=False), 4),
+    (checks.accepted_range("child", "minutes", minimum=1).where("key = 'b'"), 2),
+    (checks.unique("child", "key").where("minutes < 1"), 1),
+    (checks.unique("parent", "key"), 1),
+    (checks.relationship("child", "minutes", "parent", "limit"), 2),
+    (checks.no_rows("child", "long", lambda read: read("child").join(read("parent"), "key")), 4),
 ]
 
 
@@ -29,9 +41,10 @@ def read(spark):
     keys = ["a", "a", "b", "b", "b", "", None, None]
     minutes = [1, 0, 0, -5, 90, None, None, None]
     days = [TODAY, date(2020, 2, 2), date(2999, 1, 1), *[None] * 5]
+    limits = [0.0, 90.0, 1.5, None]
     return {
         "child": report_frame(spark, zip(keys, minutes, days), "key string, minutes int, day date"),
-        "parent": report_frame(spark, [("a",), ("a",), ("unused",), (None,)], "key string"),
+        "parent": report_frame(spark, zip(["a", "a", "unused", None], limits), "key string, limit double"),
     }.get
 
 
@@ -49,6 +62,20 @@ def test_required_checks_raise_with_every_failure(read):
         checks.require([check for check, _ in FAILURES], read)
 
 
+def test_a_null_bridge_key_and_a_repeated_member_are_reported(spark):
+    sound = derive_models({"raw_titles": frame(spark, "raw_titles", [title("s1", director="Ann", country="Peru")])})
+    planted = {
+        "bridge_title_country": sound("bridge_title_country").withColumn("country_key", F.lit(None).cast("string")),
+        "dim_director": report_frame(spark, [("1", "Ann"), ("2", "Ann")], "director_key string, director string"),
+    }
+
+    def read(name):
+        return planted[name] if name in planted else sound(name)
+
+    assert rows(queries.check_not_null(spark, "", read)) == [("bridge_title_country", "country_key", None)]
+    assert rows(queries.check_unique(spark, "", read)) == [("dim_director", "director", "Ann", 2)]
+
+
 def test_a_warehouse_has_37_checks():
     assert Counter(check.rule for check in warehouse_checks()) == {
         "not_null": 18,

@@ -15,6 +15,18 @@ def test_exit_status_tells_missing_from_refused_from_loaded(spark, tmp_path):
     assert main(["ingest", write_export(tmp_path / "bad", [title("s1", type="Short")]), url]) == 2
     assert main(["ingest", write_export(tmp_path / "good", [title("s1")]), url]) == 0
     assert DatabaseTable(spark, url, "raw", "raw_titles", key="show_id").read().count() == 1
+    assert main(["check", url]) == 1
+    assert main(["build", url, "--layers", "marts"]) == main(["check", url]) == 0
+
+
+def test_a_second_export_on_the_same_day_is_loaded_and_sql_sees_it(spark, tmp_path, capsys):
+    warehouse = str(tmp_path / "warehouse")
+    for genre in ("Westerns", "Musicals, Operas"):
+        export = write_export(tmp_path / "export", [title("s1", listed_in=genre)])
+        assert main(["--prefix", "daily_", "scheduled", export, warehouse]) == 0
+
+    assert main(["--prefix", "later_", "sql", warehouse, "SELECT max(genre) FROM later_dim_genre"]) == 0
+    assert "Operas" in capsys.readouterr().out
 
 
 def test_refresh_check_stream_and_compact(spark, tmp_path, capsys):

@@ -12,6 +12,9 @@ from reelmart.models.lineage import warehouse_models
 from reelmart.models.staging import stage
 from reelmart.models.star import title_dimension
 from reelmart.plans.build import build, count_rows
+from reelmart.plans.ingest import ExitCode
+from reelmart.plans.refresh import refresh_incremental
+from reelmart.sources.files import Location
 from reelmart.sources.inputs import read_input
 from tests.dirty_catalogue import dirty_tables
 from tests.support import (
@@ -22,7 +25,6 @@ from tests.support import (
     crash_before_writing,
     expected_rows,
     frame,
-    reopened,
     rows,
     title,
     withdrawal,
@@ -50,7 +52,7 @@ def test_batches_in_any_order_with_a_crash_equal_a_full_rebuild(spark, warehouse
     apply_changes(warehouse, changes.where(~is_straggler))
     with crash_before_writing("dim_country"):
         apply_changes(warehouse, changes.where(is_straggler))
-    apply_changes(reopened(warehouse), changes.where(is_straggler))
+    apply_changes(warehouse.reopened(), changes.where(is_straggler))
     repeated = apply_changes(warehouse, changes)
 
     assert all(applied.isEmpty() for applied in repeated.values())
@@ -66,12 +68,62 @@ def test_a_stopped_merge_is_completed_even_if_the_extract_has_grown_since(spark,
 
     with crash_before_writing("raw_titles"):
         apply_changes(warehouse, frame(spark, "title_changes", first))
-    apply_changes(reopened(warehouse), frame(spark, "title_changes", [*first, withdrawal(3, "s2", minute=1)]))
+    apply_changes(warehouse.reopened(), frame(spark, "title_changes", [*first, withdrawal(3, "s2", minute=1)]))
 
     for name in ("raw_titles", "dim_title"):
         assert rows(warehouse.read(name).select("show_id")) == [("s1",), ("s3",)]
 
 
+def test_changes_count_again_after_a_reload_but_not_after_a_compaction(spark, warehouse):
+    raw_table, loaded = warehouse.table("raw_titles"), frame(spark, "raw_titles", [title("s1"), title("s2")])
+    changes = [change(2, "s1", minute=5, rating="7+"), withdrawal(3, "s2", minute=5)]
+    for _ in range(2):
+        raw_table.replace(loaded)
+        apply_changes(warehouse, frame(spark, "title_changes", changes))
+        assert rows(raw_table.read().select("show_id", "rating")) == [("s1", "7+")]
+
+    raw_table.compact()
+    apply_changes(warehouse, frame(spark, "title_changes", [change(1, "s2", minute=0)]))
+    assert rows(raw_table.read().select("show_id", "rating")) == [("s1", "7+")]
+
+
+def test_a_merge_that_stopped_before_a_reload_is_not_completed_after_it(spark, warehouse):
+    loaded = warehouse.store("raw_titles", frame(spark, "raw_titles", [title("s1")]))
+    with crash_before_writing("raw_titles"):
+        apply_changes(warehouse, frame(spark, "title_changes", [withdrawal(1, "s1", minute=0)]))
+    warehouse.store("raw_titles", loaded)
+    apply_changes(warehouse, frame(spark, "title_changes", [change(2, "s2", minute=1)]))
+
+    assert rows(warehouse.read("raw_titles").select("show_id")) == [("s1",), ("s2",)]
+
+
+def test_an_incremental_refresh_resumes_and_then_has_nothing_to_do(spark, warehouse):
+    warehouse.table("raw_titles").replace(frame(spark, "raw_titles", [title("s1", duration="90 min")]))
+    build(warehouse)
+    changes = [change(1, "s1", minute=5, duration="0 min"), change(2, "s1", minute=0, late_by=60, duration="5 min")]
+    extract = frame(spark, "title_changes", [*changes, change(3, "s2", minute=30, duration="50 min")])
+
+    with crash_before_writing("avg_duration_by_genre"):
+        refresh_incremental(extract, START + timedelta(minutes=30), warehouse)
+    resumed = refresh_incremental(extract, START + timedelta(minutes=30), warehouse.reopened())
+    assert rows(warehouse.read("avg_duration_by_genre")) == [("Dramas", 0.0, 1)]
+    assert (resumed.exit_code, len(resumed.checks)) == (ExitCode.CHECKS_FAILED, 37)
+
+    refresh_incremental(extract, None, warehouse)
+    assert rows(warehouse.read("avg_duration_by_genre")) == [("Dramas", 25.0, 2)]
+    stored = Location(spark, warehouse.root).files()
+    refresh_incremental(extract, None, warehouse)
+    assert Location(spark, warehouse.root).files() == stored
+
+
+def test_a_new_title_at_the_very_time_already_reached_is_loaded(spark, warehouse):
+    build_star(warehouse, frame(spark, "raw_titles", [title("s1")]))
+    for change_id in (2, 3):
+        load_new_titles(warehouse, frame(spark, "title_changes", [change(change_id, f"s{change_id}", minute=0)]))
+
+    assert rows(warehouse.read("dim_title").select("show_id")) == [("s1",), ("s2",), ("s3",)]
+
+
 def test_a_withdrawal_reaches_titles_that_did_not_change(spark, warehouse):
     records = [
         title("s1", title="Echo", director="Ann", country="Chad", listed_in="Westerns"),
@@ -98,14 +150,15 @@ def test_new_titles_loaded_in_parts_with_a_crash_equal_one_load(spark, warehouse
 
     with crash_before_writing("bridge_title_director"):
         load_new_titles(warehouse, extract.where("extracted_at < '2025-01-02 01:00:00'"))
-    load_new_titles(reopened(warehouse), extract)
-    sizes = count_rows(warehouse, STAR)
-    load_new_titles(reopened(warehouse), extract)
+    load_new_titles(warehouse.reopened(), extract)
+    sizes = count_rows(warehouse.read, STAR)
+    load_new_titles(warehouse.reopened(), extract)
 
     expected = expected_rows(data_dir, "incremental_new_titles")
     assert rows(appended_titles(warehouse).select("title_key", "change_id")) == rows([(r[0], r[-1]) for r in expected])
     assert warehouse.read("dim_title").exceptAll(stored_titles).count() == len(expected) > 0
-    assert sizes == {name: warehouse.read(name).distinct().count() for name in STAR} == count_rows(warehouse, STAR)
+    assert sizes == count_rows(warehouse.read, STAR)
+    assert sizes == {name: warehouse.read(name).distinct().count() for name in STAR}
     for name in ("bridge_title_genre", "bridge_title_director"):
         new_pairs = warehouse.read(name).join(stored_titles, "title_key", "left_anti")
         assert_matches_sql(new_pairs, data_dir, name, source="appended_changes")

@@ -3,14 +3,20 @@
 from collections import Counter
 from datetime import date
 from functools import partial
+from unittest import mock
 
 import pytest
 
 from reelmart.expected import expected_sql
+from reelmart.operators import checks
 from reelmart.plans import build, queries
+from reelmart.plans.access import open_warehouse
 from reelmart.plans.ingest import ExitCode, IngestResult, load_rows
-from reelmart.plans.refresh import RunResult, ScheduledRun, StepFailedError
+from reelmart.plans.refresh import RunResult, ScheduledRun, StepFailedError, refresh_gated, run_declared_checks
+from reelmart.sources import scratch
 from reelmart.sources.inputs import read_input
+from reelmart.sources.warehouse import Warehouse
+from tests.dirty_catalogue import dirty_tables
 from tests.support import (
     as_arrow,
     assert_matches_sql,
@@ -18,9 +24,10 @@ from tests.support import (
     connect,
     frame,
     read_records,
-    reopened,
     rows,
     title,
+    write_data_folder,
+    write_export,
 )
 
 TODAY = date(2025, 2, 1)
@@ -48,7 +55,7 @@ def test_layers_can_be_built_apart_and_a_skipped_table_keeps_its_last_good_rows(
     load(warehouse, title("s1", duration="90 min"))
     build.build_gated(warehouse, ["marts"], TODAY)
     assert len(stored_names(warehouse)) == 8
-    assert {result.layer for result in build.build_gated(reopened(warehouse), ["analysis"], TODAY)} == {"analysis"}
+    assert {result.layer for result in build.build_gated(warehouse.reopened(), ["analysis"], TODAY)} == {"analysis"}
 
     load(warehouse, title("s1", duration="0 min"))
     results = build.build_gated(warehouse, today=TODAY)
@@ -56,7 +63,7 @@ def test_layers_can_be_built_apart_and_a_skipped_table_keeps_its_last_good_rows(
     assert [result.table_name for result in results if result.status == "failed"] == ["dim_title"]
     assert [result.layer for result in results if result.status == "skipped"] == ["analysis"] * 7
     assert rows(warehouse.read("avg_duration_by_genre")) == [("Dramas", 90.0, 1)]
-    assert rows(warehouse.spark.sql(f"SELECT * FROM {warehouse.prefix}title_genres")) == [("s1", "Dramas")]
+    assert rows(warehouse.spark.sql(f"SELECT * FROM {warehouse.prefix}staging.title_genres")) == [("s1", "Dramas")]
 
 
 def test_an_unknown_layer_is_refused(warehouse):
@@ -100,7 +107,7 @@ def test_a_killed_run_resumes_without_loading_again_and_ends_with_the_right_tabl
         ScheduledRun(warehouse, "run").run(load_sample, TODAY, build_until_killed)
     assert "dim_title" in stored_names(warehouse) and "acquisition_lag" not in stored_names(warehouse)
 
-    restart = ScheduledRun(reopened(warehouse), "run")
+    restart = ScheduledRun(warehouse.reopened(), "run")
     result = restart.run(lambda target: pytest.fail("the load was repeated"), TODAY)
 
     assert len(result.checks) == 37
@@ -123,7 +130,7 @@ def test_a_failing_step_is_tried_three_times_in_all(warehouse):
         raise OSError("simulated outage")
 
     for _ in range(2):
-        restart = ScheduledRun(reopened(warehouse), "run", retry_delay_seconds=0)
+        restart = ScheduledRun(warehouse.reopened(), "run", retry_delay_seconds=0)
         with pytest.raises(StepFailedError, match="build"):
             restart.run(load_on_second_try, TODAY, failing_build)
 
@@ -136,3 +143,59 @@ def test_a_refusal_ends_the_run_without_using_up_its_attempts(warehouse):
 
     assert {result.exit_code for result in results} == {ExitCode.REFUSED}
     assert run.attempts("build") == 0
+
+
+def test_a_run_id_starts_over_on_another_source(spark, warehouse):
+    loaded = []
+    for source in ("monday", "monday", "tuesday", "monday"):
+        ScheduledRun(warehouse.reopened(), "run", source=source).run(
+            lambda target: loaded.append(source) or load_rows(frame(spark, "raw_titles", [title(source)]), target),
+            build_models=partial(build.build, layers=["marts"]),
+        )
+        assert rows(warehouse.read("dim_title").select("show_id")) == [(source,)]
+    assert loaded == ["monday", "tuesday", "monday"]
+
+
+def test_the_restart_drill_stays_out_of_a_lasting_catalog(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Warehouse, "scratch", lambda spark: Warehouse(spark, str(tmp_path / "w"), "drill_", False))
+    queries.refresh_restart(spark, write_data_folder(tmp_path, raw_titles=[title("s1")]))
+    assert spark.catalog.listDatabases("drill_*") == []
+
+
+def test_a_refresh_leaves_no_working_copies(spark, warehouse, tmp_path):
+    with mock.patch.object(scratch, "_new_path", side_effect=scratch._new_path) as new_path:
+        run = refresh_gated(write_export(tmp_path, [title("s1")]), warehouse, TODAY)
+
+    assert run.exit_code == ExitCode.OK and new_path.called
+    assert not any(call.args[0].exists() for call in new_path.call_args_list)
+    assert rows(warehouse.read("title_genres")) == [("s1", "Dramas")]
+
+
+def test_a_new_session_reads_all_models_and_its_views_follow_a_reload(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, **dirty_tables(seed=6))
+    built = Warehouse(spark, str(tmp_path / "warehouse"), "opened_")
+    load(built, title("s1"))
+    build.build(built)
+
+    session = spark.newSession()
+    open_warehouse(session, built.root, "opened_")
+    joined = session.sql("SELECT show_id, genre FROM opened_title_genres JOIN opened_dim_title USING (show_id)")
+    assert rows(joined) == [("s1", "Dramas")]
+
+    built.table("raw_titles").replace(read_input(spark, data_dir, "raw_titles"))
+    for view in ("stg_titles", "title_genres", "title_directors", "title_countries"):
+        assert_matches_sql(session.table(f"opened_{view}"), data_dir, view)
+    assert session.table("opened_dim_title").count() == 1
+
+
+def test_declared_checks_all_run_and_one_failure_fails_the_run(warehouse):
+    load(warehouse, title("s1", duration="30 min"), title("s2", duration="30 min", type="TV Show"))
+    declared = [
+        checks.accepted_range("stg_titles", "duration_minutes", 60).where("type = 'Movie'").named("feature_length"),
+        checks.no_rows("title_genres", "no_westerns", lambda read: read("title_genres").where("genre = 'Westerns'")),
+    ]
+    run = run_declared_checks(warehouse, declared)
+
+    assert [(check.rule, check.n_failures) for check in run.checks] == [("feature_length", 1), ("no_westerns", 0)]
+    assert run.exit_code == ExitCode.CHECKS_FAILED
+    assert stored_names(warehouse) == ["raw_titles"]

@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.incremental import queries as incremental
+from reelmart.incremental import raw_update
 from reelmart.incremental.star_update import apply_changes
 from reelmart.models import queries
+from reelmart.operators.sets import join_few
 from reelmart.operators.skew import HotKeys, lookup
 from reelmart.sources.inputs import read_input
-from tests.support import change, frame, rows
+from tests.support import assert_matches_sql, change, frame, rows
 
 N_ROWS = 30_000
 
@@ -21,6 +24,19 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
+def most_rows_shuffled(result, column):
+    """Run a query, and give the most rows that any of its exchanges with ``column`` took in."""
+
+    def counts(node):
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for child in range(node.children().size()):
+            yield from counts(node.children().apply(child))
+
+    result.collect()
+    return max(counts(result._jdf.queryExecution().executedPlan()))
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 0, a third have no key, and the others have one each."""
@@ -69,3 +85,31 @@ def test_merging_one_change_writes_one_row(spark, small_data, warehouse):
 
     new_files = set(warehouse.read("raw_titles").inputFiles()) - set(stored.inputFiles())
     assert spark.read.parquet(*new_files).count() == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_through_a_bloom_filter_gives_the_rows_of_a_plain_one(spark, skewed, configure, how):
+    configure(SHUFFLE_JOINS_ONLY)
+    few = spark.range(0, N_ROWS, 100).select(F.nullif("id", F.lit(100)).alias("key"), F.lit("x").alias("value"))
+    columns = skewed.join(few, "key", how).columns
+    assert rows(join_few(skewed, few, "key", how).select(columns)) == rows(skewed.join(few, "key", how))
+
+
+def test_without_broadcasts_a_merge_and_later_reads_shuffle_few_whole_rows(
+    spark, sample_data, warehouse, configure, monkeypatch
+):
+    configure(SHUFFLE_JOINS_ONLY)
+    n_rows = warehouse.table("raw_titles").replace(read_input(spark, sample_data, "raw_titles"))
+    update = raw_update.RawUpdate(warehouse, frame(spark, "title_changes", [change(n, f"s{n}", 0) for n in range(20)]))
+    monkeypatch.setattr(raw_update, "materialize", lambda rows: rows)
+
+    assert most_rows_shuffled(update.staged.after, "description") < n_rows / 20
+    update.commit()
+    assert most_rows_shuffled(warehouse.read("raw_titles"), "description") < n_rows / 20
+    assert most_rows_shuffled(spark.table(warehouse.sql_name("raw_titles")), "description") < n_rows / 20
+
+
+@pytest.mark.parametrize("query", [incremental.merge_title_changes, incremental.incremental_bridges])
+def test_merges_equal_a_rebuild_without_broadcasts_too(spark, small_data, configure, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(query(spark, small_data), small_data, query.__name__)

@@ -14,7 +14,7 @@ from reelmart.sources.journal import Journal
 from reelmart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from reelmart.sources.table import MissingTableError
 from reelmart.sources.warehouse import Warehouse
-from tests.support import reopened, rows
+from tests.support import rows
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def assert_holds(warehouse, expected):
     """The table reads the same here, in SQL, and for a process that knows only the folder."""
     assert rows(warehouse.read("dim_genre")) == expected
     assert rows(warehouse.spark.sql(f"SELECT * FROM {warehouse.prefix}marts.dim_genre")) == expected
-    assert rows(reopened(warehouse).read("dim_genre")) == expected
+    assert rows(warehouse.reopened().read("dim_genre")) == expected
 
 
 def test_the_first_write_creates_the_namespace(spark, table, genres):
@@ -68,7 +68,9 @@ def test_a_failed_or_unfinished_write_is_never_seen(warehouse, table, genres):
     assert_holds(warehouse, [("a", "kept"), ("b", "next")])
 
 
-def test_merges_insert_update_and_delete_by_key(warehouse, table, genres):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_merges_insert_update_and_delete_by_key(warehouse, table, genres, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     table.replace(genres(("a", "1"), ("b", "1"), ("c", "1"), (None, "1")))
     table.merge(genres(("a", "2"), ("d", "2"), (None, "2")), deletes=genres(("b", ""), ("unknown", "")))
     table.append(genres(("e", "3")))
@@ -81,7 +83,7 @@ def test_a_tagged_write_happens_once_even_across_a_compaction(warehouse, table,
     for batch in ("1", "1", "11", "11"):
         table.append(genres((batch, "once")), tag=f"batch-{batch}")
     table.compact()
-    reopened(warehouse).table("dim_genre").append(genres(("11", "once")), tag="batch-11")
+    warehouse.reopened().table("dim_genre").append(genres(("11", "once")), tag="batch-11")
 
     assert_holds(warehouse, [("1", "once"), ("11", "once")])
     assert [Path(folder).name for folder in table.superseded()] == ["00000001.batch-1"]

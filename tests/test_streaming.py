@@ -1,8 +1,12 @@
 """Each streaming job gives the batch answer when its input comes in parts and it crashes in between."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
+from reelmart.sources.deliveries import COMPLETE
+from reelmart.sources.exports import restore_exports
 from reelmart.sources.inputs import INPUT_SCHEMAS, read_input
 from reelmart.streaming import changes
 from reelmart.streaming.landing import load_landing_files
@@ -16,7 +20,6 @@ from tests.support import (
     crash_before_writing,
     expected_rows,
     read_records,
-    reopened,
     rows,
     title,
     write_data_folder,
@@ -37,7 +40,7 @@ def run_with_crash(spark, warehouse, data_dir, tmp_path):
     def run(job, source, crash_at):
         def deliver_and_run(part):
             pq.write_table(as_arrow(source, read_records(data_dir, source)[part::3]), tmp_path / f"{part}.parquet")
-            job(parquet_stream(spark, str(tmp_path), INPUT_SCHEMAS[source]), reopened(warehouse)).awaitTermination()
+            job(parquet_stream(spark, str(tmp_path), INPUT_SCHEMAS[source]), warehouse.reopened()).awaitTermination()
 
         deliver_and_run(2)
         with crash_before_writing(crash_at):
@@ -89,7 +92,7 @@ def test_only_good_files_land_and_each_once(warehouse, tmp_path):
 
     write_export(tmp_path / "export_date=2025-01-01", [title("s3")], "late.csv")
     write_export(tmp_path / "export_date=2025-01-01", [], "narrow.csv", header=["show_id"])
-    load_landing_files(str(tmp_path), reopened(warehouse)).awaitTermination()
+    load_landing_files(str(tmp_path), warehouse.reopened()).awaitTermination()
 
     assert rows(warehouse.read("landed_titles").select("show_id")) == [("s1",), ("s1",), ("s3",)]
     assert rows(warehouse.read("landed_files").drop("export_date")) == [
@@ -100,6 +103,33 @@ def test_only_good_files_land_and_each_once(warehouse, tmp_path):
     ]
 
 
+def test_empty_and_hidden_files_are_logged_once_as_not_loaded(warehouse, tmp_path):
+    folder = tmp_path / "export_date=2025-01-02"
+    write_export(folder, [title("s1")], "_b.csv")
+    load_landing_files(str(tmp_path), warehouse).awaitTermination()
+    (folder / "empty.csv").touch()
+    write_export(folder, [title("s2")], "{a}[1] 100%.csv")
+    load_landing_files(str(tmp_path), warehouse).awaitTermination()
+
+    assert rows(warehouse.read("landed_files").drop("export_date")) == [
+        ("_b.csv", False, 0, 0, False),
+        ("empty.csv", False, 0, 0, False),
+        ("{a}[1] 100%.csv", True, 1, 0, True),
+    ]
+
+
+def test_files_in_parts_are_taken_whole_once_their_markers_come(spark, warehouse, data_dir, tmp_path):
+    restored, landing = tmp_path / "restored", tmp_path / "landing"
+    restore_exports(read_input(spark, data_dir, "export_lines"), str(restored), max_lines=10)
+    shutil.copytree(restored, landing, ignore=shutil.ignore_patterns(f"{COMPLETE}=*"))
+    load_landing_files(str(landing), warehouse).awaitTermination()
+    assert warehouse.read("landed_files").isEmpty()
+
+    shutil.copytree(restored, landing, dirs_exist_ok=True)
+    load_landing_files(str(landing), warehouse).awaitTermination()
+    assert_matches_sql(warehouse.read("landed_files"), data_dir, "stream_csv_files")
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches_by_a_running_query(spark, warehouse, tmp_path):
     for number in range(3):
         pq.write_table(as_arrow("raw_titles", [title(f"s{number}")]), tmp_path / f"{number}.parquet")
