@@ -53,7 +53,8 @@ def spanning_links(
             edges = _spanning_forest(np.concatenate([_spanning_forest(found) for found in links], axis=1))
             yield pa.record_batch(list(edges.view(np.int64)), ["src", "dst"])
 
-    return map_rows(link_pages, _page_pairs(pages, max_distance), "src long, dst long")
+    # A retried task may choose another forest. Storing them keeps a later shuffle from mixing parts of two.
+    return materialize(map_rows(link_pages, _page_pairs(pages, max_distance), "src long, dst long"))
 
 
 def _enough_leading_blocks(n_pages: float, max_distance: int) -> int:

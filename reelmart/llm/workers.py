@@ -75,7 +75,7 @@ def _prepare(spark: SparkSession) -> None:
     if context.applicationId not in _supplied_applications:
         archive = Location(spark, f"{lasting_path(spark, 'library')}.zip")
         archive.write_bytes(_zipped_library())
-        context.addPyFile(archive.path)
+        context.addPyFile(archive.absolute())
         _supplied_applications.add(context.applicationId)
 
 
