@@ -5,7 +5,7 @@ whatever their names, and an empty table stays empty.
 """
 
 from collections.abc import Iterator, Mapping
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +24,8 @@ from reelmart.llm.workers import decoded, map_column
 # One id of the packed form, which training loaders map straight into memory.
 PACKED_ID = np.dtype("<u4")
 
+_PIECES_AT_ONCE = 1 << 17
+
 
 class BytePairTokenizer:
     """A vocabulary of ranked tokens, and the pattern that cuts texts into separately encoded pre-tokens."""
@@ -39,10 +41,17 @@ class BytePairTokenizer:
     def broadcast(self) -> Broadcast:
         return SparkSession.active().sparkContext.broadcast(self)
 
-    def split(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The pre-tokens of all texts, and how many each text has."""
-        pieces = [self.pattern.findall(text, concurrent=False) for text in texts]
-        return list(chain.from_iterable(pieces)), np.fromiter(map(len, pieces), np.int64, len(pieces))
+    def split(self, texts: list[str]) -> Iterator[tuple[list[str], np.ndarray]]:
+        """The pre-tokens of a slab's texts, and how many of them each text has. One long text gives several batches."""
+        if len(texts) > 1:
+            pieces = [self.pattern.findall(text, concurrent=False) for text in texts]
+            yield list(chain.from_iterable(pieces)), np.fromiter(map(len, pieces), np.int64, len(pieces))
+            return
+        matches, n_pieces = self.pattern.finditer(texts[0], concurrent=False), _PIECES_AT_ONCE
+        while n_pieces == _PIECES_AT_ONCE:
+            batch = [match.group() for match in islice(matches, _PIECES_AT_ONCE)]
+            n_pieces = len(batch)
+            yield batch, np.array([n_pieces])
 
     def piece_encoder(self) -> Memo:
         """A function from pre-tokens to their lists of ids, which merges a pre-token only when it is new to it."""
@@ -59,9 +68,12 @@ def encode(text: Column | str, tokenizer: BytePairTokenizer, packed: bool = Fals
     def encode_texts(slabs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_pieces = shared.value.piece_encoder()
         for slab in slabs:
-            pieces, n_pieces = shared.value.split(decoded(slab))
-            piece_ids = encode_pieces(pieces)
-            ids, n_ids = piece_ids.flatten(), run_sums(piece_ids.value_lengths().to_numpy(), n_pieces)
+            batches, n_ids = [], 0
+            for pieces, n_pieces in shared.value.split(decoded(slab)):
+                piece_ids = encode_pieces(pieces)
+                batches.append(piece_ids.flatten())
+                n_ids += run_sums(piece_ids.value_lengths().to_numpy(), n_pieces)
+            ids = pa.concat_arrays(batches)
             yield _pack(ids, n_ids) if packed else lists(ids, n_ids)
 
     return map_column(encode_texts, utf8(text), "binary" if packed else "array<int>")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from reelmart.llm.arrays import chunk_starts, offsets, owners, ranges, scrambled
-from reelmart.llm.words import LETTERS_AND_DIGITS, Words
+from reelmart.llm.words import LETTERS_AND_DIGITS, Words, stretches
 
 
 class Match(NamedTuple):
@@ -74,19 +74,34 @@ class ContainmentIndex:
 
     def search(self, texts: list[str]) -> list[list[Match]]:
         """For each text, the items that it contains to the threshold, with their exact containment."""
-        words = Words(texts, LETTERS_AND_DIGITS)
-        candidates: dict[int, set[int]] = {}
-        for text, item in self._collisions(words):
-            candidates.setdefault(text, set()).add(item)
-
-        matches: list[list[Match]] = [[] for _ in texts]
-        for text, items in candidates.items():
-            present = self._shingles(words.of_text(text))
-            for item in items:
-                wanted = self._shingles(self._texts[item].split())
-                if (containment := len(wanted & present) / len(wanted)) >= self._threshold:
-                    matches[text].append(Match(self._ids[item], containment))
-        return matches
+        candidates: list[set[int]] = [set() for _ in texts]
+        for words in self._overlapping_stretches(texts):
+            for text, item in self._collisions(words):
+                candidates[text].add(item)
+        return [self._verified(text, items) if items else [] for text, items in zip(texts, candidates)]
+
+    def _verified(self, text: str, items: set[int]) -> list[Match]:
+        wanted = {item: self._shingles(self._texts[item].split()) for item in items}
+        absent = set().union(*wanted.values())
+        for words in self._overlapping_stretches([text]):
+            absent -= self._shingles(words.of_text(0))
+        matches = (Match(self._ids[item], len(shingles - absent) / len(shingles)) for item, shingles in wanted.items())
+        return [match for match in matches if match.containment >= self._threshold]
+
+    def _overlapping_stretches(self, texts: list[str]) -> Iterator[Words]:
+        """The words of the texts. A long one comes in stretches that overlap by one shingle, so that none is lost."""
+        if len(texts) > 1:
+            yield Words(texts, LETTERS_AND_DIGITS)
+            return
+        carried, is_short = "", True
+        for _, (stretch,) in stretches(texts):
+            words = Words([f"{carried} {stretch}"], LETTERS_AND_DIGITS)
+            carried = " ".join(words.of_text(0)[-self._shingle_words :])
+            if words.counts[0] >= self._shingle_words:
+                is_short = False
+                yield words
+        if is_short:
+            yield words
 
     def _collisions(self, words: Words) -> Iterator[tuple[int, int]]:
         """The texts and items for which some window and the item have the same least value in some permutation."""

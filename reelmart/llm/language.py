@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import lists, owners, structs
 from reelmart.llm.corpus import utf8
 from reelmart.llm.crf import WordTagger
-from reelmart.llm.words import LETTERS, Words
+from reelmart.llm.words import LETTERS, Words, stretches
 from reelmart.llm.workers import decoded, map_column
 
 UNDETERMINED = "und"
@@ -66,21 +66,21 @@ class LanguageModel:
         return map_column(label_words, utf8(text), LANGUAGE_TYPE)
 
     def _label(self, texts: list[str]) -> pa.Array:
-        words = Words([text if self.languages and _LETTER.search(text) else "" for text in texts], LETTERS)
-        marginals, text = self.tagger.marginals(words), owners(words.counts)
-        expected_words = np.array([np.bincount(text, column, len(texts)) for column in marginals.T])
-        shares = (expected_words / np.maximum(words.counts, 1)).round(6)
-        names = pa.array([*self.languages, UNDETERMINED])
-
-        best = marginals.argmax(axis=1)
-        edges = np.flatnonzero(np.diff(text * len(names) + best, prepend=-1, append=-1))
-        first, last = edges[:-1], edges[1:] - 1
-        origin = words.text_starts[text[first]]
-        spans = structs(lang=names.take(best[first]), start=words.starts[first] - origin, end=words.ends[last] - origin)
+        expected_words, runs = np.zeros((len(self.tagger.transitions), len(texts))), []
+        for offset, parts in stretches([text if self.languages and _LETTER.search(text) else "" for text in texts]):
+            words = Words(parts, LETTERS)
+            marginals, text = self.tagger.marginals(words), owners(words.counts)
+            expected_words += [np.bincount(text, column, len(texts)) for column in marginals.T]
+            shift = offset - words.text_starts[text]
+            runs.append(_joined_runs(text, marginals.argmax(axis=1), words.starts + shift, words.ends + shift))
+
+        names, n_words = pa.array([*self.languages, UNDETERMINED]), expected_words.sum(axis=0)
+        shares = (expected_words / np.maximum(n_words, 1)).round(6)
+        text, label, start, end = _joined_runs(*np.concatenate(runs, axis=1))
         return structs(
-            lang=names.take(np.where(words.counts > 0, shares.argmax(axis=0), len(self.languages))),
+            lang=names.take(np.where(n_words > 0, shares.argmax(axis=0), len(self.languages))),
             score=shares.max(axis=0),
-            spans=lists(spans, np.bincount(text[first], minlength=len(texts))),
+            spans=lists(structs(lang=names.take(label), start=start, end=end), np.bincount(text, minlength=len(texts))),
         )
 
 
@@ -89,6 +89,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MI
     return docs.where(model.identify("text")["score"] >= min_score)
 
 
+def _joined_runs(text: np.ndarray, label: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The same four rows, with neighbours of one text and one label joined."""
+    edges = np.flatnonzero(np.diff(text * MAX_LANGUAGES + label, prepend=-1, append=-1))
+    return np.stack([text[edges[:-1]], label[edges[:-1]], start[edges[:-1]], end[edges[1:] - 1]])
+
+
 def _sample(docs: DataFrame, n_rows: int, n_chars: int) -> list[tuple[str, str]]:
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(F.isnotnull("lang"))
     sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))

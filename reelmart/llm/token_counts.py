@@ -97,8 +97,9 @@ def count_tokens(text: Column | str, tokenizer: BytePairTokenizer) -> Column:
     def build_trees(slabs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_pieces = shared.value.piece_encoder()
         for slab in slabs:
-            pieces, n_pieces = shared.value.split(decoded(slab))
-            trees = list(map(TokenTree.of_pieces, np.split(_sizes(pieces, encode_pieces), offsets(n_pieces)[1:-1])))
+            batches = ((_sizes(pieces, encode_pieces), n) for pieces, n in shared.value.split(decoded(slab)))
+            sizes, n_pieces = zip(*batches)
+            trees = list(map(TokenTree.of_pieces, np.split(np.concatenate(sizes), offsets(sum(n_pieces))[1:-1])))
             yield structs(n_tokens=[tree.total(TOKENS) for tree in trees], tree=[tree.to_bytes() for tree in trees])
 
     return map_column(build_trees, utf8(text), "struct<n_tokens: long, tree: binary>")

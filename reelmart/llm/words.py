@@ -1,6 +1,7 @@
 """Finding and hashing the words of many texts at once, in any script and regardless of letter case."""
 
 import sys
+from collections.abc import Iterator
 from functools import cache, cached_property
 
 import numpy as np
@@ -17,7 +18,10 @@ SCRIPTS = {name: rf"\p{{{name}}}" for name in _SINGLE_SCRIPTS.split()} | {"Han":
 OTHER_SCRIPT = "Other"
 
 CODE_POINT_BITS = np.uint64(21)
+STRETCH_CHARS = 1 << 20
+
 _SEPARATOR = ord(" ")
+_REST_OF_WORD = regex.compile(f"{LETTERS_AND_DIGITS}*")
 
 
 class Words:
@@ -49,6 +53,18 @@ class Words:
         return self.chars[self.text_starts[index] : self.text_starts[index + 1]].tobytes().decode("utf-32-le").split()
 
 
+def stretches(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """All texts of a slab at once, or its one long text bit by bit, cut between words, with each bit's position."""
+    if len(texts) > 1 or len(texts[0]) <= STRETCH_CHARS:
+        yield 0, texts
+        return
+    (text,), start = texts, 0
+    while start < len(text):
+        end = _REST_OF_WORD.match(text, min(start + STRETCH_CHARS, len(text))).end()
+        yield start, [text[start:end]]
+        start = end
+
+
 def main_scripts(texts: list[str]) -> list[str]:
     """The script in which most letters of each text are written; the first of ``SCRIPTS`` in a tie or without any."""
     names = [*SCRIPTS, OTHER_SCRIPT]

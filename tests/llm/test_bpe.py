@@ -30,7 +30,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def ids_of(tokenizer, text):
-    return tokenizer.piece_encoder()(tokenizer.split([text])[0]).flatten().to_pylist()
+    pieces = [piece for batch, _ in tokenizer.split([text]) for piece in batch]
+    return tokenizer.piece_encoder()(pieces).flatten().to_pylist()
 
 
 def test_the_leftmost_pair_of_the_lowest_rank_merges_first():

@@ -61,6 +61,13 @@ def test_an_item_shorter_than_a_shingle_matches_only_itself():
     assert search([(1, "Yes, two"), (2, "?!")], ["yes two", "yes two of them", "?!"]) == [[(1, 1.0)], [], []]
 
 
+def test_no_shingle_is_lost_or_made_up_where_a_long_text_is_cut(monkeypatch):
+    monkeypatch.setattr("reelmart.llm.words.STRETCH_CHARS", 11)
+    items = [(1, prose(30, 1)), (2, "just three words"), (3, "just three")]
+    assert search(items, [f"just three words{'.' * 40} {items[0][1]}{' ' * 40}"]) == [[(1, 1.0)]]
+    assert search(items, [f"just three{'.' * 40}words{' ' * 40}"]) == [[(2, 1.0)]]
+
+
 def test_a_benchmark_in_several_blocks_gives_the_same_result(spark):
     items = [(number, prose(20, number)) for number in range(12)]
     texts = [f"{prose(30, -n)} {items[n][1]} {items[(5 * n) % 12][1]}" for n in range(1, 12)] + [prose(30, 99), None]

@@ -63,6 +63,13 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert (found.lang, found.score) == ("de", pytest.approx(0.7, abs=0.01))
 
 
+def test_spans_go_on_where_a_long_text_is_cut(model, monkeypatch):
+    text = f"{prose(90, 1)} {prose(90, 2, 'ru')}"
+    whole = model._label([text]).field("spans")
+    monkeypatch.setattr("reelmart.llm.words.STRETCH_CHARS", 100)
+    assert model._label([text]).field("spans") == whole and len(whole.flatten()) == 2
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     found = column_values(spark, [None, "", " 12 ?!", "\u0301"], model.identify)
     assert list(map(tuple, found)) == [("und", 0.0, [])] * 4
