@@ -49,6 +49,7 @@ _MARKED_AT = _bracketed(f"@|{AT_NAMES}") + rf"|_(?i:{AT_NAMES})_| (?:@|AT) "
 _DISGUISED_DOT = rf"{_MARKED_DOT}| (?i:\.|{DOT_NAMES}) "
 _LABEL = "[A-Za-z0-9-]+"
 
+_ASCII = re.compile(r"[\x00-\x7f]+")
 _NON_ASCII = re.compile(r"[^\x00-\x7f]")
 _DIGIT = rf"(?:[0-9]|(?:{'|'.join(_DIGITS)})\b)"
 _NUMBER = re.compile(
@@ -64,9 +65,7 @@ _SIGN = re.compile(
 
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Turn wide, styled and lookalike characters and the digits of any script into ASCII, and drop invisible ones."""
-    if text.isascii():
-        return
-    disguises = "".join(char for char in set(_NON_ASCII.findall(text)) if _plain(char) != char)
+    disguises = {char for char in set(_ASCII.sub("", text)) if _plain(char) != char}
     if disguises:
         for match in _NON_ASCII.finditer(text):
             if match.group() in disguises:

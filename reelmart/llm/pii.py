@@ -30,11 +30,17 @@ PHONE_DIGITS = range(10, 16)
 _MAILBOX = re.compile(r"[A-Za-z0-9._%+-]*")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMERIC_STRETCH = re.compile(r"[0-9+][ ().0-9+-]{6,}")
 _DIGIT = re.compile(r"[0-9]")
 
+# Where numbers have run together, only these layouts still tell where one of them ends.
+_USUAL_LAYOUTS = {
+    "card": re.compile(r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:-[0-9]{4}){3})(?![0-9])"),
+    "phone": re.compile(r"\+(?:[0-9][ ().-]*){9}[0-9]+(?:-[0-9]+)*"),
+}
+
 
 class Span(NamedTuple):
     kind: str
@@ -46,7 +52,8 @@ class Span(NamedTuple):
 def personal_data(text: Column | str) -> Column:
     """The spans of personal data in a whole text, by start and then in the order of ``KINDS``.
 
-    A span is ``disguised`` if it shows only after deobfuscation. Spans may overlap.
+    A span is ``disguised`` if the plain patterns miss it: it shows only after deobfuscation, or it stands so close
+    to another number that they read as one. Spans may overlap.
     """
     return _for_each_text(_spans, text, SPANS_TYPE)
 
@@ -74,9 +81,10 @@ def _for_each_text(compute: Callable[[str], object], text: Column | str, data_ty
 def _spans(text: str) -> list[Span]:
     spans = set(_detect(text))
     normalised = Normalised(text)
-    if (plain := normalised.text) != text:
-        revealed = (Span(kind, *normalised.source_range(start, end)) for kind, start, end, _ in _detect(plain))
-        spans |= {span._replace(disguised=True) for span in revealed if span not in spans}
+    if normalised.text != text:
+        for kind, start, end, _ in _detect(normalised.text):
+            if (span := Span(kind, *normalised.source_range(start, end))) not in spans:
+                spans.add(span._replace(disguised=True))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
@@ -95,13 +103,16 @@ def _redacted(text: str) -> str:
 
 
 def _detect(text: str) -> Iterator[Span]:
-    """For each kind the leftmost matches that do not overlap, without those that fail the kind's test."""
+    """For each kind the leftmost matches that do not overlap and pass its test, and what the others hide."""
     yield from _emails(text)
     for stretch in _NUMERIC_STRETCH.finditer(text):
         for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
             for match in pattern.finditer(text, *stretch.span()):
                 if is_valid(match.group()):
                     yield Span(kind, *match.span())
+                elif kind in _USUAL_LAYOUTS:
+                    inner = _USUAL_LAYOUTS[kind].finditer(text, *match.span())
+                    yield from (Span(kind, *found.span(), disguised=True) for found in inner if is_valid(found.group()))
 
 
 def _emails(text: str) -> Iterator[Span]:
