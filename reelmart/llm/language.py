@@ -85,7 +85,12 @@ class LanguageModel:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents in which one language has at least ``min_score`` of the words. Those without a letter go."""
+    """The documents in which one language has at least ``min_score`` of the words.
+
+    Those without a letter go. A model that has learned no language has no grounds to reject any others.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER.pattern))
     return docs.where(model.identify("text")["score"] >= min_score)
 
 

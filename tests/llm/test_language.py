@@ -86,6 +86,13 @@ def test_odd_rows(spark):
 def test_a_model_with_nothing_to_learn_from_determines_nothing(spark, labelled):
     untaught = LanguageModel.fit(documents(spark, labelled))
     assert [found.lang for found in column_values(spark, ["some words"], untaught.identify)] == ["und"]
+    assert rows(keep_identified(documents(spark, ["words", "123", None]), untaught).select("text")) == [("words",)]
+
+
+def test_a_text_in_which_no_language_has_half_the_words_is_rejected(spark, model):
+    mixed = " ".join(prose(30, 1, lang) for lang in SYLLABLES)
+    docs = documents(spark, [mixed, f"{mixed} {prose(40, 2)}"])
+    assert rows(keep_identified(docs, model).select("doc_id")) == [(1,)]
 
 
 def test_the_model_does_not_depend_on_order_or_partitioning(spark, model):
