@@ -18,6 +18,7 @@ from reelmart.llm.language import LanguageModel, keep_identified
 from reelmart.llm.pii import redact
 from reelmart.llm.simhash import drop_near_duplicates
 from reelmart.llm.vocabularies import BYTE_RANKS, tokenizer_file
+from reelmart.sources.files import TemporaryFolder
 from reelmart.sources.scratch import materialize, scratch_path, scratch_scope
 
 
@@ -25,7 +26,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents in which one learned language has at least half of the words.
 
     Texts that are null, empty or without a letter go. A null ``lang`` only keeps a row from teaching the model;
-    if no row has one, nothing can be identified and nothing stays. Repeated rows stay or go together.
+    if no row has one, every text with a letter stays. Repeated rows stay or go together.
     """
     return keep_identified(docs, LanguageModel.fit(docs))
 
@@ -65,11 +66,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the documents of a data folder. Only the last result is left on storage."""
-    docs, result = read_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
-    with scratch_scope(spark):
-        paths = [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), result]
-        for (_, stage), path in zip(STAGES, paths):
-            with scratch_scope(spark):
-                docs = materialize(stage(spark, docs, sf_dir), path)
+    """Apply the ``STAGES`` to the documents of a data folder. A stage's copy is removed once the next is written."""
+    docs, spent = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, scratch_path(spark, name))
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), f"{folder.path}/rows")
+        if spent:
+            spent.remove()
+        spent = folder
     return docs
