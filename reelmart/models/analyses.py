@@ -122,14 +122,10 @@ def acquisition_lag_by_decade(catalogue: Catalogue) -> DataFrame:
 
 
 def _lag_by_period(titles: DataFrame, period: Column) -> DataFrame:
-    """Lags take few values, so the exact median comes from a histogram rather than from the titles."""
-    histogram = titles.groupBy(period.alias("release_decade"), lag_years().alias("lag")).count()
-    return (
-        histogram.where(F.col("lag").isNotNull())
-        .groupBy("release_decade")
-        .agg(
-            F.sum("count").alias("titles"),
-            F.round(F.sum(F.col("lag") * F.col("count")) / F.sum("count"), 1).alias("avg_lag_years"),
-            F.percentile("lag", 0.5, F.col("count")).alias("median_lag_years"),
-        )
+    """Lags take few values, and Spark sums a count for each before the shuffle, so the exact median is cheap."""
+    lags = titles.select(period.alias("release_decade"), lag_years().alias("lag")).where(F.isnotnull("lag"))
+    return lags.groupBy("release_decade").agg(
+        F.count("*").alias("titles"),
+        F.round(F.sum("lag") / F.count("*"), 1).alias("avg_lag_years"),
+        F.median("lag").alias("median_lag_years"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.sets import union_all
 from reelmart.operators.skew import SALT, HotKeys
-from reelmart.sources.scratch import materialize, scratch_path
+from reelmart.sources.scratch import materialize, materialize_measuring, scratch_path
 
 ITERATIONS_PER_WRITE = 5
 
@@ -61,8 +61,8 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
             if recent:
                 # An item next to one of the latest step is new, or from that step or the one before.
                 items = items.join(union_all(recent), "item", "left_anti")
-            reached = materialize(items, f"{folder}/{step}")
-            if reached.isEmpty():
+            reached, size = materialize_measuring(items, f"{folder}/{step}", n_items=F.count("*"))
+            if size["n_items"] == 0:
                 break
             recent = [*recent[-1:], reached]
             frontier = by_item.join(reached, "item").groupBy("member").agg(F.min(F.array_min("values")).alias("value"))

@@ -56,11 +56,11 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measuring(rows: DataFrame, path: str | None = None, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, and the values of some aggregates, which the same job works out as it writes."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return stored, observation.get
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(observed, path), observation.get
 
 
 def _new_path(folder: TemporaryFolder, label: str) -> str:

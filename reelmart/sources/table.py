@@ -33,7 +33,7 @@ class MissingTableError(LookupError):
 
 
 class Table:
-    """A stored table. After each write, ``publish`` is given the SQL that reads it, for a view of that name.
+    """A stored table. After each write it is handed to ``publish``, which makes it known to SQL.
 
     A write may carry a ``tag``, such as the number of a micro-batch. Repeating the latest write
     under the same tag does nothing, so a job can safely redo its last step after a crash.
@@ -46,7 +46,7 @@ class Table:
         namespace: str,
         name: str,
         key: Sequence[str] = (),
-        publish: Callable[[str], None] | None = None,
+        publish: Callable[["Table"], None] | None = None,
     ):
         self.spark = spark
         self.namespace = namespace
@@ -119,12 +119,16 @@ class Table:
         copy, _ = self._current()
         return [f"{self._location.path}/{name}" for name in self._location.names() if name < copy]
 
+    def sql(self) -> str:
+        """A query for the rows that the table holds now, which depends on nothing in this session."""
+        copy, increments = self._current()
+        scans = {part: f"parquet.`{self._location.path}/{copy}/{part}`" for part in ("rows", "increments")}
+        return self._definition(copy, increments).format(**scans)
+
     def register(self) -> None:
-        """Publish the SQL for the current rows."""
+        """Point the table's name in SQL at the current rows."""
         if self._publish:
-            copy, increments = self._current()
-            scans = {part: f"parquet.`{self._location.path}/{copy}/{part}`" for part in ("rows", "increments")}
-            self._publish(self._definition(copy, increments).format(**scans))
+            self._publish(self)
 
     def _next_copy(self, tag: str = "") -> str:
         return _next_name(self._location.names(), tag)

@@ -1,7 +1,7 @@
 """A warehouse: the tables under one folder and the views on them, all addressed by name."""
 
 import uuid
-from functools import cache, partial
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,8 +124,8 @@ class Warehouse:
         """A table of the layout, whether or not it has been written."""
         if name not in self._tables:
             namespace = _NAMESPACES[name]
-            folder, key, publish = f"{self.root}/{namespace}", LAYOUT[namespace][name], partial(self.define_view, name)
-            self._tables[name] = Table(self.spark, folder, self.prefix + namespace, name, key, publish)
+            folder, key = f"{self.root}/{namespace}", LAYOUT[namespace][name]
+            self._tables[name] = Table(self.spark, folder, self.prefix + namespace, name, key, self._publish)
         return self._tables[name]
 
     def stored_tables(self) -> list[Table]:
@@ -156,6 +156,12 @@ class Warehouse:
             self.spark.sql(create, at=f"{self.root}/{namespace}")
         self.spark.sql(f"CREATE OR REPLACE {'' if self.in_catalog else 'TEMP'} VIEW {self.sql_name(name)} AS {query}")
 
+    def _publish(self, table: Table) -> None:
+        if self.in_catalog:
+            self.define_view(table.name, table.sql())
+        else:
+            table.read().createOrReplaceTempView(self.sql_name(table.name))
+
 
 @cache
 def session_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
