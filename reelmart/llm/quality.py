@@ -20,8 +20,9 @@ from reelmart.sources.scratch import materialize
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# Entropy rises with the length of a text. It is judged against the most that this many tokens, or fewer, can have.
-ENTROPY_TOKENS = 256
+# From this many tokens on, a text's measures count as settled. A shorter text gets wider bands, as its measures vary
+# more by chance, and its entropy is judged against the most that so few tokens can have.
+SETTLED_TOKENS = 256
 
 _BINS_PER_UNIT = 200
 _LARGEST_BINNED = 20
@@ -35,11 +36,11 @@ class BandRule:
     document's script. If the script has too few as well, only the base rules apply.
     """
 
-    spreads: float = 4.0
+    spreads: float = 3.5
     min_documents: int = 50
-    chars_per_token_margin: float = 0.8
+    chars_per_token_margin: float = 0.25
     fallback_share_margin: float = 0.1
-    relative_entropy_margin: float = 0.25
+    relative_entropy_margin: float = 0.125
 
 
 def judge_quality(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], rule: BandRule = BandRule()) -> DataFrame:
@@ -66,8 +67,9 @@ def judge_quality(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], rule:
     applying = F.coalesce("lang_bands", "script_bands")
 
     def reason(judged: Column, band: Column) -> Column:
-        too_low = judged["bounded_below"] & (judged["value"] < band["low"])
-        too_high = judged["bounded_above"] & (judged["value"] > band["high"])
+        deviation = (judged["value"] - band["median"]) * judged["certainty"]
+        too_low = judged["bounded_below"] & (deviation < -band["reach"])
+        too_high = judged["bounded_above"] & (deviation > band["reach"])
         return F.concat(judged["measure"], F.when(too_low, " too low").when(too_high, " too high"))
 
     reasons = F.array_compact(F.zip_with(values, F.coalesce(applying["bands"], F.array()), reason))
@@ -83,22 +85,24 @@ def judge_quality(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], rule:
 
 
 def _judged_values(vocabularies: list[str], rule: BandRule) -> Column:
-    """An array of each banded ``measure`` of a row: its ``value``, its ``margin``, and the sides that reject."""
+    """An array of each banded ``measure`` of a row: ``value``, ``margin``, the sides that reject, and ``certainty``."""
+    fields = ("measure", "value", "margin", "bounded_below", "bounded_above", "certainty")
     judged = []
     for name in vocabularies:
         fertility = F.col("fertility")[name]
-        most_entropy = F.log2(F.least(F.greatest(fertility["n_tokens"], F.lit(2)), F.lit(ENTROPY_TOKENS)))
-        judged += [
+        n_tokens = F.least(F.greatest(fertility["n_tokens"], F.lit(2)), F.lit(SETTLED_TOKENS))
+        for parts in (
             (f"{name} chars_per_token", fertility["chars_per_token"], rule.chars_per_token_margin, True, True),
             (f"{name} fallback_share", fertility["fallback_share"], rule.fallback_share_margin, False, True),
-            (f"{name} entropy", fertility["entropy"] / most_entropy, rule.relative_entropy_margin, True, False),
-        ]
-    fields = ("measure", "value", "margin", "bounded_below", "bounded_above")
-    return F.array(*(F.struct(*(F.lit(part).alias(field) for field, part in zip(fields, parts))) for parts in judged))
+            (f"{name} entropy", fertility["entropy"] / F.log2(n_tokens), rule.relative_entropy_margin, True, False),
+        ):
+            named = zip(fields, (*parts, F.sqrt(n_tokens / SETTLED_TOKENS)))
+            judged.append(F.struct(*(F.lit(part).alias(field) for field, part in named)))
+    return F.array(*judged)
 
 
 def _bands(rows: DataFrame, values: Column, rule: BandRule) -> DataFrame:
-    """For each ``kind`` of group and its ``name``, an array of the ``low`` and ``high`` end for each value."""
+    """For each ``kind`` of group and its ``name``, an array of the ``median`` and ``reach`` of each value."""
     binned = F.round(F.least(F.col("judged.value"), F.lit(_LARGEST_BINNED)) * _BINS_PER_UNIT) / _BINS_PER_UNIT
     points = rows.select("lang", "script", F.posexplode(values).alias("position", "judged"))
     histograms = points.groupBy("lang", "script", "position", "judged.margin", binned.alias("value")).count()
@@ -110,5 +114,5 @@ def _bands(rows: DataFrame, values: Column, rule: BandRule) -> DataFrame:
 
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     reach = F.greatest(rule.spreads * (upper - lower), "margin")
-    band = F.struct("position", (median - reach).alias("low"), (median + reach).alias("high"))
+    band = F.struct("position", median.alias("median"), reach.alias("reach"))
     return large.groupBy("kind", "name").agg(F.sort_array(F.collect_list(band)).alias("bands"))

@@ -86,3 +86,5 @@ def test_report_on_the_sample_corpus(spark, sample_data):
     assert not any(row.kept for row in result if row.base_failed)
     plain_prose = [row.kept for row in result if not row.base_failed and row.n_symbols == 0]
     assert sum(plain_prose) > 0.99 * len(plain_prose)
+    littered = [row.kept for row in result if not row.base_failed and row.n_symbols > 2 * row.n_words]
+    assert sum(littered) < 0.2 * len(littered)
