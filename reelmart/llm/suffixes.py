@@ -16,7 +16,7 @@ _BLOCK = 1 << 15
 
 
 class Fragments(NamedTuple):
-    """Runs of windows, from ``start`` up to ``end`` in text number ``text``, around one occurrence of an anchor."""
+    """Runs of windows, from ``start`` up to ``end`` in text number ``text``, that have the same ``anchor``."""
 
     text: np.ndarray
     start: np.ndarray
@@ -25,21 +25,28 @@ class Fragments(NamedTuple):
 
 
 def cut_at_anchors(texts: list[bytes], length: int, gram: int) -> Fragments:
-    """Put every window of every text into one fragment. No fragment holds two equal windows."""
-    data = b"".join(texts)
+    """Put every window of every text into one fragment. An anchor with two equal windows gets two fragments or more.
+
+    A fragment begins where the anchor changes, and where it comes again. In periodic text it comes again all the
+    time, so after the first such cut there is only one in each span of anchor positions.
+    """
+    data, span = b"".join(texts), length - gram + 1
     bounds = offsets([len(text) for text in texts])
-    positions, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    positions, anchors, last_cell = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], -1
     for first in range(0, len(data) - length + 1, _BLOCK):
         before = min(first, 1)
         hashes = _gram_hashes(data[first - before : first + _BLOCK + length - 1], gram)
-        smallest = _sliding_minima(hashes, length - gram + 1)
-        begins = smallest == hashes[length - gram :]
-        begins[1:] |= smallest[1:] != smallest[:-1]
-        begins, smallest = begins[before:], smallest[before:]
-        low, high = np.searchsorted(bounds, [first, first + len(begins)])
-        begins[bounds[low:high] - first] = True
-        positions.append(np.flatnonzero(begins) + first)
-        anchors.append(smallest[begins])
+        smallest = _sliding_minima(hashes, span)
+        changes, recurs = np.append(True, smallest[1:] != smallest[:-1])[before:], smallest == hashes[span - 1 :]
+        low, high = np.searchsorted(bounds, [first, first + len(changes)])
+        changes[bounds[low:high] - first] = True
+
+        events = np.flatnonzero(changes | recurs[before:])
+        in_text = events + first - bounds[np.searchsorted(bounds, events + first, "right") - 1]
+        cells = np.append(last_cell, np.where(changes[events], -1, in_text // span))
+        cuts, last_cell = events[changes[events] | (cells[1:] != cells[:-1])], cells[-1]
+        positions.append(cuts + first)
+        anchors.append(smallest[cuts + before])
 
     start, anchor = np.concatenate(positions), np.concatenate(anchors).view(np.int64)
     text = np.searchsorted(bounds, start, "right") - 1
