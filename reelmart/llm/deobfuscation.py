@@ -53,7 +53,7 @@ _ASCII = re.compile(r"[\x00-\x7f]+")
 _NON_ASCII = re.compile(r"[^\x00-\x7f]")
 _DIGIT = rf"(?:[0-9]|(?:{'|'.join(_DIGITS)})\b)"
 _NUMBER = re.compile(
-    rf"(?<!\w)(?:(?:{PLUS_NAMES}) )?{_DIGIT}(?:(?:{_DISGUISED_DOT}|[ ,.()-]{{0,3}}){_DIGIT}){{{MIN_DIGITS - 1},}}"
+    rf"(?<!\w)(?:(?:{PLUS_NAMES}) )?{_DIGIT}(?:(?:{_DISGUISED_DOT}|[ ,.()-]{{0,3}}){_DIGIT}){{{MIN_DIGITS - 1},}}+"
 )
 _WORD_IN_NUMBER = re.compile(r"[ ,-]*([^\W\d_]+)(?:[ ,-]+(?=[0-9]))?")
 _SIGN_HINT = re.compile(rf"[\[({{<_]| (?:[@.]|AT|(?i:{DOT_NAMES})) ")

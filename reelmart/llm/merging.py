@@ -1,6 +1,7 @@
 """Byte-pair merging of many pre-tokens at once, as rows of padded matrices."""
 
 import heapq
+from array import array
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -103,7 +104,7 @@ class Merger:
             merged = ranks[np.arange(len(tokens)), best]
             active = merged != NONE
             finished[origins[~active], : tokens.shape[1]] = tokens[~active]
-            tokens, ranks, origins, best, merged = (array[active] for array in (tokens, ranks, origins, best, merged))
+            tokens, ranks, origins, best, merged = (part[active] for part in (tokens, ranks, origins, best, merged))
 
             moves_left = np.arange(tokens.shape[1] - 1) > best[:, None]
             tokens = np.where(moves_left, tokens[:, 1:], tokens[:, :-1])
@@ -117,20 +118,23 @@ class Merger:
     def _merge_long(self, piece: bytes) -> list[int]:
         """The same merges by way of a heap, because a matrix row costs the square of its length."""
         size, ranks = len(piece), self.ranks
-        end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-        heap: list[tuple[int, int, int, int]] = []
+        end_of, start_before = array("i", range(1, size + 1)), array("i", range(-1, size))
 
-        def offer(start: int) -> None:
-            if start >= 0 and (middle := end_of[start]) < size:
-                if (rank := ranks.get(piece[start : end_of[middle]])) is not None:
-                    heapq.heappush(heap, (rank, start, middle, end_of[middle]))
+        def entry(start: int) -> int | None:
+            """The rank and position of the pair that begins with the token at ``start``, as one number."""
+            if start < 0 or not 0 < end_of[start] < size:
+                return None
+            rank = ranks.get(piece[start : end_of[end_of[start]]])
+            return None if rank is None else rank * size + start
 
-        for position in range(size):
-            offer(position)
+        heap = sorted(pair for pair in map(entry, range(size)) if pair is not None)
         while heap:
-            _, start, middle, end = heapq.heappop(heap)
-            if end_of[start] == middle and end_of[middle] == end:
-                end_of[start], end_of[middle], start_before[end] = end, 0, start
-                offer(start_before[start])
-                offer(start)
+            best = heapq.heappop(heap)
+            if entry(start := best % size) == best:
+                middle = end_of[start]
+                end_of[start], end_of[middle] = end_of[middle], 0
+                start_before[end_of[start]] = start
+                for pair in (entry(start_before[start]), entry(start)):
+                    if pair is not None:
+                        heapq.heappush(heap, pair)
         return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]

@@ -12,9 +12,9 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, SparkSession
 
 from reelmart.llm.arrays import Memo, lists, offsets, owners, ranges, run_sums, structs
@@ -28,6 +28,7 @@ REPEAT_WORDS = 8
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_WORDS_AT_ONCE = 1 << 17
 _WHITE_SPACE = b" \t\n\v\f\r"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _FERTILITY_TYPE = "struct<n_tokens: long, chars_per_token: double, fallback_share: double, entropy: double>"
@@ -86,7 +87,8 @@ def measure(text: Column | str, vocabularies: Mapping[str, Vocabulary]) -> Colum
             split = [text.split() for text in texts]
             words, n_words = list(chain.from_iterable(split)), np.array([len(own) for own in split])
             n_chars = np.array([len(text.translate(None, _WHITE_SPACE + _CONTINUATION_BYTES)) for text in texts])
-            tokens = encode_words(words)
+            starts = range(0, len(words) + 1, _WORDS_AT_ONCE)
+            tokens = pa.concat_arrays([encode_words(words[start : start + _WORDS_AT_ONCE]) for start in starts])
             fertility = {
                 name: _fertility(tokens.field(name), n_words, n_chars, vocabulary.is_fallback)
                 for name, vocabulary in shared.value.items()
@@ -133,13 +135,19 @@ def _n_duplicate_lines(text: bytes) -> int:
 
 
 def _n_repeated_words(words: list[bytes], n_words: np.ndarray) -> np.ndarray:
-    """Number the words, and then the windows of numbers within each text, which compares them exactly."""
-    n_windows = np.maximum(n_words - REPEAT_WORDS + 1, 0)
-    first = ranges(offsets(n_words)[:-1], n_windows)
-    numbers = np.pad(pa.array(words, pa.binary()).dictionary_encode().indices.to_numpy(), (0, REPEAT_WORDS))
-    windows = np.column_stack([owners(n_windows).astype(np.int32), sliding_window_view(numbers, REPEAT_WORDS)[first]])
-    packed = pa.Array.from_buffers(pa.binary(4 * (REPEAT_WORDS + 1)), len(first), [None, pa.py_buffer(windows.ravel())])
-    window = packed.dictionary_encode().indices.to_numpy()
+    """Number the words of each text, then ever longer runs as pairs of shorter ones. That compares them exactly."""
+    numbers, length = _numbered(owners(n_words) << 32 | _numbered(pa.array(words, pa.binary()))), 1
+    while length < REPEAT_WORDS:
+        step = min(length, REPEAT_WORDS - length)
+        numbers, length = _numbered(numbers[:-step].astype(np.int64) << 32 | numbers[step:]), length + step
+    first = ranges(offsets(n_words)[:-1], np.maximum(n_words - REPEAT_WORDS + 1, 0))
+    repeated = first[np.bincount(numbers[first])[numbers[first]] > 1]
     covered = np.zeros(len(words), bool)
-    covered[first[np.bincount(window)[window] > 1, None] + np.arange(REPEAT_WORDS)] = True
+    for place in range(REPEAT_WORDS):
+        covered[repeated + place] = True
     return run_sums(covered, n_words)
+
+
+def _numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Small integers that are equal where the values are."""
+    return pc.dictionary_encode(values).indices.to_numpy()
