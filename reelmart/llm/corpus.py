@@ -38,7 +38,7 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def attach(docs: DataFrame, results: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Join ``results``, one row at most for each ``ROW_KEY``, to ``docs`` as the single struct column ``name``."""
+def attach(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
+    """Add the row of ``results`` that has each document's ``ROW_KEY``, if any, as the struct column ``name``."""
     same_row = [value == F.col(name)[field] for field, value in zip(ROW_KEY, row_key())]
-    return docs.join(results.select(F.struct("*").alias(name)), same_row, how)
+    return docs.join(results.select(F.struct("*").alias(name)), same_row, "left")

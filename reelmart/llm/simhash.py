@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.corpus import ROW_KEY, attach, row_key, spare_name, utf8
+from reelmart.llm.corpus import ROW_KEY, row_key, spare_name, utf8
 from reelmart.llm.gray_index import spanning_links
 from reelmart.llm.workers import map_column
 from reelmart.operators.graph import connected_components
@@ -64,11 +64,12 @@ def drop_near_duplicates(
     Among rows with the same id, a hash of the text decides, and then one of the other columns.
     """
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance)
-    staying = leaders.where(F.col("first") == F.col("leader")).select("leader.*").select(*ROW_KEY)
-    key, rank = spare_name(docs, "row_key"), spare_name(docs, "copy_number")
-    joined = attach(docs, staying, key, "inner")
-    single = top_per_group(joined, [F.col(key)[name] for name in ROW_KEY], [_content_hash(docs)], 1, rank)
-    return single.drop(key, rank)
+    doc, version, rank = (spare_name(docs, name) for name in (*ROW_KEY, "copy_number"))
+    staying = leaders.where(F.col("first") == F.col("leader")).select("leader.*").select(*ROW_KEY).toDF(doc, version)
+    # Repeated rows are cut to one on the way into the shuffle, which the join then shares.
+    keyed = docs.withColumns(dict(zip((doc, version), row_key())))
+    single = top_per_group(keyed, [doc, version], [_content_hash(docs)], 1, rank)
+    return single.join(staying, [doc, version]).drop(doc, version, rank)
 
 
 def _content_hash(docs: DataFrame) -> Column:

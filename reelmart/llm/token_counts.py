@@ -153,23 +153,28 @@ def _plan(
 def _touched_regions(
     tree: TokenTree, edits: list[Edit], new_text: str, pattern: regex.Pattern, lookahead: int
 ) -> Iterator[_Region]:
-    """Split the new text from just before each edit, until a pre-token ends where an untouched leaf begins."""
+    """Split the new text from just before each edit, until a pre-token ends where an untouched leaf begins.
+
+    ``old_end`` is where the region's leaves end in the old text, and ``growth`` turns that into the new text.
+    """
     pending, leaf_chars, growth = deque(edits), tree.leaves[:, CHARS], 0
     while pending:
         first, old_end = tree.locate(max(pending[0].start - lookahead, 0))
-        last, touched_until, new_end = first, old_end, old_end + growth
-        matches, pieces = pattern.finditer(new_text, new_end), []
-        while last == first or old_end < touched_until or new_end != old_end + growth:
-            if last > first and old_end >= touched_until and new_end < old_end + growth:
-                pieces.append(next(matches).group())
-                new_end += len(pieces[-1])
-                continue
-            old_end += int(leaf_chars[last])
-            last += 1
+        touched_until, split_until, pieces = old_end, old_end + growth, []
+        matches = pattern.finditer(new_text, split_until)
+        for leaf in range(first, len(leaf_chars)):
+            old_end += int(leaf_chars[leaf])
             while pending and pending[0].start <= old_end + lookahead:
                 start, touched_until, replacement = pending.popleft()
                 growth += len(replacement) - (touched_until - start)
-        yield _Region(first, last, pieces)
+            if old_end < touched_until:
+                continue
+            while split_until < old_end + growth:
+                pieces.append(next(matches).group())
+                split_until += len(pieces[-1])
+            if split_until == old_end + growth:
+                break
+        yield _Region(first, leaf + 1, pieces)
 
 
 def _sizes(pieces: list[str], encode_pieces: Memo) -> np.ndarray:
