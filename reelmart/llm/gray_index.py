@@ -12,8 +12,7 @@ in those blocks prunes at once. Together they find every link.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,31 +63,40 @@ def _enough_leading_blocks(n_pages: float, max_distance: int) -> int:
 
 
 def _gray_ranks(fingerprints: DataFrame, max_distance: int, n_leading: int) -> DataFrame:
-    """Each fingerprint's ``rank`` in each index. An index is known by the mask of its ``leading`` bits."""
+    """Each fingerprint's ``rank`` in each index. An index is known by the mask of its ``leading`` bits.
+
+    The number of the index takes the highest bits of the rank, so that one sort on one integer orders them all.
+    """
     n_blocks = max_distance + n_leading
-    blocks = list(pairwise(64 * block // n_blocks for block in range(n_blocks + 1)))
-    orders = [
-        F.struct(_mask(*first).alias("leading"), _rearranged([*first, *sorted({*blocks} - {*first})]).alias("rank"))
-        for first in combinations(blocks, n_leading)
+    blocks = [range(*ends) for ends in pairwise(64 * block // n_blocks for block in range(n_blocks + 1))]
+    indexes = [
+        f"struct({number}L AS number, {_mask(*first)}L AS leading, array({_places(blocks, first)}) AS places)"
+        for number, first in enumerate(sorted(combinations(blocks, n_leading), key=lambda first: _mask(*first)))
     ]
-    ranked = fingerprints.select("fingerprint", F.inline(F.array(*orders)))
+    moved = (
+        f"shiftleft((fingerprint & {_mask(block)}L) >>> {block.start}, places[{position}])"
+        for position, block in enumerate(blocks)
+    )
+    ranked = fingerprints.selectExpr("fingerprint", f"inline(array({', '.join(indexes)}))")
+    ranked = ranked.withColumn("rank", F.expr(" | ".join(moved)))
     for shift in (1, 2, 4, 8, 16, 32):
-        ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
-    return ranked
+        ranked = ranked.withColumn("rank", F.expr(f"rank ^ (rank >>> {shift})"))
+    number_bits = len(indexes).bit_length() + 1
+    rank = f"shiftleft(number, {64 - number_bits}) | (rank >>> {number_bits}) AS rank"
+    return ranked.selectExpr("leading", "fingerprint", rank)
 
 
-def _mask(*blocks: tuple[int, int]) -> Column:
-    bits = sum((1 << high) - (1 << low) for low, high in blocks)
-    return F.lit(bits - (bits >> 63 << 64)).cast("long")
+def _mask(*blocks: range) -> int:
+    """The signed 64-bit integer in which the bits of some blocks are set."""
+    bits = sum(1 << bit for block in blocks for bit in block)
+    return bits - (bits >> 63 << 64)
 
 
-def _rearranged(blocks: list[tuple[int, int]]) -> Column:
-    """The fingerprint with its blocks in this order, from the highest bit down."""
-    parts, top = [], 64
-    for low, high in blocks:
-        top -= high - low
-        parts.append(F.shiftleft(F.shiftrightunsigned(F.col("fingerprint").bitwiseAND(_mask((low, high))), low), top))
-    return reduce(lambda joined, part: joined.bitwiseOR(part), parts)
+def _places(blocks: list[range], first: tuple[range, ...]) -> str:
+    """Where the lowest bit of each block goes if the ``first`` blocks move to the top, as a list for SQL."""
+    order = [block for block in blocks if block not in first] + list(first)
+    place = dict(zip(order, accumulate(map(len, order), initial=0)))
+    return ", ".join(str(place[block]) for block in blocks)
 
 
 def _pages(ranked: DataFrame, page_size: int) -> DataFrame:
@@ -111,7 +119,7 @@ def _pages(ranked: DataFrame, page_size: int) -> DataFrame:
             )
             n_pages += len(starts)
 
-    ordered = ranked.repartitionByRange("leading", "rank").sortWithinPartitions("leading", "rank")
+    ordered = ranked.repartitionByRange("rank").sortWithinPartitions("rank", "fingerprint")
     return map_rows(paginate, ordered.select("leading", "fingerprint", F.spark_partition_id().alias("part")), _PAGES)
 
 
@@ -128,12 +136,16 @@ def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
         shared = (F.bit_and(F.col("child")[bits]).alias(bits) for bits in ("ones", "zeros"))
         levels.append(families.groupBy("leading", "node").agg(F.collect_list("child").alias("children"), *shared))
 
+    n_tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = levels.pop().select("leading", F.col("children").alias("left"), F.col("children").alias("right"))
     for level in reversed(levels):
         content = "fingerprints" if level is numbered else "children"
         pairs = _close_children(pairs, max_distance)
         for side in ("left", "right"):
             nodes = level.select("leading", F.col("node").alias(side), content)
+            if level is numbered and side == "right":
+                # Pairs weigh little beside the work on them, so Spark must not gather them in a few tasks.
+                pairs = pairs.repartition(n_tasks, "leading", side)
             pairs = pairs.join(nodes, ["leading", side]).drop(side).withColumnRenamed(content, side)
     return pairs
 
