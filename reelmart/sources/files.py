@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 
 
 class StoredFile(NamedTuple):
-    """A listed file: its percent-encoded URI, its bytes, and when it was last changed."""
+    """A listed file: its percent-encoded URI, its path below the listed folder, its bytes and its last change."""
 
     uri: str
+    below: str
     size: int
     modified: int
 
@@ -44,14 +45,17 @@ class Location:
 
     def files(self) -> list[StoredFile]:
         """This file, or all files below this folder, hidden ones too; none if it does not exist."""
-        found, unvisited = [], [self._hadoop_path] if self.exists() else []
+        found, unvisited = [], [(self._hadoop_path, "")] if self.exists() else []
         while unvisited:
-            for status in self._file_system.listStatus(unvisited.pop()):
+            folder, above = unvisited.pop()
+            for status in self._file_system.listStatus(folder):
+                path = status.getPath()
+                below = f"{above}/{path.getName()}"
                 if status.isDirectory():
-                    unvisited.append(status.getPath())
+                    unvisited.append((path, below))
                 else:
-                    uri = status.getPath().toUri().toString()
-                    found.append(StoredFile(uri, status.getLen(), status.getModificationTime()))
+                    uri = path.toUri().toString()
+                    found.append(StoredFile(uri, below, status.getLen(), status.getModificationTime()))
         return sorted(found)
 
     def size(self) -> int:
