@@ -9,7 +9,10 @@ MAX_BYTES = 32 * 1024 * 1024
 
 
 def may_be_among(key: Sequence[str], relation: str, n_keys: int) -> str:
-    """A condition that holds for every row whose ``key`` is in ``relation``, and for few others. It is never null."""
+    """A condition that holds for every row whose ``key`` is in ``relation``, and for few others.
+
+    It is never null. The key must have the same types on both sides, or its hashes differ.
+    """
     n_words = min(n_keys * BITS_PER_KEY // 64 + 1, MAX_BYTES // 8)
     key_hash = f"xxhash64({', '.join(f'`{column}`' for column in key)})"
     word, bit = f"pmod(shiftright({key_hash}, 6), {n_words})", f"int({key_hash} & 63)"

@@ -42,6 +42,7 @@ def director_movie_tv_split(catalogue: Catalogue) -> DataFrame:
     totals = credits.groupBy("director_key").agg(
         F.count_if(is_movie()).alias("no_of_movies"),
         F.count_if(is_tv_show()).alias("no_of_tv_shows"),
+        # Numbers, unlike text, let Spark aggregate without sorting.
         (F.min(F.xxhash64("type")) != F.max(F.xxhash64("type"))).alias("has_several_types"),
     )
     versatile = catalogue.with_names(totals.where("has_several_types"), "director")

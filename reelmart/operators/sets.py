@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.bitmaps import may_be_among
 from reelmart.operators.skew import lookup
+from reelmart.session import broadcast_limit
 from reelmart.sources.scratch import materialize_measuring
 
 INSERT = "insert"
@@ -31,7 +32,7 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
     row_bytes = F.octet_length(F.struct(*few.columns).cast("string")) + _BYTES_PER_ENTRY
     few, size = materialize_measuring(few, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
     spark = rows.sparkSession
-    if (size["n_bytes"] or 0) <= spark._jconf.autoBroadcastJoinThreshold():
+    if (size["n_bytes"] or 0) <= broadcast_limit(spark):
         return rows.join(F.broadcast(few), key, how)
     may_match = may_be_among([key], "{few}", size["n_rows"])
     near, far = (spark.sql(f"SELECT * FROM {{rows}} WHERE {no}({may_match})", rows=rows, few=few) for no in ("", "NOT"))

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.session import broadcast_limit
+
 SALT = "_salt"
 
 MIN_HOT_ROWS = 1000
@@ -63,6 +65,10 @@ class HotKeys:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join skewed ``rows`` to a ``table`` with few rows per key, however large both are.
 
-    The key column of ``rows`` is read once beforehand, so they should come from storage.
+    Unless Spark finds the table small enough to broadcast, the key column of ``rows`` is read once
+    beforehand, so they should come from storage.
     """
+    n_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(n_bytes)) <= broadcast_limit(rows.sparkSession):
+        return rows.join(table, key, how)
     return HotKeys.of(rows, key).join(rows, table, key, how)

@@ -36,6 +36,11 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts for a join; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within a block, apply those of the settings that the session leaves open."""

@@ -2,16 +2,19 @@
 
 import re
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelmart.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_REPORT_DELAY_SECONDS = 10
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
@@ -58,9 +61,24 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 def materialize_measuring(rows: DataFrame, path: str | None = None, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, and the values of some aggregates, which the same job works out as it writes."""
-    observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, path), observation.get
+    return store_measuring(rows, partial(materialize, path=path), **measures)
+
+
+def store_measuring(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], **measures: Column
+) -> tuple[DataFrame, dict]:
+    """The same for any way to ``store`` rows and read them back.
+
+    Spark reports the values through its event queue, which drops events under load. Then the copy is scanned.
+    """
+    observation, named = Observation(), [measure.alias(name) for name, measure in measures.items()]
+    stored = store(rows.observe(observation, *named))
+    deadline = time.monotonic() + MAX_REPORT_DELAY_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return stored, observation.get
+        time.sleep(0.002)
+    return stored, stored.agg(*named).first().asDict()
 
 
 def _new_path(folder: TemporaryFolder, label: str) -> str:

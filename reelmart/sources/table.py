@@ -14,12 +14,14 @@ takes one writer at a time.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from reelmart.functions.bitmaps import may_be_among
+from reelmart.session import broadcast_limit
 from reelmart.sources.files import Location
+from reelmart.sources.scratch import store_measuring
 
 MAX_INCREMENTS = 100
 
@@ -134,10 +136,12 @@ class Table:
         return _next_name(self._location.names(), tag)
 
     def _write_copy(self, rows: DataFrame, copy: str) -> int:
-        written = Observation()
-        self._write(rows.observe(written, F.count("*").alias("n_rows")), f"{copy}/rows")
-        self._schemas[copy] = rows.schema
-        return written.get["n_rows"]
+        def store(observed: DataFrame) -> DataFrame:
+            self._write(observed, f"{copy}/rows")
+            self._schemas[copy] = rows.schema
+            return self.read()
+
+        return store_measuring(rows, store, n_rows=F.count("*"))[1]["n_rows"]
 
     def _write_increment(self, kind: str, rows: DataFrame, deletes: DataFrame | None, tag: str) -> None:
         if not self.exists():
@@ -178,7 +182,7 @@ class Table:
         same_key = " AND ".join(f"kept.{column} <=> newer.{column}" for column in self.key)
         unchanged = f"{kept} LEFT ANTI JOIN {newer} ON {same_key}"
         n_bytes = (self._location / f"{copy}/increments").size()
-        if n_bytes > self.spark._jconf.autoBroadcastJoinThreshold():
+        if n_bytes > broadcast_limit(self.spark):
             may_change = may_be_among(self.key, newer, n_bytes // _MIN_STORED_ROW_BYTES)
             unchanged = f"{kept} WHERE NOT ({may_change}) UNION ALL {unchanged} WHERE {may_change}"
         return f"""

@@ -63,7 +63,8 @@ def test_only_keys_with_a_large_share_are_hot(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, how):
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, configure, how):
+    configure(SHUFFLE_JOINS_ONLY)
     table = spark.range(0, N_ROWS, 2).select(F.col("id").alias("key"), F.explode(F.lit(["x", "y"])).alias("value"))
     assert rows(lookup(skewed, table, "key", how)) == rows(skewed.join(table, "key", how))
 

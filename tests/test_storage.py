@@ -54,6 +54,12 @@ def test_a_table_can_be_replaced_by_rows_derived_from_it(warehouse, table, genre
     assert rows(earlier) == [("a", "old")]
 
 
+@pytest.mark.parametrize("patience", [10, 0])
+def test_a_write_counts_its_rows_even_if_spark_never_reports_them(table, genres, monkeypatch, patience):
+    monkeypatch.setattr("reelmart.sources.scratch.MAX_REPORT_DELAY_SECONDS", patience)
+    assert [table.replace(genres(*pairs)) for pairs in ([], [("a", "1"), ("b", "1")])] == [0, 2]
+
+
 def test_a_failed_or_unfinished_write_is_never_seen(warehouse, table, genres):
     table.replace(genres(("a", "kept")))
     with pytest.raises(PySparkException):
