@@ -46,20 +46,22 @@ def _bracketed(names: str) -> str:
 
 _MARKED_DOT = _bracketed(rf"\.|{DOT_NAMES}") + rf"|_(?i:{DOT_NAMES})_"
 _MARKED_AT = _bracketed(f"@|{AT_NAMES}") + rf"|_(?i:{AT_NAMES})_| (?:@|AT) "
-_DISGUISED_DOT = rf"{_MARKED_DOT}| (?i:\.|{DOT_NAMES}) "
+# Between words, the other names of the dot are too common to count unless they are marked.
+_CLEAR_DOT = rf"{_MARKED_DOT}| (?i:dot) "
+_DOT_IN_NUMBER = rf"{_MARKED_DOT}| (?:{DOT_NAMES}) "
 _LABEL = "[A-Za-z0-9-]+"
 
 _ASCII = re.compile(r"[\x00-\x7f]+")
 _NON_ASCII = re.compile(r"[^\x00-\x7f]")
 _DIGIT = rf"(?:[0-9]|(?:{'|'.join(_DIGITS)})\b)"
 _NUMBER = re.compile(
-    rf"(?<!\w)(?:(?:{PLUS_NAMES}) )?{_DIGIT}(?:(?:{_DISGUISED_DOT}|[ ,.()-]{{0,3}}){_DIGIT}){{{MIN_DIGITS - 1},}}+"
+    rf"(?<!\w)(?:(?:{PLUS_NAMES}) )?{_DIGIT}(?:(?:{_DOT_IN_NUMBER}|[ ,.()-]{{0,3}}){_DIGIT}){{{MIN_DIGITS - 1},}}+"
 )
 _WORD_IN_NUMBER = re.compile(r"[ ,-]*([^\W\d_]+)(?:[ ,-]+(?=[0-9]))?")
-_SIGN_HINT = re.compile(rf"[\[({{<_]| (?:[@.]|AT|(?i:{DOT_NAMES})) ")
+_SIGN_HINT = re.compile(r"[\[({<_]| (?:[@.]|AT|(?i:dot)) ")
 _SIGN = re.compile(
-    rf"(?<=[A-Za-z0-9])(?:(?P<dot>{_DISGUISED_DOT})|{_MARKED_AT}"
-    rf"| (?i:{AT_NAMES}) (?={_LABEL}(?:\.{_LABEL})*(?:{_MARKED_DOT}| (?i:dot) )[A-Za-z0-9]))(?=[A-Za-z0-9])"
+    rf"(?<=[A-Za-z0-9])(?:(?P<dot>{_CLEAR_DOT}| \. (?=[a-z0-9]))|{_MARKED_AT}"
+    rf"| (?i:{AT_NAMES}) (?={_LABEL}(?:\.{_LABEL})*(?:{_CLEAR_DOT})[A-Za-z0-9]))(?=[A-Za-z0-9])"
 )
 
 

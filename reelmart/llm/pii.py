@@ -32,6 +32,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_NATIONAL_PHONE = re.compile(r"(?<![0-9+])(?<![0-9][ -])[0-9]{10,13}(?![ -]?[0-9])")
 _NUMERIC_STRETCH = re.compile(r"[0-9+][ ().0-9+-]{6,}")
 _DIGIT = re.compile(r"[0-9]")
 
@@ -85,9 +86,18 @@ def _spans(text: str) -> list[Span]:
         for kind, start, end, _ in _detect(normalised.text):
             if (span := Span(kind, *normalised.source_range(start, end))) not in spans:
                 spans.add(span._replace(disguised=True))
+        spans.update(_spelled_phones(text, normalised))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
+def _spelled_phones(text: str, normalised: Normalised) -> Iterator[Span]:
+    """A number of the right length that someone took the trouble to spell out counts even without a plus sign."""
+    for number in _NATIONAL_PHONE.finditer(normalised.text):
+        start, end = normalised.source_range(*number.span())
+        if any(map(str.isalpha, text[start:end])):
+            yield Span("phone", start, end, disguised=True)
+
+
 def _redactions(text: str) -> list[Edit]:
     edits: list[Edit] = []
     for span in _spans(text):

@@ -37,6 +37,7 @@ DISGUISED = [
     ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
     ("card", "4111\u00a01111–1111\u200b1111"),
     ("phone", "plus one, five five five, zero one zero, zero one nine nine"),
+    ("phone", "five five five, zero one zero, zero one nine nine"),
     ("phone", "+49 drei null 1234 fünf sechs sieben"),
 ]
 
@@ -94,6 +95,10 @@ def test_ordinary_prose_is_left_alone(spark):
     assert column_values(spark, HARMLESS, redact) == HARMLESS
 
 
+def test_prose_beside_an_address_is_not_taken_for_a_part_of_it(spark):
+    assert column_values(spark, ["At that point jane@example.org . Then"], redact) == ["At that point <EMAIL> . Then"]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(["x", " ", "one ", "2", "\u200b", "ﬁ", " dot ", "[at]", "а"]), max_size=30))
 def test_characters_that_no_transducer_touches_keep_their_place(parts):
