@@ -34,6 +34,7 @@ DURATIONS = ["90 min", "101 min", " 74 min ", "+7 min", "1 Season", "3 Seasons"]
 DURATIONS += ["7.5 min", "90min", "9999999999 min", None]
 YEAR_TEXTS = ["2019", "2019.0", " 2001", "+1993", "2.019e3"]
 YEAR_TEXTS += ["2019.5", "soon", "1899", "2101", "1e30", "2_019", "", None]
+FILE_NAMES = ["каталог_фильмов_и_сериалов_" * 9 + "январь.csv", "_päts 1+1%/../{x}.csv.gz", ""]
 ODD_TYPES = ["movie", "Movie ", "Short", "", None]
 
 
@@ -118,7 +119,7 @@ def _export_lines(chance):
     lines = [
         {"export_date": date(2025, 1, 30) + timedelta(day), "file_name": name, "line_text": line}
         for day, files in exports.items()
-        for name, text in zip(["titles.csv", "_päts 1+1%/../{x}.csv.gz", ""], files)
+        for name, text in zip(FILE_NAMES, files)
         for line in text.split("\n")[:-1]
     ]
     numbered = [line | {"line_id": 70_000 * (number - 50)} for number, line in enumerate(lines)]
