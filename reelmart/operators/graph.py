@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if hot.n_rows == 0:
             break
         ends = (F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("id")) for end in ("src", "dst"))
-        parents = _both_directions(graph).groupBy("src").agg(F.min(F.least(*ends))["id"].alias("parent"))
+        parent = F.min(F.least(*ends))["id"].alias("parent")
+        parents = materialize(_both_directions(graph).groupBy("src").agg(parent))
         levels.append((parents, hot))
         edges = _rename_ends(graph, parents, hot)
 
