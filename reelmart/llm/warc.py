@@ -13,6 +13,7 @@ import hashlib
 import io
 import json
 import posixpath
+import re
 import uuid
 import zlib
 from base64 import b32encode
@@ -46,35 +47,39 @@ RECORD_SCHEMA = (
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
+# Some servers end their header lines without a carriage return.
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _DAMAGE = (DamagedRecord, EOFError, gzip.BadGzipFile, zlib.error)
 
 
 def normalise(spark: SparkSession, source: str, target: str, level: int = COMPRESSION_LEVEL) -> DataFrame:
-    """Rewrite each file in the folder ``source`` into the new folder ``target``, and report on each.
+    """Rewrite each file at any depth below ``source`` to the same place below the new ``target``, and report on each.
 
     A file may be one gzip stream, several, or plain. Its records are copied byte for byte and in order, repeated
     ones too, with one compressed record in memory at a time. A damaged file keeps the records before the damage,
     and ``error`` says what was wrong. Files that are empty, or hidden by a leading ``_`` or ``.``, are not archives.
 
+    A name that lacks ``ARCHIVE_SUFFIX`` gets a digest of itself and that suffix, so no archive replaces another.
     Each output file appears whole or not at all, the index after its archive, so tasks can be lost and retried.
     """
     folder = Location(spark, target)
     if folder.names():
         raise FileExistsError(f"{target} is not empty.")
     folder.make_folder()
-    target, row_type = folder.absolute(), arrow_type(REPORT_SCHEMA)
+    root, target, row_type = Location(spark, source).absolute(), folder.absolute(), arrow_type(REPORT_SCHEMA)
 
     def rewrite_archives(slabs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs:
-            yield batch_of([_rewrite(path, target, level) for path in slab["path"].to_pylist()], row_type)
+            yield batch_of([_rewrite(path, root, target, level) for path in slab["path"].to_pylist()], row_type)
 
-    files = spark.read.format("binaryFile").load(source).select("path")
+    files = spark.read.format("binaryFile").load(source, recursiveFileLookup=True).select("path")
     return materialize(map_rows(rewrite_archives, files, REPORT_SCHEMA))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecar entries of a normalised folder, one for each record, with the full path of its ``archive``."""
-    entries = spark.read.schema(INDEX_SCHEMA).json(folder, mode="FAILFAST", pathGlobFilter=f"*{INDEX_SUFFIX}")
+    sidecars = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{INDEX_SUFFIX}")
+    entries = sidecars.schema(INDEX_SCHEMA).json(folder, mode="FAILFAST")
     return entries.withColumn("archive", F.concat(F.lit(f"{Location(spark, folder).absolute()}/"), "archive"))
 
 
@@ -103,8 +108,16 @@ def read_records(entries: DataFrame) -> DataFrame:
     return map_rows(fetch_records, entries.select("archive", "offset", "length"), RECORD_SCHEMA)
 
 
-def _rewrite(source: str, target: str, level: int) -> tuple[str, str, int, int, str | None]:
-    name = posixpath.basename(source).removesuffix(ARCHIVE_SUFFIX) + ARCHIVE_SUFFIX
+def _archive_name(source: str, root: str) -> str:
+    """Where a file goes below the target. ``root`` is a folder above it, a pattern that it matches, or the file."""
+    name = posixpath.relpath(source, posixpath.commonpath([posixpath.dirname(source), root]))
+    if name.endswith(ARCHIVE_SUFFIX):
+        return name
+    return f"{name}-{hashlib.sha256(name.encode()).hexdigest()[:16]}{ARCHIVE_SUFFIX}"
+
+
+def _rewrite(source: str, root: str, target: str, level: int) -> tuple[str, str, int, int, str | None]:
+    name = _archive_name(source, root)
     n_records, offset, error = 0, 0, None
     with _published(f"{target}/{name}{INDEX_SUFFIX}") as index, _published(f"{target}/{name}") as archive:
         try:
@@ -135,7 +148,7 @@ def _parse(content: bytes) -> tuple[dict[str, str], dict[str, str], bytes, str]:
     head = read_head(stream)
     http_head, payload = b"", b"".join(read_block(stream, head))
     if head.fields.get("content-type", "").startswith("application/http"):
-        http_head, _, payload = payload.partition(RECORD_END.encode())
+        http_head, payload = _HTTP_HEAD_END.split(payload, maxsplit=1)
     return head.fields, parse_fields(http_head), payload, b32encode(hashlib.sha1(payload).digest()).decode()
 
 
@@ -143,6 +156,7 @@ def _parse(content: bytes) -> tuple[dict[str, str], dict[str, str], bytes, str]:
 def _published(location: str) -> Iterator[BinaryIO]:
     """Write under a hidden name that only this attempt uses, and give the file its own name once it is whole."""
     storage, path = _resolve(location)
+    storage.create_dir(posixpath.dirname(path))
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     with storage.open_output_stream(draft, compression=None, buffer_size=SLAB_BYTES) as file:
         yield file

@@ -1,5 +1,6 @@
 """Reading WARC records (ISO 28500) from a stream of bytes."""
 
+import re
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
@@ -8,6 +9,7 @@ RECORD_END = 2 * CRLF
 
 MAX_HEAD_BYTES = 16 << 20
 _CHUNK_BYTES = 1 << 20
+_LENGTH = re.compile(r"[0-9]{1,20}")
 
 
 class DamagedRecord(ValueError):
@@ -43,7 +45,7 @@ def read_head(stream: BinaryIO) -> Head | None:
             raise DamagedRecord("A record's header does not end.")
         head += line
     fields = parse_fields(head)
-    if not fields.get("content-length", "").isdecimal():
+    if not _LENGTH.fullmatch(fields.get("content-length", "")):
         raise DamagedRecord("A record has no valid Content-Length.")
     return Head(bytes(head), fields)
 

@@ -57,6 +57,35 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
     assert [row.payload for row in fetched.collect()] == [record("a:inner", b"\xff\x00")] * 3
 
 
+@pytest.mark.parametrize("source, n_files", [("in", 5), ("in/day=*", 2), ("in/day=1/a.warc.gz", 1)])
+def test_archives_in_subfolders_or_with_like_names_are_all_kept(spark, tmp_path, source, n_files):
+    names = ["day=1/a.warc.gz", "day=2/a.warc.gz", "segment/deep/a.warc.gz", "a.warc.gz", "a"]
+    for name in names:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(gzip.compress(record("a:1", name.encode())))
+    target = tmp_path / "out"
+    assert warc.normalise(spark, str(tmp_path / source), str(target)).count() == n_files
+    found = warc.read_records(warc.read_index(spark, str(target))).collect()
+    assert sorted(row.payload.decode() for row in found) == sorted(names[:n_files])
+
+
+def test_http_headers_may_end_without_carriage_returns_or_not_at_all(spark, tmp_path):
+    messages = [b"HTTP/1.0 200 OK\nServer: old\n\nbody\r\n\r\nmore", b"HTTP/1.0 204 No Content\r\nServer: old"]
+    typed = b"Content-Type: application/http\r\nwarc-type"
+    content = b"".join(record("a:1", message).replace(b"warc-type", typed) for message in messages)
+    _, target = normalised(spark, tmp_path, old=content)
+    found = warc.read_records(warc.read_index(spark, str(target))).orderBy("offset").collect()
+    assert [row.payload for row in found] == [b"body\r\n\r\nmore", b""]
+    assert [row.http_headers for row in found] == [{"server": "old"}] * 2
+
+
+def test_a_length_of_thousands_of_digits_is_damage(spark, tmp_path):
+    # A deliberately corrupted record, made up for the test.
+    endless = b"WARC/1.0\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\n"
+    (report,), _ = normalised(spark, tmp_path, endless=RECORDS[0] + endless)
+    assert (report.n_records, report.error) == (1, "A record has no valid Content-Length.")
+
+
 def test_damaged_archives_keep_the_records_before_the_damage(spark, tmp_path):
     # Deliberately corrupted files, made up for the test.
     long_record = record("a:4", prose(9000, 1).encode())
@@ -69,7 +98,8 @@ def test_damaged_archives_keep_the_records_before_the_damage(spark, tmp_path):
 def test_a_retried_task_leaves_the_same_files_but_a_second_run_is_refused(spark, tmp_path):
     (report,), target = normalised(spark, tmp_path, one=gzip.compress(b"".join(RECORDS)))
     before = {path.name: path.read_bytes() for path in target.iterdir()}
-    assert warc._rewrite(report.source, f"file:{target}", warc.COMPRESSION_LEVEL) == tuple(report)
+    retried = warc._rewrite(report.source, f"file:{tmp_path / 'in'}", f"file:{target}", warc.COMPRESSION_LEVEL)
+    assert retried == tuple(report)
     assert {path.name: path.read_bytes() for path in target.iterdir()} == before
     with pytest.raises(FileExistsError):
         warc.normalise(spark, str(tmp_path / "in"), str(target))
