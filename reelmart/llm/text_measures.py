@@ -13,6 +13,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import Column, SparkSession
@@ -29,6 +30,7 @@ REPEAT_WORDS = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WORDS_AT_ONCE = 1 << 17
+_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 _WHITE_SPACE = b" \t\n\v\f\r"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _FERTILITY_TYPE = "struct<n_tokens: long, chars_per_token: double, fallback_share: double, entropy: double>"
@@ -64,10 +66,12 @@ class RankVocabulary:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+        """Encodes one pre-token. Given the split pattern, tiktoken overflows its stack on a long run of spaces."""
+        return tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [self._encoding.encode_ordinary(f" {word}") for word in words]
+        pieces = (_PRE_TOKEN.findall(f" {word}", concurrent=False) for word in words)
+        return [list(chain.from_iterable(map(self._encoding.encode_ordinary, own))) for own in pieces]
 
 
 def measure(text: Column | str, vocabularies: Mapping[str, Vocabulary]) -> Column:

@@ -53,6 +53,13 @@ def test_fertility_is_that_of_the_tokenizers_on_the_whole_text(spark, vocabulari
         assert tuple(result.fertility.pieces) == pytest.approx(expected)
 
 
+def test_a_word_of_over_a_million_no_break_spaces_is_measured_whole(spark, vocabularies, tiktoken_ids):
+    run = "\u00a0" * 1024
+    (found,) = column_values(spark, [f"x{run * 1200}"], lambda column: measure(column, vocabularies))
+    assert (found.n_words, found.word_chars) == (1, 1 + 1200 * len(run))
+    assert found.fertility.bytes.n_tokens == 1 + 1200 * len(tiktoken_ids(run))
+
+
 def test_each_language_or_script_has_its_own_bands(spark, vocabularies):
     usual = [(number, prose(100, number, lang), lang) for number, lang in enumerate(["en", "ru"] * 60)]
     # Deliberately corrupted texts, made up for the test.
