@@ -2,6 +2,9 @@
 
 The Jaccard similarity of an item and a text a thousand times its length is near zero even if the text holds all
 of it. So the items of each size class are compared with windows of the text that are about as long as they are.
+
+Items written from one template share MinHash values, so a text with the template's wording would be compared with
+all of them. Such items are looked up by their rarest shingles instead (Chaudhuri et al., 2006), which misses none.
 """
 
 import math
@@ -13,6 +16,8 @@ import numpy as np
 from reelmart.llm.arrays import chunk_starts, offsets, owners, ranges, scrambled
 from reelmart.llm.words import LETTERS_AND_DIGITS, Words, stretches
 
+MAX_ITEMS_PER_VALUE = 32
+
 
 class Match(NamedTuple):
     item_id: int | None
@@ -29,19 +34,22 @@ def n_permutations(threshold: float, miss_probability: float) -> int:
     return math.ceil(math.log(miss_probability) / math.log(1 - threshold / 3))
 
 
-class _Partition:
-    """The MinHash values of the items with at least half as many shingles as a ``window``, but fewer than one."""
+class _Postings:
+    """Items by their hash values. The last axis of ``values`` runs along ``items``."""
 
-    def __init__(self, window: int, items: np.ndarray, signatures: np.ndarray):
-        self.window = window
-        order = np.argsort(signatures, axis=None)
-        self._values, self._items = signatures.ravel()[order], items[order % len(items)]
+    def __init__(self, items: np.ndarray, values: np.ndarray):
+        order = np.argsort(values, axis=None)
+        self._values, self._items = values.ravel()[order], items[order % len(items)]
         self._present = np.zeros(16 << len(order).bit_length(), bool)
         self._present[self._slots(self._values)] = True
 
+    def likely(self, values: np.ndarray) -> np.ndarray:
+        """The positions of all ``values`` that some item has, and of a few others."""
+        return np.flatnonzero(self._present[self._slots(values)])
+
     def collisions(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a position in ``values`` and an item that has the same value."""
-        likely = np.flatnonzero(self._present[self._slots(values)])
+        likely = self.likely(values)
         low, high = (np.searchsorted(self._values, values[likely], side) for side in ("left", "right"))
         return np.repeat(likely, high - low), self._items[ranges(low, high - low)]
 
@@ -49,11 +57,37 @@ class _Partition:
         return values.view(np.int64) & len(self._present) - 1
 
 
+def _crowded(signatures: np.ndarray) -> np.ndarray:
+    """Whether each item has a value that more than ``MAX_ITEMS_PER_VALUE`` items have."""
+    return np.any([_frequencies(values) > MAX_ITEMS_PER_VALUE for values in signatures], axis=0)
+
+
+def _rarest(items: np.ndarray, shingles: np.ndarray, n_wanted: np.ndarray) -> _Postings:
+    """Each item under the ``n_wanted[item]`` of its distinct shingles that the fewest items have."""
+    items, shingles = _distinct_pairs(items, shingles)
+    shingles = shingles[np.lexsort((_frequencies(shingles), items))]
+    wanted = np.arange(len(items)) - np.searchsorted(items, items) < n_wanted[items]
+    return _Postings(items[wanted], shingles[wanted])
+
+
+def _frequencies(values: np.ndarray) -> np.ndarray:
+    _, number, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[number]
+
+
+def _distinct_pairs(numbers: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a number and a hash without repeats, by number."""
+    numbers, signed = np.unique(np.stack([numbers, hashes.view(np.int64)]), axis=1)
+    return numbers, signed.astype(np.uint64)
+
+
 class ContainmentIndex:
     """Items, searchable by the share of their distinct word shingles that a text holds.
 
     Words are runs of letters and digits in lower case. A text with fewer words than a shingle is one shingle, so
     such an item is found only in a text of just those words. An item without words is found nowhere.
+
+    A partition holds the items with at least half as many shingles as its window, but fewer than one.
     """
 
     def __init__(self, items: list[tuple[int | None, str]], shingle_words: int, threshold: float, n_values: int):
@@ -66,11 +100,16 @@ class ContainmentIndex:
         shingles, counts = self._shingle_hashes(words)
         indexed, starts = np.flatnonzero(counts), offsets(counts)[:-1][counts > 0]
         signatures = np.array([np.minimum.reduceat(shingles * factor, starts) for factor in self._factors])
-        windows = np.array([1 << len(self._shingles(self._texts[item].split())).bit_length() for item in indexed])
-        self._partitions = [
-            _Partition(window, indexed[windows == window], signatures[:, windows == window])
-            for window in np.unique(windows).tolist()
-        ]
+        sizes = np.array([len(self._shingles(text.split())) for text in self._texts], np.int64)
+        windows = np.array([1 << size.bit_length() for size in sizes[indexed].tolist()], np.int64)
+        crowded = _crowded(signatures)
+        members = {window: ~crowded & (windows == window) for window in np.unique(windows[~crowded]).tolist()}
+        self._partitions = {window: _Postings(indexed[own], signatures[:, own]) for window, own in members.items()}
+
+        item = owners(counts)
+        templated = np.isin(item, indexed[crowded])
+        n_dispensable = sizes - np.ceil(threshold * sizes - 1e-9)
+        self._templated = _rarest(item[templated], shingles[templated], n_dispensable + 1)
 
     def search(self, texts: list[str]) -> list[list[Match]]:
         """For each text, the items that it contains to the threshold, with their exact containment."""
@@ -104,13 +143,25 @@ class ContainmentIndex:
             yield words
 
     def _collisions(self, words: Words) -> Iterator[tuple[int, int]]:
-        """The texts and items for which some window and the item have the same least value in some permutation."""
+        """The pairs of a text and an item that are worth verifying."""
         shingles, counts = self._shingle_hashes(words)
+        yield from self._minhash_collisions(shingles, counts)
+        yield from self._rare_collisions(shingles, counts)
+
+    def _rare_collisions(self, shingles: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The texts that hold one of the rarest shingles of a templated item. A text asks for each shingle once."""
+        likely = self._templated.likely(shingles)
+        text, distinct = _distinct_pairs(owners(counts)[likely], shingles[likely])
+        positions, items = self._templated.collisions(distinct)
+        return zip(text[positions].tolist(), items.tolist())
+
+    def _minhash_collisions(self, shingles: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The texts and items for which some window and the item have the same least value in some permutation."""
         layouts, covered = [], 1
-        for partition in self._partitions:
-            starts, counts = chunk_starts(counts, partition.window // covered)
+        for window, partition in self._partitions.items():
+            starts, counts = chunk_starts(counts, window // covered)
             layouts.append((partition, starts, owners(counts)))
-            covered = partition.window
+            covered = window
         for factor in self._factors:
             least = shingles * factor
             for partition, starts, text in layouts:

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 import regex
 
 from reelmart.llm import queries
@@ -51,6 +52,25 @@ def test_items_of_every_size_are_found_whole_cut_edited_or_scattered():
     assert 150 < sum(map(bool, expected)) < 300
 
 
+def test_items_from_one_template_are_all_found_but_its_wording_alone_makes_no_candidates(monkeypatch):
+    # The question stem is made up for the test.
+    stem, generator = "which of the following statements is most likely true", random.Random(2)
+    own_words = ([f"q{number}w{place}" for place in range(generator.choice([5, 10, 15, 41]))] for number in range(400))
+    items = [(number, " ".join([stem, *words])) for number, words in enumerate(own_words)]
+    items += [(number, prose(20, number)) for number in range(400, 450)] + [(450, "")]
+    texts = []
+    for number, item in items:
+        words, n_cut = item.split(), generator.randrange(5)
+        part = generator.choice([words[n_cut:], words[: len(words) - n_cut]])
+        texts.append(" ".join([prose(30, -number - 0.5), *part, prose(30, -number - 0.25)]))
+    expected = brute_force(texts, items)
+    assert search(items, texts) == expected
+    assert {0.8, 1.0} <= {share for matches in expected[:400] for _, share in matches} and [] in expected[:400]
+
+    monkeypatch.setattr(ContainmentIndex, "_verified", lambda *_: pytest.fail("A text became a candidate."))
+    assert search(items, [f"{stem} {prose(50, 1000 + seed)} {stem}" for seed in range(20)]) == [[]] * 20
+
+
 def test_the_threshold_is_inclusive_and_case_and_punctuation_do_not_matter():
     words = [f"wört{number}" for number in range(14)]
     texts = [",\n".join(words[:12]).upper(), " ".join(words[:11]), " ".join(words[:7]), " ".join(words[7:])]
