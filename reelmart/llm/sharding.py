@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import spare_name
+from reelmart.operators.skew import MIN_HOT_ROWS
 from reelmart.sources.scratch import materialize, scratch_scope
 
 TOLERANCE = 0.002
@@ -47,29 +48,33 @@ def assign_shards(
     such as repeated rows, get neighbouring slots in one shard, so end the key in an id if one value can be heavy.
 
     Shards are sorted in about ``n_ranges`` tasks altogether, by default the session's shuffle partitions. A pass
-    collects at most 257 counts per splitter, however many rows there are.
+    collects at most 257 counts per splitter, however many rows there are. If one key has too many rows for a task,
+    the rows are first stored with serial numbers, by which several tasks share that key. Its shard stays the same.
 
     A null key is empty and sorts first, and a null size is 0. With fewer keys than shards some shards are empty.
     An empty table stays empty. Columns named ``shard`` or ``slot`` are replaced, and all others are kept.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    spark = rows.sparkSession
-    n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.coalesce(key.cast("binary"), F.lit(b""))
-    with scratch_scope(spark):
-        weights = materialize(rows.select(key.alias("key"), F.coalesce(size.cast("long"), F.lit(0)).alias("size")))
-        bins = _histogram(weights, [b""])
-        while coarse := _too_coarse(bins, n_shards, n_ranges, tolerance):
-            finer = _histogram(weights, sorted(commonprefix([found.low, found.high]) for found in coarse))
-            bins = sorted({*bins} - coarse | {*finer})
-
-    lows, shards, first_slots = zip(*_ranges(bins, n_shards, n_ranges))
-    number = spare_name(rows, "range_number")
+    n_ranges = n_ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, size = F.coalesce(key.cast("binary"), F.lit(b"")), F.coalesce(size.cast("long"), F.lit(0))
+    bins = _refined_bins(rows, key, size, n_shards, n_ranges, tolerance)
+    splitters = _splitters(bins, n_shards)
+
+    number, untied = spare_name(rows, "range_number"), spare_name(rows, "untied")
+    if any(load > 1 / n_ranges and found.n_rows > MIN_HOT_ROWS for found, load in zip(bins, _loads(bins))):
+        # Serial numbers differ between attempts of a task, so they are stored before anything counts on them.
+        rows = materialize(rows.withColumn(untied, F.struct(_with_serial(key).alias("key"), size.alias("size"))))
+        key, size = F.col(untied)["key"], F.col(untied)["size"]
+        bins = _refined_bins(rows, key, size, 1, n_ranges, tolerance)
+        splitters = [splitter.hex().upper().encode() for splitter in splitters]
+
+    lows, shards, first_slots = zip(*_ranges(bins, splitters, n_ranges))
     exchanged = rows.withColumn(number, _last_at_most(lows, key)).repartitionById(len(lows), number)
     place = F.row_number().over(Window.partitionBy(number).orderBy(key)) - 1
     slot = F.get(_array(first_slots), number) + place
-    return exchanged.withColumns({"shard": F.get(_array(shards), number).cast("int"), "slot": slot}).drop(number)
+    shard = F.get(_array(shards), number).cast("int")
+    return exchanged.withColumns({"shard": shard, "slot": slot}).drop(number, untied)
 
 
 def content_key(text: Column | str, row_id: Column | str) -> Column:
@@ -78,6 +83,25 @@ def content_key(text: Column | str, row_id: Column | str) -> Column:
     return F.unhex(F.concat_ws("", *parts))
 
 
+def _with_serial(key: Column) -> Column:
+    """A key of its own for each row, in the same order: the given one in hex, a space, and the row's number."""
+    serial = F.unhex(F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0"))
+    return F.concat(F.hex(key).cast("binary"), F.lit(b" "), serial)
+
+
+def _refined_bins(
+    rows: DataFrame, key: Column, size: Column, n_shards: int, n_ranges: int, tolerance: float
+) -> list[_Bin]:
+    """A histogram of all keys, probed ever more finely until no bin is too coarse."""
+    with scratch_scope(rows.sparkSession):
+        weights = materialize(rows.select(key.alias("key"), size.alias("size")))
+        bins = _histogram(weights, [b""])
+        while coarse := _too_coarse(bins, n_shards, n_ranges, tolerance):
+            finer = _histogram(weights, sorted(commonprefix([found.low, found.high]) for found in coarse))
+            bins = sorted({*bins} - coarse | {*finer})
+    return bins
+
+
 def _histogram(weights: DataFrame, prefixes: Sequence[bytes]) -> list[_Bin]:
     """Split the keys that start with one of the sorted ``prefixes`` by their next byte."""
     probed = weights.withColumn("prefix", F.get(_array(prefixes), _last_at_most(prefixes, F.col("key"))))
@@ -99,14 +123,19 @@ def _too_coarse(bins: list[_Bin], n_shards: int, n_ranges: int, tolerance: float
     return {found for found in coarse if found.low != found.high}
 
 
-def _ranges(bins: list[_Bin], n_shards: int, n_ranges: int) -> list[_Range]:
-    """Cut the bins at the splitters, and each shard into ranges of about equal load."""
+def _splitters(bins: list[_Bin], n_shards: int) -> list[bytes]:
+    """The key at which each shard after the first begins. Empty shards at the end have none."""
     below = [0, *accumulate(found.n_bytes for found in bins)]
-    splitters = [_nearest(below, shard * below[-1] / n_shards) for shard in range(1, n_shards)]
+    first_bins = (_nearest(below, shard * below[-1] / n_shards) for shard in range(1, n_shards))
+    return [bins[index].low for index in first_bins if index < len(bins)]
+
+
+def _ranges(bins: list[_Bin], splitters: list[bytes], n_ranges: int) -> list[_Range]:
+    """Cut the bins at the splitters, and each shard into ranges of about equal load."""
     ranges: dict[tuple[int, int], _Range] = {}
-    filled = [0] * n_shards
-    for index, (found, load_below) in enumerate(zip(bins, accumulate(_loads(bins), initial=0))):
-        shard = bisect_right(splitters, index)
+    filled = [0] * (len(splitters) + 1)
+    for found, load_below in zip(bins, accumulate(_loads(bins), initial=0)):
+        shard = bisect_right(splitters, found.low)
         ranges.setdefault((shard, int(load_below * n_ranges)), _Range(found.low, shard, filled[shard]))
         filled[shard] += found.n_rows
     return list(ranges.values()) or [_Range(b"", 0, 0)]

@@ -13,7 +13,7 @@ DOCUMENTS = "doc_id long, text string, lang string"
 CLASHING_NAMES = (
     "doc version content start end anchor copied windows staying_windows fingerprint first leader row row_key "
     "copy_number key size prefix range_number measured script reasons score spans earlier_matches match payload sha1 "
-    "original n count _salt _rank a.b"
+    "original n count untied _salt _rank a.b"
 ).split()
 
 SYLLABLES = {

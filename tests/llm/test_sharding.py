@@ -45,6 +45,22 @@ def test_a_third_of_the_rows_with_one_text_is_spread_over_tasks_and_shards(spark
     assert_balanced(placed, 8)
 
 
+@pytest.mark.parametrize("hot", ["41", None])
+def test_a_third_of_the_rows_being_one_repeated_row_is_spread_over_tasks_within_one_shard(spark, hot):
+    name = F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id").cast("string")).alias("name")
+    given = with_clashing_columns(spark.range(9000).select(name))
+    result = assign_shards(given, given["name"], F.lit(10), 4, n_ranges=30)
+    assert result.columns == [*given.columns, "shard", "slot"]
+    placed = sorted(result.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: (row.shard, row.slot))
+    assert [row.name or "" for row in placed] == sorted(row.name or "" for row in given.collect())
+    assert max(Counter(row.task for row in placed).values()) <= 2 * 9000 / 30
+    assert_gapless(placed)
+    assert keeps_clashing_columns(placed)
+
+    in_one_task = assign_shards(given, given["name"], F.lit(10), 4, n_ranges=1).where(F.col("name").eqNullSafe(hot))
+    assert {row.shard for row in placed if row.name == hot} == {in_one_task.first().shard}
+
+
 def test_equal_keys_stay_together_and_nulls_come_first(spark):
     few = table(spark, [("b", 5), ("b", 5), (None, None), ("a", 10)], "key string, size long")
     placed = rows(assign_shards(few, F.col("key"), F.col("size"), 2).select("shard", "slot", "key"))
