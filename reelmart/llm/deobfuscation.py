@@ -1,11 +1,15 @@
 """Transducers that undo the usual disguises of identifiers and remember where every character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from itertools import accumulate
+from urllib.parse import unquote
+
+import regex
 
 from reelmart.llm.edits import Edit, edited
 
@@ -20,6 +24,9 @@ LOOKALIKES = {
     **dict(zip("‐‒–−。", "----.")),
 }
 
+# Letters that pass for digits within a number.
+DIGIT_LOOKALIKES = {"O": "0", "o": "0", "I": "1", "l": "1"}
+
 # The digits from 0 to 9 in English, German, French and Spanish.
 DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -28,7 +35,11 @@ DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 
-# What the same languages call the signs "@", "." and "+".
+# How a number is read aloud in English: a name for 0, and the words that repeat the next digit.
+SPOKEN_ZERO = "oh"
+REPEATERS = {"double": 2, "triple": 3}
+
+# What the four languages call the signs "@", "." and "+".
 AT_NAMES = "at|ät|arobase|arroba"
 DOT_NAMES = "dot|punkt|point|punto"
 PLUS_NAMES = "plus|más"
@@ -36,12 +47,16 @@ PLUS_NAMES = "plus|más"
 # Digit names count only in a number of this many digits, the fewest that any identifier has.
 MIN_DIGITS = 4
 
-_DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
+# The longest mailbox and domain of an e-mail address (RFC 5321).
+MAX_MAILBOX_CHARS = 64
+MAX_DOMAIN_CHARS = 255
+
+_DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {SPOKEN_ZERO: "0"}
 _NUMBER_WORDS = _DIGITS | dict.fromkeys(DOT_NAMES.split("|"), ".") | dict.fromkeys(PLUS_NAMES.split("|"), "+")
 
 
 def _bracketed(names: str) -> str:
-    return rf" {{0,3}}[\[({{<] ?(?i:{names}) ?[\])}}>] {{0,3}}"
+    return rf"\s{{0,3}}[\[({{<] ?(?i:{names}) ?[\])}}>]\s{{0,3}}"
 
 
 _MARKED_DOT = _bracketed(rf"\.|{DOT_NAMES}") + rf"|_(?i:{DOT_NAMES})_"
@@ -53,20 +68,42 @@ _LABEL = "[A-Za-z0-9-]+"
 
 _ASCII = re.compile(r"[\x00-\x7f]+")
 _NON_ASCII = re.compile(r"[^\x00-\x7f]")
-_DIGIT = rf"(?:[0-9]|(?:{'|'.join(_DIGITS)})\b)"
+_DECORATION = regex.compile(r"[\p{Cf}\p{Script=Inherited}]")
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});|%(?:40|2[BEbe])")
+_LOOKALIKE = f"[{''.join(DIGIT_LOOKALIKES)}]"
+_LOOKALIKE_HINT = re.compile(rf"[0-9](?:{_LOOKALIKE}|(?<={_LOOKALIKE}.))")
+_DIGIT_GROUP = re.compile(rf"\b{_LOOKALIKE}*+[0-9](?:[0-9]|{_LOOKALIKE})*+\b")
+_AT_SIGN = re.compile("@")
+_MAILBOX_BACKWARDS = regex.compile(rf"(?r)[\p{{Latin}}0-9._%+-]{{0,{MAX_MAILBOX_CHARS}}}")
+_DOMAIN = regex.compile(rf"[\p{{Latin}}0-9.-]{{0,{MAX_DOMAIN_CHARS}}}")
+_REPEATER = "|".join(REPEATERS)
+_DIGIT_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
+_DIGIT = rf"(?:[0-9]|{_DIGIT_NAME}|(?:{_REPEATER}) {_DIGIT_NAME})"
 _NUMBER = re.compile(
     rf"(?<!\w)(?:(?:{PLUS_NAMES}) )?{_DIGIT}(?:(?:{_DOT_IN_NUMBER}|[ ,.()-]{{0,3}}){_DIGIT}){{{MIN_DIGITS - 1},}}+"
 )
-_WORD_IN_NUMBER = re.compile(r"[ ,-]*([^\W\d_]+)(?:[ ,-]+(?=[0-9]))?")
-_SIGN_HINT = re.compile(r"[\[({<_]| (?:[@.]|AT|(?i:dot)) ")
+_WORD_IN_NUMBER = re.compile(rf"[ ,-]*(?:(?P<repeater>{_REPEATER}) )?(?P<name>[^\W\d_]+)(?:[ ,-]+(?=[0-9]))?")
+_SIGN_HINT = re.compile(r"[\[({<_]| (?:[@.]|AT|(?i:dot)) |-(?i:dot)-")
 _SIGN = re.compile(
-    rf"(?<=[A-Za-z0-9])(?:(?P<dot>{_CLEAR_DOT}| \. (?=[a-z0-9]))|{_MARKED_AT}"
+    rf"(?<=[^\W_])(?=[\W_])(?:(?P<dot>{_CLEAR_DOT}|-(?i:dot)-| \. (?=[a-z0-9]))|{_MARKED_AT}"
+    rf"|-(?i:at)-(?=[A-Za-z0-9]++-(?i:dot)-)"
     rf"| (?i:{AT_NAMES}) (?={_LABEL}(?:\.{_LABEL})*(?:{_CLEAR_DOT})[A-Za-z0-9]))(?=[A-Za-z0-9])"
 )
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """Resolve HTML character references such as "&#64;", and the percent codes of "@", "." and "+"."""
+    if "&" in text or "%" in text:
+        for escape in _ESCAPE.finditer(text):
+            if (meant := html.unescape(unquote(escape.group()))) != escape.group():
+                yield Edit(*escape.span(), meant)
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
-    """Turn wide, styled and lookalike characters and the digits of any script into ASCII, and drop invisible ones."""
+    """Turn wide, styled and lookalike characters and the digits of any script into ASCII.
+
+    Invisible characters are dropped, and so are marks that any character can carry, such as a strike-through.
+    """
     disguises = {char for char in set(_ASCII.sub("", text)) if _plain(char) != char}
     if disguises:
         for match in _NON_ASCII.finditer(text):
@@ -74,14 +111,23 @@ def homoglyphs(text: str) -> Iterator[Edit]:
                 yield Edit(*match.span(), _plain(match.group()))
 
 
+def lettered_digits(text: str) -> Iterator[Edit]:
+    """Write "O1O" as "010". Only a word made of digits and their lookalikes counts, and it needs one real digit."""
+    if _LOOKALIKE_HINT.search(text):
+        for group in _DIGIT_GROUP.finditer(text):
+            for position, char in enumerate(group.group(), group.start()):
+                if char in DIGIT_LOOKALIKES:
+                    yield Edit(position, position + 1, DIGIT_LOOKALIKES[char])
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
     """Write "plus four nine, one two" as "+4912". A digit's name on its own is an ordinary word and stays."""
     # The dotted capital I is the one letter that gets longer in lower case, which would shift the positions.
     lower = text.replace("İ", "I").lower()
     for number in _NUMBER.finditer(lower):
         for word in _WORD_IN_NUMBER.finditer(lower, *number.span()):
-            if word.group(1) in _NUMBER_WORDS:
-                yield Edit(*word.span(), _NUMBER_WORDS[word.group(1)])
+            if word["name"] in _NUMBER_WORDS:
+                yield Edit(*word.span(), _NUMBER_WORDS[word["name"]] * REPEATERS.get(word["repeater"], 1))
 
 
 def spelled_signs(text: str) -> Iterator[Edit]:
@@ -94,7 +140,18 @@ def spelled_signs(text: str) -> Iterator[Edit]:
             yield Edit(*sign.span(), "." if sign["dot"] else "@")
 
 
-TRANSDUCERS: tuple[Transducer, ...] = (homoglyphs, spelled_digits, spelled_signs)
+def accented_addresses(text: str) -> Iterator[Edit]:
+    """Take the accents off the Latin letters on both sides of an "@". A letter without a plain form becomes "x"."""
+    end = 0
+    for sign in _AT_SIGN.finditer(text):
+        start = _MAILBOX_BACKWARDS.match(text, end, sign.start()).start()
+        end = _DOMAIN.match(text, sign.end()).end()
+        for letter in _NON_ASCII.finditer(text, start, end):
+            base = unicodedata.normalize("NFD", letter.group())[0]
+            yield Edit(*letter.span(), base if base.isascii() else "x")
+
+
+TRANSDUCERS = (escapes, homoglyphs, lettered_digits, spelled_digits, spelled_signs, accented_addresses)
 
 
 class Normalised:
@@ -134,7 +191,7 @@ class _Alignment:
 
 @cache
 def _plain(char: str) -> str:
-    if unicodedata.category(char) == "Cf":
+    if _DECORATION.match(char):
         return ""
     if char.isdecimal():
         return str(int(char))

@@ -30,12 +30,23 @@ DISGUISED = [
     ("email", "jane @ example . org"),
     ("email", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
     ("email", "jаn\u200be {at} еxample (dot) οrg"),
+    ("email", "&#106;ane&commat;example&#x2e;org"),
+    ("email", "jane%40example.org"),
+    ("email", "jane-at-example-dot-org"),
+    ("email", "jane\n[at]\nexample.org"),
+    ("email", "j\u0336a\u0336ne@example\u0336.org"),
+    ("email", "jürgen.groß@bücher.example"),
+    ("email", "rené [at] example.org"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "192 dot 0 dot 2 dot 17"),
     ("card", "Four one one one 1111 1111 one-one-one-one"),
     ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
     ("card", "4111\u00a01111–1111\u200b1111"),
+    ("card", "4\ufe0f\u20e3111 1111 1111 1111"),
+    ("card", "4l11 1111 I111 111l"),
+    ("phone", "+1 555 O1O O199"),
+    ("phone", "triple five, oh one oh, oh one double nine"),
     ("phone", "plus one, five five five, zero one zero, zero one nine nine"),
     ("phone", "five five five, zero one zero, zero one nine nine"),
     ("phone", "+49 drei null 1234 fünf sechs sieben"),
@@ -45,6 +56,7 @@ HARMLESS = [
     "Look at example.org or meet at noon. One or two at that point may go.",
     "We are at the point of no return, one, two, three, four.",
     "Version 1.2.3.400 costs 4111 1111 1111 1112, or +1 23.",
+    "Oh, look at polka-dot-dresses for stay-at-home days: double two or triple one, 10l of oil &amp; 5%40.",
     "Это обычный русский текст, 2 или 3 слова.",
 ]
 
@@ -91,6 +103,11 @@ def test_numbers_that_run_together_are_still_masked(spark):
     assert column_values(spark, texts, redact) == ["<PHONE> <CARD> <CARD> <IP>", texts[1]]
 
 
+def test_no_part_of_an_address_with_accents_is_left(spark):
+    texts = ["Grüße an müller@example.org, schön", "連絡はjane@example.orgまで"]
+    assert column_values(spark, texts, redact) == ["Grüße an <EMAIL>, schön", "連絡は<EMAIL>まで"]
+
+
 def test_ordinary_prose_is_left_alone(spark):
     assert column_values(spark, HARMLESS, redact) == HARMLESS
 
@@ -113,7 +130,7 @@ def test_overlapping_spans_share_a_placeholder(spark):
     assert column_values(spark, texts, redact) == ["<EMAIL>, <PHONE>", "<EMAIL> or <IP>", None, ""]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "@a.b", " at a", "one ", " ", "а"])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "@a.b", " at a", "one ", " ", "а", "-at", "é@", "1l", "&#1"])
 def test_long_runs_take_linear_time(spark, unit):
     (masked,) = column_values(spark, [f"{unit * 100_000}\nend: jane [at] example.org"], redact)
     assert masked.endswith("\nend: <EMAIL>")
