@@ -30,6 +30,7 @@ REPEAT_WORDS = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WORDS_AT_ONCE = 1 << 17
+_LONG_WORD_CHARS = 1 << 16
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 _WHITE_SPACE = b" \t\n\v\f\r"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -65,13 +66,21 @@ class RankVocabulary:
             self.is_fallback[rank] = token.decode("utf-8", "ignore").encode() != token
 
     @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        """Encodes one pre-token. Given the split pattern, tiktoken overflows its stack on a long run of spaces."""
+    def _word_encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _piece_encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        pieces = (_PRE_TOKEN.findall(f" {word}", concurrent=False) for word in words)
-        return [list(chain.from_iterable(map(self._encoding.encode_ordinary, own))) for own in pieces]
+        return [self._ids(f" {word}") for word in words]
+
+    def _ids(self, word: str) -> list[int]:
+        """A long word is split here, into the same pre-tokens, because tiktoken's matcher can overflow its stack."""
+        if len(word) < _LONG_WORD_CHARS:
+            return self._word_encoding.encode_ordinary(word)
+        return list(chain.from_iterable(map(self._piece_encoding.encode_ordinary, _PRE_TOKEN.findall(word))))
 
 
 def measure(text: Column | str, vocabularies: Mapping[str, Vocabulary]) -> Column:
