@@ -16,15 +16,16 @@ FEATURE_BITS = 18
 MAX_AFFIX = 4
 MIN_LEXICON_COUNT = 3
 
-# A text is labelled as consecutive chains of this many words, so that thousands of chains advance in step.
-CHAIN_WORDS = 128
+# Chains are worked through in segments of this many words, so that thousands of segments advance in step.
+SEGMENT_WORDS = 128
 
 EPOCHS = 3
-BATCH_WORDS = 32 * CHAIN_WORDS
+BATCH_WORDS = 32 * SEGMENT_WORDS
 LEARNING_RATE = 0.1
 MEAN_WORDS_BETWEEN_SWITCHES = 16
 
 _SCORED_AT_ONCE = 1 << 14
+_ROUNDING_ERROR = 1e-12
 
 
 class Posterior(NamedTuple):
@@ -44,26 +45,40 @@ class _Features(NamedTuple):
 def forward_backward(scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray) -> Posterior:
     """Exact marginals of the chains that begin at ``starts``, from log-potentials of labels and of their pairs."""
     lengths = np.diff(starts, append=len(scores))
-    longest_first = starts[np.argsort(-lengths, kind="stable")]
-    steps = [longest_first[: np.count_nonzero(lengths > step)] + step for step in range(lengths.max(initial=0))]
     moves = np.exp(transitions - transitions.max())
     potentials = np.exp(scores - scores.max(axis=1, keepdims=True))
-
-    forward: list[np.ndarray] = []
-    for words in steps:
-        arriving = forward[-1][: len(words)] @ moves if forward else 1.0
-        forward.append(_normalised(arriving * potentials[words]))
-
-    labels, pairs = np.empty(scores.shape), np.zeros_like(moves)
-    ahead = np.empty((0, len(moves)))
-    for words, alpha in zip(reversed(steps), reversed(forward)):
-        beta = np.ones_like(alpha)
-        beta[: len(ahead)] = ahead @ moves.T
-        total = _row_sums(alpha * beta)
-        labels[words] = alpha * beta / total
-        pairs += (alpha / total)[: len(ahead)].T @ ahead
-        ahead = _normalised(potentials[words] * beta)
-    return Posterior(labels, pairs * moves)
+    alpha = _messages(potentials, moves, lengths) * potentials
+    beta = _messages(potentials[::-1].copy(), moves.T, lengths[::-1])[::-1]
+
+    behind, ahead = alpha[:-1], potentials[1:] * beta[1:]
+    linked = np.diff(owners(lengths))[:, None] == 0
+    pairs = (behind * (linked / _row_sums(behind @ moves * ahead))).T @ ahead
+    return Posterior(_normalised(alpha * beta), pairs * moves)
+
+
+def _messages(potentials: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What all earlier words of its chain say about the label of each word.
+
+    Every segment hands its last message to the next one, which is passed over again if that is news to it. A
+    message fades within a segment, so two passes usually settle a chain of any length.
+    """
+    starts, n_segments = chunk_starts(lengths, SEGMENT_WORDS)
+    sizes, has_next = np.diff(starts, append=len(potentials)), np.diff(owners(n_segments), append=-1) == 0
+    messages, pending = np.ones(potentials.shape), np.arange(len(starts))
+    while len(pending):
+        pending = pending[np.argsort(-sizes[pending], kind="stable")]
+        first, size = starts[pending], sizes[pending]
+        carried = messages[first]
+        for step in range(size[0]):
+            words = first[: np.count_nonzero(size > step)] + step
+            messages[words] = arriving = carried[: len(words)]
+            carried[: len(words)] = _normalised(arriving * potentials.take(words, axis=0) @ moves)
+
+        following, handed = pending[has_next[pending]] + 1, carried[has_next[pending]]
+        is_news = ~np.isclose(messages[starts[following]], handed, rtol=_ROUNDING_ERROR, atol=0).all(axis=1)
+        pending = following[is_news]
+        messages[starts[pending]] = handed[is_news]
+    return messages
 
 
 @dataclass
@@ -85,11 +100,11 @@ class WordTagger:
         tagger = cls(np.zeros(shape, np.float32), np.zeros((n_labels, n_labels)), *_lexicon(words, labels))
         weight_squares, transition_squares = np.ones_like(tagger.weights), np.ones_like(tagger.transitions)
         random = np.random.default_rng(0)
-        n_passes = max(EPOCHS, 16 * BATCH_WORDS // max(len(labels), CHAIN_WORDS))
+        n_passes = max(EPOCHS, 16 * BATCH_WORDS // max(len(labels), SEGMENT_WORDS))
         spliced = np.concatenate([_spliced(len(labels), random) for _ in range(n_passes)])
         for batch in np.array_split(spliced, len(spliced) // BATCH_WORDS + 1):
             features, truth = tagger._features(words, batch), np.eye(n_labels)[labels[batch]]
-            starts = np.arange(0, len(batch), CHAIN_WORDS)
+            starts = np.arange(0, len(batch), SEGMENT_WORDS)
             expected = forward_backward(tagger._scores(features, len(batch)), tagger.transitions, starts)
 
             used, slot = np.unique(features.feature, return_inverse=True)
@@ -104,11 +119,11 @@ class WordTagger:
         return tagger
 
     def marginals(self, words: Words) -> np.ndarray:
-        """The probability of each label for every word. Each distinct word is scored once."""
+        """The probability of each label for every word, with each text as one chain. Equal words are scored once."""
         _, distinct, same_as = np.unique(words.hashes, return_index=True, return_inverse=True)
         blocks = np.array_split(distinct, len(distinct) // _SCORED_AT_ONCE + 1)
         scores = np.concatenate([self._scores(self._features(words, block), len(block)) for block in blocks])
-        return forward_backward(scores[same_as], self.transitions, chunk_starts(words.counts, CHAIN_WORDS)[0]).labels
+        return forward_backward(scores[same_as], self.transitions, offsets(words.counts)[:-1]).labels
 
     def _scores(self, features: _Features, n_words: int) -> np.ndarray:
         return np.column_stack([np.bincount(features.word, row[features.feature], n_words) for row in self.weights])

@@ -56,7 +56,8 @@ class LanguageModel:
 
         ``lang`` is the language with the largest expected share of the words, the first by name in a tie, and
         ``score`` is that share. Spans are in code points. A text that is null, empty or without a letter is
-        ``UNDETERMINED``, with score 0 and no spans. No other column plays a part, whatever its name.
+        ``UNDETERMINED``, with score 0 and no spans. No other column plays a part, whatever its name. To bound
+        memory, a text of over ``STRETCH_CHARS`` is labelled as several chains of about that length.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
 

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.llm import queries
-from reelmart.llm.crf import forward_backward
+from reelmart.llm.crf import WordTagger, forward_backward
 from reelmart.llm.language import MAX_LANGUAGES, LanguageModel, keep_identified
+from reelmart.llm.words import LETTERS, Words
 from tests.llm.support import (
     SYLLABLES,
     column_values,
@@ -123,3 +124,30 @@ def test_labels_of_held_out_documents_change_nothing(spark, tmp_path_factory):
     falsified = [(*doc[:2], "xx" if held_out else doc[2]) for doc, (_, held_out, *_) in zip(LABELLED, result)]
     assert falsified != LABELLED
     assert rows(queries.document_languages(spark, write_corpus(tmp_path_factory.mktemp("false"), falsified))) == result
+
+
+@pytest.mark.parametrize("evidence, stickiness", [(2.0, 3.0), (0.05, 12.0)])
+def test_long_chains_get_the_marginals_of_a_pass_word_by_word(evidence, stickiness):
+    lengths, random = [700, 0, 128, 1, 129, 256, 0], np.random.default_rng(1)
+    scores = evidence * random.normal(size=(sum(lengths), 3))
+    transitions = random.normal(size=(3, 3)) + stickiness * np.eye(3)
+    starts = np.cumsum([0, *lengths[:-1]])
+
+    forward, backward = scores.copy(), np.zeros_like(scores)
+    following = np.setdiff1d(np.arange(len(scores)), starts)
+    for word in following:
+        forward[word] += np.logaddexp.reduce(forward[word - 1][:, None] + transitions, axis=0)
+    for word in following[::-1]:
+        backward[word - 1] = np.logaddexp.reduce(transitions + scores[word] + backward[word], axis=1)
+    expected = np.exp(forward + backward - np.logaddexp.reduce(forward + backward, axis=1, keepdims=True))
+
+    assert np.allclose(forward_backward(scores, transitions, starts).labels, expected, rtol=1e-8, atol=0)
+
+
+def test_a_word_sees_its_neighbours_wherever_it_stands_in_a_text():
+    words = Words([text for _, text, _ in LABELLED], LETTERS)
+    tagger = WordTagger.fit(words, np.repeat(np.arange(len(LABELLED)) % 3, words.counts), 3)
+    texts = [f"{'ungkeit ' * before}qq {'ungkeit ' * (300 - before)}" for before in range(100, 160)]
+    marginals = tagger.marginals(Words(texts, LETTERS)).reshape(len(texts), 301, 3)
+    of_unknown_word = marginals[range(len(texts)), range(100, 160)]
+    assert np.allclose(of_unknown_word, of_unknown_word[0])
