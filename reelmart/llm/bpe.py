@@ -80,7 +80,10 @@ def encode(text: Column | str, tokenizer: BytePairTokenizer, packed: bool = Fals
 
 
 def decode(token_ids: Column, tokenizer: BytePairTokenizer) -> Column:
-    """The bytes that ids in either form of ``encode`` stand for. Null if the list or an id is null or unknown."""
+    """The bytes that ids in either form of ``encode`` stand for.
+
+    Null if the list is null, or if an id is null, unknown or cut short.
+    """
     by_id = {rank: token for token, rank in tokenizer.merger.ranks.items()}
     unknown = max(by_id) + 1
     shared = SparkSession.active().sparkContext.broadcast(pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
@@ -91,7 +94,7 @@ def decode(token_ids: Column, tokenizer: BytePairTokenizer) -> Column:
             ids = id_lists.flatten().fill_null(unknown).to_numpy()
             tokens = shared.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
             joined = pc.binary_join(lists(tokens, id_lists.value_lengths().fill_null(0).to_numpy()), b"")
-            yield pc.if_else(slab.is_valid(), joined, None)
+            yield pc.if_else(id_lists.is_valid(), joined, None)
 
     return map_column(decode_ids, token_ids, "binary")
 
@@ -102,5 +105,7 @@ def _pack(ids: pa.Array, n_ids: np.ndarray) -> pa.Array:
 
 
 def _unpack(slab: pa.Array) -> pa.ListArray:
-    rows = [np.frombuffer(row or b"", PACKED_ID) for row in slab.to_pylist()]
-    return lists(np.concatenate(rows), [len(row) for row in rows])
+    def ids(row: bytes | None) -> np.ndarray | None:
+        return None if row is None or len(row) % PACKED_ID.itemsize else np.frombuffer(row, PACKED_ID)
+
+    return pa.array([ids(row) for row in slab.to_pylist()], pa.list_(pa.uint32()))

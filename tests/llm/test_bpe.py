@@ -91,6 +91,14 @@ def test_null_and_unknown_ids_decode_to_null(spark, tokenizer, tiktoken_ids):
     assert [decoded for _, decoded in rows(result)] == [None, None, None, None, b"", b"fine"]
 
 
+def test_packed_ids_that_are_cut_short_decode_to_null(spark, tokenizer, tiktoken_ids):
+    whole = struct.pack("<I", *tiktoken_ids("fine"))
+    # Deliberately truncated ids, made up for the test.
+    given = table(spark, list(enumerate([whole[:3], whole + whole[:1], None, b"", whole])), "n long, ids binary")
+    result = given.select("n", decode(F.col("ids"), tokenizer))
+    assert [decoded for _, decoded in rows(result)] == [None, None, None, b"", b"fine"]
+
+
 def test_report_on_the_sample_corpus(spark, sample_data, tiktoken_ids):
     expected = []
     for doc in records(sample_data, "documents"):
