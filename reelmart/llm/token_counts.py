@@ -45,10 +45,15 @@ class TokenTree:
         return cls(_summed(_leaves(sizes, -(-len(sizes) // PIECES_PER_LEAF))))
 
     @classmethod
-    def from_bytes(cls, stored: bytes) -> "TokenTree":
+    def from_bytes(cls, stored: bytes) -> "TokenTree | None":
+        """The tree that ``to_bytes`` stored, or None if it is not whole."""
+        if len(stored) < _NODE.itemsize or len(stored) != np.frombuffer(stored, _NODE, 1)[0]:
+            return None
         return cls(np.frombuffer(stored, _NODE).reshape(-1, 2).copy())
 
     def to_bytes(self) -> bytes:
+        """The nodes, with their size in bytes in the place of node 0, which is otherwise unused."""
+        self.nodes[0] = self.nodes.nbytes
         return self.nodes.tobytes()
 
     @property
@@ -112,8 +117,8 @@ def recount_after_edits(
 
     ``edits`` has the type ``EDITS_TYPE``, and ``tidy_edits`` says how odd ones are read. The count equals that of
     encoding the edited text afresh, provided that the tokenizer's pattern matches every character, never looks
-    behind and looks at most ``lookahead`` characters ahead. A null text is empty. A text whose tree is null or
-    covers another length is counted in full.
+    behind and looks at most ``lookahead`` characters ahead. A null text is empty. A text whose tree is null, is cut
+    short or covers another length is counted in full.
     """
     shared = tokenizer.broadcast()
 
