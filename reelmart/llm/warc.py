@@ -18,7 +18,7 @@ import uuid
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -154,13 +154,18 @@ def _parse(content: bytes) -> tuple[dict[str, str], dict[str, str], bytes, str]:
 
 @contextmanager
 def _published(location: str) -> Iterator[BinaryIO]:
-    """Write under a hidden name that only this attempt uses, and give the file its own name once it is whole."""
+    """Write a hidden draft that only this attempt uses. It gets the file's name once it is whole, or is removed."""
     storage, path = _resolve(location)
     storage.create_dir(posixpath.dirname(path))
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
-    with storage.open_output_stream(draft, compression=None, buffer_size=SLAB_BYTES) as file:
-        yield file
-    storage.move(draft, path)
+    try:
+        with storage.open_output_stream(draft, compression=None, buffer_size=SLAB_BYTES) as file:
+            yield file
+        storage.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            storage.delete_file(draft)
+        raise
 
 
 def _resolve(location: str) -> tuple[FileSystem, str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import utf8
 from reelmart.llm.warc_records import CRLF, RECORD_END
+from reelmart.operators.skew import HotKeys
 from reelmart.sources.scratch import materialize
 
 RECORDS_PER_ARCHIVE = 50_000
@@ -35,6 +36,7 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response, and
     the others are revisits of it that hold only their HTTP header. Finding them shuffles digests, not pages.
+    Where the responses are too many to broadcast, the copies of a frequent payload are dealt over many tasks.
 
     A null ``html`` is an empty payload, and payloads may be of any length. A null ``url`` is ``NO_URL``, and white
     space in one is percent-encoded. A null id is left out of the record and comes last. Rows that tie for the
@@ -46,11 +48,12 @@ def write_archives(
     rows = pages.select(F.col("page_id").cast("long"), url.alias("url"), utf8("html").alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
 
-    identified = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1")
+    digests = materialize(rows.select("page_id", "url", "sha1", F.length("payload").alias("n_bytes")))
+    identified = digests.where(F.col("n_bytes") >= min_revisit_bytes).groupBy("sha1")
     first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url"))).alias("original")
-    # Stored, so that Spark broadcasts it if it measures small, and can otherwise split the join on a hot digest.
+    # Stored, so that Spark broadcasts it if it measures small.
     originals = materialize(identified.agg(first, F.count("*").alias("n")).where(F.col("n") > 1).drop("n"))
-    joined = rows.join(originals, "sha1", "left")
+    joined = HotKeys.of(digests, "sha1").join(rows, originals, "sha1", "left")
     original = F.when(~F.col("original.page_id").eqNullSafe(F.col("page_id")), F.col("original"))
 
     # The text sink writes the bytes of each value as they are, through one gzip stream for each file.

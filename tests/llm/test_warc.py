@@ -105,6 +105,22 @@ def test_a_retried_task_leaves_the_same_files_but_a_second_run_is_refused(spark,
         warc.normalise(spark, str(tmp_path / "in"), str(target))
 
 
+def test_a_task_that_fails_leaves_no_drafts(tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warc._rewrite(f"file:{tmp_path}/in/gone.warc.gz", f"file:{tmp_path}/in", f"file:{tmp_path}/out", 1)
+    assert list((tmp_path / "out").iterdir()) == []
+
+
+def test_the_copies_of_one_page_are_spread_over_the_archives(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    pages = [(number, f"a:{number}", f"page {number}" if number % 3 else "not found") for number in range(6000)]
+    write_archives(table(spark, pages, PAGES), str(tmp_path / "in"), NOON)
+    archives = [gzip.decompress(path.read_bytes()) for path in (tmp_path / "in").glob("*.gz")]
+    assert sum(archive.count(b"WARC-Refers-To-Page-ID: 0\r\n") for archive in archives) == 1999
+    assert sum(archive.count(b"WARC-Type: response") for archive in archives) == 4001
+    assert max(archive.count(b"WARC-Type") for archive in archives) < len(pages) / 4
+
+
 def test_revisits_refer_to_their_response_and_small_payloads_are_not_revisited(spark, tmp_path):
     pages = [(1, "a:b c\r\nd: e", "a long page"), (2, None, "a long page"), (3, "a:3", "tiny"), (4, "a:4", "tiny")]
     source, target = str(tmp_path / "in"), str(tmp_path / "out")
