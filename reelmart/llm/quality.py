@@ -2,9 +2,9 @@
 
 Encoded blobs, wrongly decoded text and shredded words need many short tokens or byte fallbacks, and looping text
 needs few different ones. What is usual differs between languages, so the rejection bands come from the corpus:
-from exact histograms over all documents, which have a fixed number of bins however large a language is.
+from exact histograms over all distinct texts, which have a fixed number of bins however large a language is.
 
-Texts are read once and never shuffled. Only a row of numbers for each document is stored.
+Texts are read once and never shuffled. Only a hash and a row of numbers for each document are stored.
 """
 
 from collections.abc import Mapping
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.llm.corpus import utf8
 from reelmart.llm.text_measures import COUNTS, Vocabulary, measure
 from reelmart.operators.skew import lookup
 from reelmart.sources.scratch import materialize
@@ -32,8 +33,8 @@ _LARGEST_BINNED = 20
 class BandRule:
     """How far a band reaches from the median: ``spreads`` interquartile ranges, but at least the measure's margin.
 
-    A language with fewer than ``min_documents`` that pass the base rules is judged by the bands of each
-    document's script. If the script has too few as well, only the base rules apply.
+    A language with fewer than ``min_documents`` distinct texts that pass the base rules is judged by the bands of
+    each document's script. If the script has too few as well, only the base rules apply.
     """
 
     spreads: float = 3.5
@@ -50,13 +51,20 @@ def judge_quality(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], rule:
     so null and empty texts fail. Any other is kept unless a measure lies outside its band, whose ends are inside.
     ``judged_as`` names the language or script whose bands applied.
 
-    A null ``lang`` is judged by script, and an id may be null. Repeated rows each get a row and each count towards
-    the bands. An empty table gives no rows. Columns other than ``doc_id``, ``text`` and ``lang`` are ignored.
+    A null ``lang`` is judged by script, and an id may be null. Every copy of a text gets a row, but those with one
+    ``lang`` count once towards the bands, so that no text becomes usual by being copied. An empty table gives no
+    rows. Columns other than ``doc_id``, ``text`` and ``lang`` are ignored.
     """
-    measured = docs.select("doc_id", F.col("lang").cast("string"), measure("text", vocabularies).alias("measured"))
+    measured = docs.select(
+        "doc_id",
+        F.col("lang").cast("string"),
+        F.xxhash64(utf8("text")).alias("text_hash"),
+        measure("text", vocabularies).alias("measured"),
+    )
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < MIN_WORDS) | repetitive
-    rows = materialize(measured.select("doc_id", "lang", "measured.*")).withColumn("base_failed", base_failed)
+    stored = materialize(measured.select("doc_id", "lang", "text_hash", "measured.*"))
+    rows = stored.withColumn("base_failed", base_failed)
     values = _judged_values(list(vocabularies), rule)
     bands = materialize(_bands(rows.where(~F.col("base_failed")), values, rule))
 
@@ -104,7 +112,8 @@ def _judged_values(vocabularies: list[str], rule: BandRule) -> Column:
 def _bands(rows: DataFrame, values: Column, rule: BandRule) -> DataFrame:
     """For each ``kind`` of group and its ``name``, an array of the ``median`` and ``reach`` of each value."""
     binned = F.round(F.least(F.col("judged.value"), F.lit(_LARGEST_BINNED)) * _BINS_PER_UNIT) / _BINS_PER_UNIT
-    points = rows.select("lang", "script", F.posexplode(values).alias("position", "judged"))
+    texts = rows.select("lang", "text_hash", "script", "fertility").distinct()
+    points = texts.select("lang", "script", F.posexplode(values).alias("position", "judged"))
     histograms = points.groupBy("lang", "script", "position", "judged.margin", binned.alias("value")).count()
     groups = F.explode(F.create_map(F.lit("lang"), "lang", F.lit("script"), "script")).alias("kind", "name")
     quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles")

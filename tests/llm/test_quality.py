@@ -79,6 +79,21 @@ def test_each_language_or_script_has_its_own_bands(spark, vocabularies):
     assert [result[doc_id].judged_as for doc_id in (-4, -5, -6)] == ["en", "Cyrillic", "Cyrillic"]
 
 
+@pytest.mark.parametrize("lang", ["en", None])
+def test_copies_of_junk_that_are_a_third_of_the_rows_change_no_verdict(spark, vocabularies, lang):
+    def verdicts(docs):
+        judged = judge_quality(documents(spark, docs), vocabularies).collect()
+        return {row.doc_id: (row.kept, row.judged_as, row.reasons) for row in judged}
+
+    usual = [(number, prose(100, number), lang) for number in range(60)]
+    # Deliberately corrupted texts, made up for the test.
+    junk = [(number, prose(100, 1000 - number).replace(" ", " # | % "), lang) for number in (-1, -2)]
+    copies = [(number, junk[0][1], lang) for number in range(100, 131)]
+    alone = verdicts(usual + junk)
+    assert sorted(doc_id for doc_id, (kept, *_) in alone.items() if not kept) == [-2, -1]
+    assert verdicts(usual + junk + copies) == alone | {doc_id: alone[-1] for doc_id, *_ in copies}
+
+
 def test_odd_rows(spark, vocabularies):
     result = judge_quality(with_clashing_columns(documents(spark, odd_documents())), vocabularies).collect()
     assert rows([row[:6] for row in result]) == rows([(doc[0], *plain_counts(doc[1])) for doc in odd_documents()])
