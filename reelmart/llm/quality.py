@@ -9,6 +9,7 @@ Texts are read once and never shuffled. Only a hash and a row of numbers for eac
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +30,32 @@ _BINS_PER_UNIT = 200
 _LARGEST_BINNED = 20
 
 
+class DefaultBands(NamedTuple):
+    """Fixed ends of the bands for a script. The defaults suit one that a vocabulary may spell out byte by byte."""
+
+    min_chars_per_token: float = 0.2
+    max_chars_per_token: float = 8.0
+    max_fallback_share: float = 1.0
+    min_relative_entropy: float = 0.3
+
+
+# They must hold for every language of a script, so they are wider than bands that come from a corpus.
+DEFAULT_BANDS = {
+    "Latin": DefaultBands(min_chars_per_token=1.45, max_fallback_share=0.6, min_relative_entropy=0.5),
+    **dict.fromkeys(
+        ("Cyrillic", "Greek", "Arabic", "Hebrew"),
+        DefaultBands(min_chars_per_token=0.6, max_fallback_share=0.75, min_relative_entropy=0.45),
+    ),
+    **dict.fromkeys(("Han", "Hangul"), DefaultBands(min_chars_per_token=0.3, min_relative_entropy=0.5)),
+}
+
+
 @dataclass(frozen=True)
 class BandRule:
     """How far a band reaches from the median: ``spreads`` interquartile ranges, but at least the measure's margin.
 
     A language with fewer than ``min_documents`` distinct texts that pass the base rules is judged by the bands of
-    each document's script. If the script has too few as well, only the base rules apply.
+    each document's script. If the script has too few as well, its ``DEFAULT_BANDS`` apply.
     """
 
     spreads: float = 3.5
@@ -49,7 +70,7 @@ def judge_quality(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], rule:
 
     The base rules fail a text of under ``MIN_WORDS``, or with over ``MAX_REPEATED_PERCENT`` of its words repeated;
     so null and empty texts fail. Any other is kept unless a measure lies outside its band, whose ends are inside.
-    ``judged_as`` names the language or script whose bands applied.
+    ``judged_as`` names the language or script whose bands applied, like "default Latin" for the fixed ones.
 
     A null ``lang`` is judged by script, and an id may be null. Every copy of a text gets a row, but those with one
     ``lang`` count once towards the bands, so that no text becomes usual by being copied. An empty table gives no
@@ -80,13 +101,14 @@ def judge_quality(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], rule:
         too_high = judged["bounded_above"] & (deviation > band["reach"])
         return F.concat(judged["measure"], F.when(too_low, " too low").when(too_high, " too high"))
 
-    reasons = F.array_compact(F.zip_with(values, F.coalesce(applying["bands"], F.array()), reason))
+    by_corpus = F.zip_with(values, applying["bands"], reason)
+    reasons = F.array_compact(F.coalesce(by_corpus, _default_reasons(list(vocabularies))))
     return rows.withColumn("reasons", reasons).select(
         "doc_id",
         *COUNTS,
         "base_failed",
         (~F.col("base_failed") & (F.size("reasons") == 0)).alias("kept"),
-        applying["name"].alias("judged_as"),
+        F.coalesce(applying["name"], F.concat(F.lit("default "), "script")).alias("judged_as"),
         "reasons",
         "fertility",
     )
@@ -98,17 +120,43 @@ def _judged_values(vocabularies: list[str], rule: BandRule) -> Column:
     judged = []
     for name in vocabularies:
         fertility = F.col("fertility")[name]
-        n_tokens = F.least(F.greatest(fertility["n_tokens"], F.lit(2)), F.lit(SETTLED_TOKENS))
         for parts in (
             (f"{name} chars_per_token", fertility["chars_per_token"], rule.chars_per_token_margin, True, True),
             (f"{name} fallback_share", fertility["fallback_share"], rule.fallback_share_margin, False, True),
-            (f"{name} entropy", fertility["entropy"] / F.log2(n_tokens), rule.relative_entropy_margin, True, False),
+            (f"{name} entropy", _relative_entropy(fertility), rule.relative_entropy_margin, True, False),
         ):
-            named = zip(fields, (*parts, F.sqrt(n_tokens / SETTLED_TOKENS)))
+            named = zip(fields, (*parts, F.sqrt(_settling_tokens(fertility) / SETTLED_TOKENS)))
             judged.append(F.struct(*(F.lit(part).alias(field) for field, part in named)))
     return F.array(*judged)
 
 
+def _settling_tokens(fertility: Column) -> Column:
+    return F.least(F.greatest(fertility["n_tokens"], F.lit(2)), F.lit(SETTLED_TOKENS))
+
+
+def _relative_entropy(fertility: Column) -> Column:
+    return fertility["entropy"] / F.log2(_settling_tokens(fertility))
+
+
+def _default_reasons(vocabularies: list[str]) -> Column:
+    """A reason or a null for each end of the default bands of a row's script.
+
+    A measure must be outside under every vocabulary, because any one of them may just not know the language.
+    """
+    ends = F.lit(list(DefaultBands()))
+    for script, own in DEFAULT_BANDS.items():
+        ends = F.when(F.col("script") == script, F.lit(list(own))).otherwise(ends)
+    end = {field: ends[index] for index, field in enumerate(DefaultBands._fields)}
+    outside = {
+        "chars_per_token too low": lambda fertility: fertility["chars_per_token"] < end["min_chars_per_token"],
+        "chars_per_token too high": lambda fertility: fertility["chars_per_token"] > end["max_chars_per_token"],
+        "fallback_share too high": lambda fertility: fertility["fallback_share"] > end["max_fallback_share"],
+        "entropy too low": lambda fertility: _relative_entropy(fertility) < end["min_relative_entropy"],
+    }
+    fertilities = F.array(*(F.col("fertility")[name] for name in vocabularies))
+    return F.array(*(F.when(F.forall(fertilities, holds), reason) for reason, holds in outside.items()))
+
+
 def _bands(rows: DataFrame, values: Column, rule: BandRule) -> DataFrame:
     """For each ``kind`` of group and its ``name``, an array of the ``median`` and ``reach`` of each value."""
     binned = F.round(F.least(F.col("judged.value"), F.lit(_LARGEST_BINNED)) * _BINS_PER_UNIT) / _BINS_PER_UNIT

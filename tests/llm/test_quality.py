@@ -94,6 +94,20 @@ def test_copies_of_junk_that_are_a_third_of_the_rows_change_no_verdict(spark, vo
     assert verdicts(usual + junk + copies) == alone | {doc_id: alone[-1] for doc_id, *_ in copies}
 
 
+@pytest.mark.parametrize("n_russian", [1, 60])
+def test_a_script_with_few_texts_is_judged_by_default_bands(spark, vocabularies, n_russian):
+    usual = [(number, prose(100, number, "ru"), "ru") for number in range(n_russian)]
+    usual += [(100, prose(100, 1), "en"), (101, prose(100, 2, "de"), None)]
+    # Deliberately corrupted texts, made up for the test.
+    blob = " ".join(base64.b64encode(random.Random(seed).randbytes(9)).decode() for seed in range(60))
+    loop = " ".join(random.Random(1).choices(["th", "sh", "wh"], k=150))
+    docs = documents(spark, [*usual, (-1, blob, "en"), (-2, blob, None), (-3, loop, "rare")])
+    result = {row.doc_id: row for row in judge_quality(docs, vocabularies).collect()}
+    rejected = {doc_id: row.reasons for doc_id, row in result.items() if not row.kept}
+    assert rejected == {-1: ["chars_per_token too low"], -2: ["chars_per_token too low"], -3: ["entropy too low"]}
+    assert {result[doc_id].judged_as for doc_id in (-1, -2, -3, 100, 101)} == {"default Latin"}
+
+
 def test_odd_rows(spark, vocabularies):
     result = judge_quality(with_clashing_columns(documents(spark, odd_documents())), vocabularies).collect()
     assert rows([row[:6] for row in result]) == rows([(doc[0], *plain_counts(doc[1])) for doc in odd_documents()])
