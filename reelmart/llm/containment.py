@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from reelmart.llm.arrays import chunk_starts, offsets, owners, ranges, scrambled
-from reelmart.llm.words import LETTERS_AND_DIGITS, Words, stretches
+from reelmart.llm.words import LETTERS_AND_DIGITS, Words, spaced_out, stretches
 
 MAX_ITEMS_PER_VALUE = 32
 
@@ -81,11 +81,45 @@ def _distinct_pairs(numbers: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray
     return numbers, signed.astype(np.uint64)
 
 
+def _words(texts: list[str]) -> Words:
+    return Words(list(map(spaced_out, texts)), LETTERS_AND_DIGITS)
+
+
+def _shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed shingles of ``length`` words of all texts in order, and how many each text has."""
+    counts = np.maximum(words.counts - length + 1, 0)
+    first = ranges(offsets(words.counts)[:-1], counts)
+    hashes = np.zeros(len(first), np.uint64)
+    for place in range(length):
+        hashes = scrambled(hashes ^ words.hashes[first + place])
+    return hashes, counts
+
+
+def _shingles(words: list[str], length: int) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[place:] for place in range(length)))
+
+
+def _whole_items(words: Words, length: int) -> _Postings:
+    """The items of just ``length`` words, each under the hash of them all."""
+    shingles, counts = _shingle_hashes(words, length)
+    items = np.flatnonzero(words.counts == length)
+    return _Postings(items, shingles[offsets(counts)[items]])
+
+
+def _direct_collisions(postings: _Postings, shingles: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The texts that hold a shingle under which an item is posted. A text asks for each shingle once."""
+    likely = postings.likely(shingles)
+    text, distinct = _distinct_pairs(owners(counts)[likely], shingles[likely])
+    positions, items = postings.collisions(distinct)
+    return zip(text[positions].tolist(), items.tolist())
+
+
 class ContainmentIndex:
     """Items, searchable by the share of their distinct word shingles that a text holds.
 
-    Words are runs of letters and digits in lower case. A text with fewer words than a shingle is one shingle, so
-    such an item is found only in a text of just those words. An item without words is found nowhere.
+    Words are runs of letters and digits in lower case; in a script without spaces, each character is one. An item
+    with fewer words than a shingle is one shorter shingle, found in any text that has all its words in a row. An
+    item without words is found nowhere.
 
     A partition holds the items with at least half as many shingles as its window, but fewer than one.
     """
@@ -95,12 +129,15 @@ class ContainmentIndex:
         self._shingle_words, self._threshold = shingle_words, threshold
         self._factors = scrambled(np.arange(1, n_values + 1, dtype=np.uint64)) | np.uint64(1)
 
-        words = Words([text for _, text in items], LETTERS_AND_DIGITS)
+        words = _words([text for _, text in items])
         self._texts = [" ".join(words.of_text(item)) for item in range(len(items))]
-        shingles, counts = self._shingle_hashes(words)
+        short_lengths = [length for length in range(1, shingle_words) if length in words.counts]
+        self._short = {length: _whole_items(words, length) for length in short_lengths}
+
+        shingles, counts = _shingle_hashes(words, shingle_words)
         indexed, starts = np.flatnonzero(counts), offsets(counts)[:-1][counts > 0]
         signatures = np.array([np.minimum.reduceat(shingles * factor, starts) for factor in self._factors])
-        sizes = np.array([len(self._shingles(text.split())) for text in self._texts], np.int64)
+        sizes = np.array([len(self._item_shingles(item)) for item in range(len(items))], np.int64)
         windows = np.array([1 << size.bit_length() for size in sizes[indexed].tolist()], np.int64)
         crowded = _crowded(signatures)
         members = {window: ~crowded & (windows == window) for window in np.unique(windows[~crowded]).tolist()}
@@ -120,40 +157,33 @@ class ContainmentIndex:
         return [self._verified(text, items) if items else [] for text, items in zip(texts, candidates)]
 
     def _verified(self, text: str, items: set[int]) -> list[Match]:
-        wanted = {item: self._shingles(self._texts[item].split()) for item in items}
+        wanted = {item: self._item_shingles(item) for item in items}
         absent = set().union(*wanted.values())
         for words in self._overlapping_stretches([text]):
-            absent -= self._shingles(words.of_text(0))
+            present = words.of_text(0)
+            for length in set(map(len, absent)):
+                absent.difference_update(_shingles(present, length))
         matches = (Match(self._ids[item], len(shingles - absent) / len(shingles)) for item, shingles in wanted.items())
         return [match for match in matches if match.containment >= self._threshold]
 
     def _overlapping_stretches(self, texts: list[str]) -> Iterator[Words]:
         """The words of the texts. A long one comes in stretches that overlap by one shingle, so that none is lost."""
         if len(texts) > 1:
-            yield Words(texts, LETTERS_AND_DIGITS)
+            yield _words(texts)
             return
-        carried, is_short = "", True
+        carried = ""
         for _, (stretch,) in stretches(texts):
-            words = Words([f"{carried} {stretch}"], LETTERS_AND_DIGITS)
+            words = _words([f"{carried} {stretch}"])
             carried = " ".join(words.of_text(0)[-self._shingle_words :])
-            if words.counts[0] >= self._shingle_words:
-                is_short = False
-                yield words
-        if is_short:
             yield words
 
     def _collisions(self, words: Words) -> Iterator[tuple[int, int]]:
         """The pairs of a text and an item that are worth verifying."""
-        shingles, counts = self._shingle_hashes(words)
+        shingles, counts = _shingle_hashes(words, self._shingle_words)
         yield from self._minhash_collisions(shingles, counts)
-        yield from self._rare_collisions(shingles, counts)
-
-    def _rare_collisions(self, shingles: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The texts that hold one of the rarest shingles of a templated item. A text asks for each shingle once."""
-        likely = self._templated.likely(shingles)
-        text, distinct = _distinct_pairs(owners(counts)[likely], shingles[likely])
-        positions, items = self._templated.collisions(distinct)
-        return zip(text[positions].tolist(), items.tolist())
+        yield from _direct_collisions(self._templated, shingles, counts)
+        for length, postings in self._short.items():
+            yield from _direct_collisions(postings, *_shingle_hashes(words, length))
 
     def _minhash_collisions(self, shingles: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
         """The texts and items for which some window and the item have the same least value in some permutation."""
@@ -169,14 +199,6 @@ class ContainmentIndex:
                 windows, items = partition.collisions(least)
                 yield from zip(text[windows].tolist(), items.tolist())
 
-    def _shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The hashed shingles of all texts in order, and how many each text has."""
-        counts = np.maximum(words.counts - self._shingle_words + 1, words.counts > 0)
-        first, n_words = ranges(offsets(words.counts)[:-1], counts), np.repeat(words.counts, counts)
-        hashes = np.zeros(len(first), np.uint64)
-        for place in range(self._shingle_words):
-            hashes = scrambled(hashes ^ words.hashes.take(first + place, mode="clip") * (place < n_words))
-        return hashes, counts
-
-    def _shingles(self, words: list[str]) -> set[tuple[str, ...]]:
-        return set(zip(*(words[place:] for place in range(min(self._shingle_words, len(words))))))
+    def _item_shingles(self, item: int) -> set[tuple[str, ...]]:
+        words = self._texts[item].split()
+        return set(_shingles(words, min(self._shingle_words, len(words))))

@@ -17,11 +17,16 @@ _SINGLE_SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Bengali Tamil T
 SCRIPTS = {name: rf"\p{{{name}}}" for name in _SINGLE_SCRIPTS.split()} | {"Han": r"[\p{Han}\p{Hiragana}\p{Katakana}]"}
 OTHER_SCRIPT = "Other"
 
+# The characters of scripts that put no spaces between words, with the length and voicing signs that the kana share.
+_UNSPACED_SCRIPTS = "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet"
+_UNSPACED = "[" + "".join(rf"\p{{{name}}}" for name in _UNSPACED_SCRIPTS.split()) + "\u30fc\uff70\uff9e\uff9f]"
+
 CODE_POINT_BITS = np.uint64(21)
 STRETCH_CHARS = 1 << 20
 
 _SEPARATOR = ord(" ")
 _REST_OF_WORD = regex.compile(f"{LETTERS_AND_DIGITS}*")
+_UNSPACED_CHARACTER = regex.compile(rf"({_UNSPACED}\p{{M}}*)")
 
 
 class Words:
@@ -65,6 +70,13 @@ def stretches(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
         start = end
 
 
+def spaced_out(text: str) -> str:
+    """The text with spaces around each character of a script that is written without them. Marks stay attached."""
+    if text.isascii() or not _is_unspaced().take(_code_points(text)).any():
+        return text
+    return " ".join(filter(None, _UNSPACED_CHARACTER.split(text)))
+
+
 def main_scripts(texts: list[str]) -> list[str]:
     """The script in which most letters of each text are written; the first of ``SCRIPTS`` in a tie or without any."""
     names = [*SCRIPTS, OTHER_SCRIPT]
@@ -91,6 +103,15 @@ def _script_numbers() -> np.ndarray:
     return table
 
 
+@cache
+def _is_unspaced() -> np.ndarray:
+    """For each code point, whether its script is written without spaces."""
+    table = np.zeros(sys.maxunicode + 1, bool)
+    for run in regex.finditer(f"{_UNSPACED}+", _all_characters()):
+        table[run.start() : run.end()] = True
+    return table
+
+
 @cache
 def _folding(alphabet: str) -> np.ndarray:
     """For each code point its lower-case form if it is in the ``alphabet``, and a space if not."""

@@ -77,15 +77,39 @@ def test_the_threshold_is_inclusive_and_case_and_punctuation_do_not_matter():
     assert search([(1, " ".join(words))], texts) == [[(1, 0.8)], [], [], []]
 
 
-def test_an_item_shorter_than_a_shingle_matches_only_itself():
-    assert search([(1, "Yes, two"), (2, "?!")], ["yes two", "yes two of them", "?!"]) == [[(1, 1.0)], [], []]
+def test_an_item_shorter_than_a_shingle_is_found_wherever_its_words_stand_in_a_row():
+    texts = ["yes two", "yes two of them", f"{prose(50, 1)} YES two", "two yes", "yes twofold", "yes", "two", "?!"]
+    assert search([(1, "Yes, two"), (2, "?!")], texts) == [[(1, 1.0)]] * 3 + [[]] * 5
+
+
+def test_short_items_of_every_length_are_found_beside_long_ones():
+    items = [(number, prose(1 + number % 5, number)) for number in range(100)]
+    texts = [f"{prose(40, -number - 0.5)} {item} {prose(number % 3, -number - 0.25)}" for number, item in items]
+    expected = [[(number, 1.0) for number, item in items if f" {item} " in f" {text} "] for text in texts]
+    assert all(expected) and search(items, texts) == expected
+
+
+@pytest.mark.parametrize("stretch_chars", [7, 1 << 20])
+def test_items_in_scripts_without_spaces_are_found_inside_a_clause(monkeypatch, stretch_chars):
+    monkeypatch.setattr("reelmart.llm.words.STRETCH_CHARS", stretch_chars)
+    # The questions are made up for the test.
+    items = [(1, "哪一条河流经过这座城市？"), (2, "一番速いサーバー"), (3, "แม่น้ำสายใดยาวที่สุด"), (4, "山顶")]
+    cases = {
+        "上课时，老师问哪一条河流经过这座城市的时候，没有人回答。": [(1, 1.0)],
+        "では、この中で一番速いサーバー2台を選びなさい。": [(2, 1.0)],
+        "ครูถามว่าแม่น้ำสายใดยาวที่สุดในโลก": [(3, 1.0)],
+        "他们在8点到达山顶看日出。": [(4, 1.0)],
+        "哪一条河流最长？这座城市没有山。": [],
+    }
+    assert search(items, list(cases)) == list(cases.values())
+    assert [search(items, [text])[0] for text in cases] == list(cases.values())
 
 
 def test_no_shingle_is_lost_or_made_up_where_a_long_text_is_cut(monkeypatch):
     monkeypatch.setattr("reelmart.llm.words.STRETCH_CHARS", 11)
-    items = [(1, prose(30, 1)), (2, "just three words"), (3, "just three")]
-    assert search(items, [f"just three words{'.' * 40} {items[0][1]}{' ' * 40}"]) == [[(1, 1.0)]]
-    assert search(items, [f"just three{'.' * 40}words{' ' * 40}"]) == [[(2, 1.0)]]
+    items = [(1, prose(30, 1)), (2, "just three words"), (3, "just three"), (4, "just words"), (5, "three wor")]
+    assert search(items, [f"just three words{'.' * 40} {items[0][1]}{' ' * 40}"]) == [[(1, 1.0), (2, 1.0), (3, 1.0)]]
+    assert search(items, [f"just three{'.' * 40}words{' ' * 40}"]) == [[(2, 1.0), (3, 1.0)]]
 
 
 def test_a_benchmark_in_several_blocks_gives_the_same_result(spark):
