@@ -129,14 +129,13 @@ def token_counts_after_redaction(spark: SparkSession, data_dir: str) -> DataFram
     """Each document's tokens, and how many it has once its personal data is masked, found without a second encoding."""
     tokenizer = bpe.BytePairTokenizer.from_file(tokenizer_file(BYTE_RANKS))
     docs = read_table(spark, data_dir, "documents")
-    counted = docs.select(
-        "doc_id", "text", count_tokens("text", tokenizer).alias("counted"), pii.redactions("text").alias("edits")
-    )
-    to_edit = F.when(F.size("edits") > 0, F.struct("text", "counted.tree", "edits"))
-    stored = materialize(counted.select("doc_id", "counted.n_tokens", to_edit.alias("to_edit")))
+    counted = docs.select("doc_id", "text", count_tokens("text", tokenizer).alias("counted"))
+    stored = materialize(counted.select("doc_id", "text", "counted.*"))
 
+    to_edit = F.when(F.size("edits") > 0, F.struct("text", "tree", "edits"))
+    edited = stored.withColumn("edits", pii.redactions("text")).withColumn("to_edit", to_edit)
     recount = recount_after_edits(F.col("to_edit.text"), F.col("to_edit.tree"), F.col("to_edit.edits"), tokenizer)
-    return stored.withColumn("recounted", recount).select(
+    return edited.withColumn("recounted", recount).select(
         "doc_id",
         "n_tokens",
         F.coalesce(F.array_size("to_edit.edits"), F.lit(0)).cast("long").alias("n_edits"),
