@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.functions.bitmaps import may_be_among
 from reelmart.incremental import queries as incremental
 from reelmart.incremental import raw_update
 from reelmart.incremental.star_update import apply_changes
@@ -114,3 +115,30 @@ def test_without_broadcasts_a_merge_and_later_reads_shuffle_few_whole_rows(
 def test_merges_equal_a_rebuild_without_broadcasts_too(spark, small_data, configure, query):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(query(spark, small_data), small_data, query.__name__)
+
+
+def test_a_bloom_filter_for_millions_of_keys_adds_little_to_a_plan_and_loses_no_key(spark, configure):
+    configure(SHUFFLE_JOINS_ONLY)
+    passed = spark.sql(f"SELECT id FROM range({N_ROWS}) WHERE {may_be_among(['id'], 'range(100)', 5_000_000)}")
+
+    assert {row.id for row in passed.collect()} >= set(range(100))
+    (bitmap,) = passed._jdf.queryExecution().executedPlan().subqueriesAll().head().executeCollect()
+    assert bitmap.getSizeInBytes() < 1_100_000
+
+
+def test_the_keys_of_increments_beyond_the_broadcast_limit_are_not_broadcast(spark, warehouse, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    texts = (F.md5(F.concat(F.lit(f"{number}:"), "id")).alias(f"text_{number}") for number in range(11))
+    wide, table = spark.range(8000).select(F.col("id").cast("string").alias("show_id"), *texts), "raw_titles"
+    warehouse.table(table).replace(wide)
+    warehouse.table(table).merge(wide)
+
+    for merged in (warehouse.read(table), spark.table(warehouse.sql_name(table))):
+        assert "Broadcast" not in plan_of(merged, capsys)
+        assert rows(merged) == rows(wide)
+
+
+def test_rows_that_are_small_only_when_compressed_are_not_broadcast(spark, skewed, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    few = spark.range(1000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1000).alias("value"))
+    assert "Broadcast" not in plan_of(join_few(skewed, few, "key", "left"), capsys)
