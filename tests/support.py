@@ -123,3 +123,12 @@ def assert_matches_sql(result, data_dir, name, **sql_options):
 
 def _exact_part(row):
     return tuple(float if isinstance(value, float) else value for value in row)
+
+
+def bytes_shuffled(spark, job):
+    """Run ``job``, and give the bytes that its tasks wrote to shuffles."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    job()
+    return written.getCount() - before
