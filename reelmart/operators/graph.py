@@ -4,13 +4,16 @@ Vertices of very high degree are salted in every join, and the state between ite
 to shared storage, so a lost executor costs at most the work since the last write.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.edge_blocks import SUMS_SCHEMA, EdgeBlocks
 from reelmart.operators.sets import union_all
 from reelmart.operators.skew import SALT, HotKeys
 from reelmart.sources.scratch import materialize, materialize_measuring, scratch_path
@@ -74,26 +77,42 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``degree`` and PageRank ``score`` of each ``vertex`` of the undirected edges ``src``, ``dst``.
 
     Loops and repeated edges are ignored. Scores start at 1 and keep their sum. Vertices are numbered
-    first and the edges are partitioned once, so an iteration shuffles only pairs of numbers, summed
-    within each task.
+    first and the edges are packed into blocks once. An iteration then shuffles eight bytes for each vertex
+    and block that holds some of its neighbours, so never more than that for each direction of an edge.
     """
-    graph = materialize(_distinct_edges(edges))
+    graph, size = materialize_measuring(_distinct_edges(edges), n_edges=F.count("*"))
     degrees = _both_directions(graph).groupBy("src").agg(F.count("*").alias("degree"))
     vertices = materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
     renamed = _rename_ends(graph, vertices.select("src", "id"), HotKeys.of(_both_directions(graph), "src"))
-    numbered = _both_directions(materialize(renamed))
-
-    hot = HotKeys.of(numbered, "src")
-    scores = vertices.select(F.col("id").alias("src"), "degree", F.lit(1.0).alias("score"))
-    with _pinned(hot.scatter(numbered, "src"), "src", SALT) as by_source:
-        for iteration in range(1, iterations + 1):
-            shares = hot.replicate(scores.select("src", (F.col("score") / F.col("degree")).alias("share")), "src")
-            received = by_source.join(shares.hint("shuffle_hash"), ["src", SALT]).groupBy(F.col("dst").alias("src"))
-            scores = received.agg(F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("score"))
-            if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
-                scores = materialize(scores)
-    names = vertices.select(F.col("src").alias("vertex"), F.col("id").alias("src"))
-    return names.join(scores, "src").drop("src")
+    cut = EdgeBlocks.of(vertices, 2 * size["n_edges"])
+
+    def new_scores(block: pa.Table, sent: pa.Table) -> np.ndarray:
+        return 1 - damping + damping * cut.receive(block, sent)
+
+    def resume(block: pa.Table, stored: pa.Table) -> pa.Table:
+        return cut.send(block, stored["scores"][0].values.to_numpy())
+
+    def relay(block: pa.Table, sent: pa.Table) -> pa.Table:
+        return cut.send(block, new_scores(block, sent)) if len(block) else pa.table({})
+
+    def settle(block: pa.Table, sent: pa.Table) -> pa.Table:
+        if not len(block):
+            return pa.table({})
+        return block.select(["block", "ids"]).append_column("scores", pa.array([new_scores(block, sent)]))
+
+    with _pinned(cut.pack(_both_directions(renamed)), "block") as blocks:
+
+        def in_blocks(step: Callable[[pa.Table, pa.Table], pa.Table], rows: DataFrame, schema: str) -> DataFrame:
+            return blocks.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(step, schema)
+
+        scores = materialize(blocks.select("block", "ids", F.array_repeat(F.lit(1.0), F.size("ids")).alias("scores")))
+        for left in range(iterations, 0, -ITERATIONS_PER_WRITE):
+            sent = in_blocks(resume, scores, SUMS_SCHEMA)
+            for _ in range(min(left, ITERATIONS_PER_WRITE) - 1):
+                sent = in_blocks(relay, sent, SUMS_SCHEMA)
+            scores = materialize(in_blocks(settle, sent, "block int, ids array<bigint>, scores array<double>"))
+    each_once = scores.select(F.inline(F.arrays_zip("ids", "scores"))).toDF("id", "score").dropDuplicates(["id"])
+    return vertices.join(each_once, "id").select(F.col("src").alias("vertex"), "degree", "score")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

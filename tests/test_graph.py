@@ -9,7 +9,7 @@ from reelmart.networks.collaboration import backfill_until_stable, collaboration
 from reelmart.operators import graph
 from reelmart.operators.skew import MIN_HOT_ROWS
 from reelmart.session import report_frame
-from tests.support import assert_same_rows, frame, rows, title
+from tests.support import assert_same_rows, bytes_shuffled, frame, rows, title
 
 HUB = [(0, spoke) for spoke in range(1, 2 * MIN_HOT_ROWS)]
 
@@ -46,6 +46,31 @@ def test_page_rank_follows_its_definition(spark):
     assert sum(row.score for row in ranked) == pytest.approx(len(ranked))
 
 
+@pytest.mark.parametrize("edges", [[], [(1, 2), (2, 3)], [*HUB, *((-1, spoke) for spoke in range(1500)), (5, 6)]])
+def test_page_rank_of_no_edges_of_fewer_vertices_than_blocks_and_of_neighbouring_hubs(spark, edges):
+    neighbours = defaultdict(set)
+    for a, b in edges:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    scores = dict.fromkeys(neighbours, 1.0)
+    for _ in range(3):
+        scores = {v: 0.15 + 0.85 * sum(scores[n] / len(neighbours[n]) for n in neighbours[v]) for v in neighbours}
+
+    ranked = graph.page_rank(edge_frame(spark, edges), iterations=3, damping=0.85).collect()
+
+    assert_same_rows(ranked, [(vertex, len(neighbours[vertex]), score) for vertex, score in scores.items()])
+
+
+def test_an_iteration_of_page_rank_shuffles_at_most_one_number_for_each_end_of_an_edge(spark):
+    chance, n_edges = random.Random(0), 60_000
+    edges = edge_frame(spark, [(chance.randrange(20_000), chance.randrange(20_000)) for _ in range(n_edges)])
+
+    def shuffled(iterations):
+        return bytes_shuffled(spark, lambda: graph.page_rank(edges, iterations, 0.85))
+
+    assert 0 < (shuffled(5) - shuffled(2)) / 3 < 2 * n_edges * 9
+
+
 def test_distance_follows_a_chain_away_from_a_prolific_director(spark):
     teams = [f"Hub, D{spoke}" for _, spoke in HUB] + ["D1, Ann, Bo", "Bo, Cy", "Cy, Ann", "Cy, Di", "Eve, Flo", "Gus"]
     staged = frame(spark, "raw_titles", [title(f"s{number}", director=team) for number, team in enumerate(teams)])
