@@ -4,13 +4,17 @@ import hashlib
 import math
 from collections import Counter, defaultdict
 from statistics import mean
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from reelmart.learning import holdout, queries
 from reelmart.learning.embeddings import title_vectors
+from reelmart.learning.predictions import _classify, _hashing
 from reelmart.models.queries import staged_titles
 from reelmart.operators.neighbours import nearest_neighbours
 from reelmart.session import report_frame
@@ -119,6 +123,24 @@ def test_a_second_genre_a_second_country_and_a_last_word_each_change_a_predictio
     assert first_four(queries.predict_runtime) == pytest.approx([90, 90, 90, 150], abs=1)
 
 
+@pytest.mark.parametrize("n_classes", [1, 2, 4])
+def test_a_regression_predicts_as_spark_does_without_walking_through_all_its_weights(spark, n_classes):
+    chance = np.random.default_rng(0)
+    records = [
+        (number, f"class{kind}", [f"word{5 * kind + word}" for word in chance.integers(20, size=number % 6)])
+        for number, kind in enumerate(chance.integers(n_classes, size=300))
+    ]
+    rows = _hashing().transform(report_frame(spark, records, "id int, label string, tokens array<string>").coalesce(1))
+    regression = LogisticRegression(regParam=0.01, maxIter=5)
+
+    with mock.patch.object(LogisticRegressionModel, "transform", side_effect=AssertionError):
+        predicted = dict(_classify(rows, rows, regression).select("id", "likeliest").collect())
+
+    model = regression.fit(StringIndexer(inputCol="label", outputCol="class").fit(rows).transform(rows))
+    assert predicted == {row.id: model.predict(row.features) for row in rows.collect()}
+    assert len(set(predicted.values())) == n_classes
+
+
 def test_settings_are_chosen_without_the_test_rows(spark):
     titles = spark.range(200).select(F.concat(F.lit("s"), "id").alias("show_id"))
     examples = holdout.examples(titles, F.lit(1.0), F.array("show_id"))
