@@ -127,8 +127,17 @@ def _exact_part(row):
 
 def bytes_shuffled(spark, job):
     """Run ``job``, and give the bytes that its tasks wrote to shuffles."""
+    return _counted(spark, "shuffleBytesWritten", job)
+
+
+def rows_read(spark, job):
+    """Run ``job``, and give the rows that its tasks read from storage."""
+    return _counted(spark, "recordsRead", job)
+
+
+def _counted(spark, metric, job):
     executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
-    written = executor.metricRegistry().counter("shuffleBytesWritten")
-    before = written.getCount()
+    counter = executor.metricRegistry().counter(metric)
+    before = counter.getCount()
     job()
-    return written.getCount() - before
+    return counter.getCount() - before

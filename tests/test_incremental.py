@@ -1,10 +1,12 @@
 """Incremental jobs end where a full rebuild would, however their input is cut, repeated or interrupted."""
 
 from datetime import timedelta
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.functions.keys import NULL_MARKER
 from reelmart.incremental.history import title_versions
 from reelmart.incremental.new_titles import appended_titles, load_new_titles
 from reelmart.incremental.star_update import apply_changes
@@ -26,6 +28,7 @@ from tests.support import (
     expected_rows,
     frame,
     rows,
+    rows_read,
     title,
     withdrawal,
     write_data_folder,
@@ -143,6 +146,39 @@ def test_a_withdrawal_reaches_titles_that_did_not_change(spark, warehouse):
     assert rows(warehouse.read("dim_genre").select("genre")) == [("Dramas",)]
 
 
+def test_a_merge_scans_the_large_tables_once_for_each_lookup_and_each_skewed_key(spark, warehouse, configure):
+    n_titles, n_lookups, n_skewed_keys = 2000, 7, 3
+    records = [title(f"s{n}", director=f"D{n // 2}", country=None if n % 2 else "Peru") for n in range(n_titles)]
+    build_star(warehouse, frame(spark, "raw_titles", records))
+    changes = frame(spark, "title_changes", [change(1, "s0", minute=0, director="D0", country="Chad, Peru")])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    assert rows_read(spark, lambda: apply_changes(warehouse, changes)) // n_titles <= n_lookups + n_skewed_keys
+    assert rows(warehouse.read("dim_country").select("country")) == [("Chad",), ("Peru",)]
+
+
+def test_borrowed_countries_shift_on_titles_with_null_or_repeated_ids_too(spark, warehouse, configure):
+    # Made up for the test: rows that the input contract would refuse, and lists without a value.
+    records = [
+        title("s1", director="Ann", country="Chad"),
+        title("s2", director="Ann", country="Peru"),
+        title(None, director="Ann"),
+        *[title("s3", director="Ann, Ann")] * 2,
+        title("s4", title=None, director=" , ", listed_in=None),
+        title("s5", director="Bo", country=""),
+    ]
+    build_star(warehouse, frame(spark, "raw_titles", records))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    applied = apply_changes(warehouse, frame(spark, "title_changes", [withdrawal(1, "s1", minute=0)] * 2))
+
+    shifts = [(show_id, "Chad", "delete") for show_id in ("s1", "s3", NULL_MARKER)]
+    shifts += [(show_id, "Peru", "insert") for show_id in ("s3", NULL_MARKER)]
+    expected = [(*(md5(text.encode()).hexdigest() for text in pair), action) for *pair, action in shifts]
+    assert rows(applied["bridge_title_country"]) == rows(expected)
+    assert rows(warehouse.read("dim_country").select("country")) == [("Peru",)]
+
+
 def test_new_titles_loaded_in_parts_with_a_crash_equal_one_load(spark, warehouse, data_dir):
     build_star(warehouse, read_input(spark, data_dir, "raw_titles"))
     stored_titles = warehouse.read("dim_title")
