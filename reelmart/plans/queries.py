refresh_restart: resume a build after its last complete layer

Symptom: A scheduled run that stopped after storing the star staged the raw table again on restart and rewrote all seven star tables.
Evidence: With 560,000 titles the 147 MB staging shuffle, the country back-fill and the star writes each ran twice. The query read 27,427,112 rows in 65 Parquet scans and shuffled 620 MB.
Fix: The run's journal records each complete layer with the versions of its tables and their sources. A later attempt keeps a layer whose versions still match, and builds any other anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1603 -> 1390 s, shuffle 6.40 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 4.68 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 6421 -> 4819 s, shuffle 38.42 -> 28.33 GB, spill 0.00 -> 0.00 GB, read 38.14 -> 28.31 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1660 -> 1261 s, shuffle 6.23 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 4.52 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -217,14 +217,15 @@ def refresh_restart(spark: SparkSession, data_dir: str, today: date = AS_OF_DATE
     The result lists every stored table with the step that writes it and how often that step was started.
     """
 
-    def build_and_stop(warehouse: Warehouse) -> None:
-        build.build(warehouse, ["marts"])
+    def build_and_stop(_: Warehouse) -> None:
+        first.build_through("marts")
         raise PlannedStop
 
     load = partial(ingest.load_rows, read_input(spark, data_dir, "raw_titles"))
     stopped = Warehouse.scratch(spark)
+    first = refresh.ScheduledRun(stopped, today.isoformat())
     with suppress(PlannedStop):
-        refresh.ScheduledRun(stopped, today.isoformat()).run(load, today, build_and_stop)
+        first.run(load, today, build_and_stop)
 
     reopened = stopped.reopened()
     restart = refresh.ScheduledRun(reopened, today.isoformat())

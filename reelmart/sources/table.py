@@ -87,6 +87,11 @@ class Table:
         origins = [name for name in (self._location / copy).names() if name.startswith(_COMPACTED_FROM)]
         return int(origins[0].removeprefix(_COMPACTED_FROM) if origins else copy.split(".")[0])
 
+    def version(self) -> str:
+        """A text that changes with every finished write, of whatever kind."""
+        copy, increments = self._current()
+        return "/".join([self.name, copy, *increments])
+
     def copy_path(self) -> str:
         """The Parquet folder of the newest whole copy."""
         return f"{self._location.path}/{self._current()[0]}/rows"

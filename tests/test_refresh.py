@@ -15,6 +15,7 @@ from reelmart.plans.ingest import ExitCode, IngestResult, load_rows
 from reelmart.plans.refresh import RunResult, ScheduledRun, StepFailedError, refresh_gated, run_declared_checks
 from reelmart.sources import scratch
 from reelmart.sources.inputs import read_input
+from reelmart.sources.table import Table
 from reelmart.sources.warehouse import Warehouse
 from tests.dirty_catalogue import dirty_tables
 from tests.support import (
@@ -41,6 +42,23 @@ def stored_names(warehouse):
     return [table.name for table in warehouse.stored_tables()]
 
 
+def run_until_killed(warehouse, records, table_name):
+    """Begin a scheduled run that is killed where it is about to write to a table."""
+    write = Table._write
+
+    def write_or_exit(table, *args):
+        if table.name == table_name:
+            raise SystemExit
+        write(table, *args)
+
+    with mock.patch.object(Table, "_write", write_or_exit), pytest.raises(SystemExit):
+        ScheduledRun(warehouse, "run").run(partial(load_rows, frame(warehouse.spark, "raw_titles", records)), TODAY)
+
+
+def restart_run(warehouse):
+    return ScheduledRun(warehouse, "run", 0).run(lambda target: pytest.fail("the load was repeated"), TODAY)
+
+
 def test_a_failed_staging_check_skips_everything_and_writes_nothing(warehouse):
     load(warehouse, title("s1", date_added="February 2, 2025"))
     results = build.build_gated(warehouse, today=TODAY)
@@ -116,6 +134,34 @@ def test_a_killed_run_resumes_without_loading_again_and_ends_with_the_right_tabl
         assert_matches_sql(warehouse.read(name), small_data, name)
 
 
+def test_a_restart_in_a_new_session_keeps_the_complete_star_and_equals_an_undisturbed_build(spark, warehouse, tmp_path):
+    # Made up for the test: null and repeated ids, a null title and lists without a value.
+    records = [title("s1", director="Ann", country="Peru"), title("s1", title="Echo", director="Ann")] * 2
+    records += [title(None, duration="90 min"), title("s2", title=None, listed_in=None, country=" , ")]
+    stopped = Warehouse(spark, str(tmp_path), "stopped_", in_catalog=False)
+    run_until_killed(stopped, records, "acquisition_lag")
+
+    reopened = Warehouse(spark.newSession(), stopped.root, in_catalog=False)
+    result = restart_run(reopened)
+
+    load(warehouse, *records)
+    build.build(warehouse)
+    assert result.checks == build.check_warehouse(warehouse, TODAY)
+    for name in [*stored_names(warehouse), "title_countries"]:
+        assert_same_rows(reopened.spark.table(name), warehouse.read(name))
+    assert {table.generation() for table in reopened.stored_tables() if table.namespace == "marts"} == {1}
+
+
+@pytest.mark.parametrize("killed_at", ["dim_genre", "acquisition_lag"])
+def test_a_restart_builds_the_star_again_if_it_is_incomplete_or_outdated(spark, warehouse, killed_at):
+    run_until_killed(warehouse, [title("s1")], killed_at)
+    if killed_at == "acquisition_lag":
+        warehouse.table("raw_titles").merge(frame(spark, "raw_titles", [title("s1", listed_in="Westerns")]))
+
+    assert restart_run(warehouse.reopened()).exit_code == ExitCode.OK
+    assert rows(warehouse.read("dim_genre").select("genre")) == rows(warehouse.read("raw_titles").select("listed_in"))
+
+
 def test_a_failing_step_is_tried_three_times_in_all(warehouse):
     calls = Counter()
 
