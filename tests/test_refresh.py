@@ -26,6 +26,7 @@ from tests.support import (
     frame,
     read_records,
     rows,
+    rows_read,
     title,
     write_data_folder,
     write_export,
@@ -234,6 +235,28 @@ def test_a_new_session_reads_all_models_and_its_views_follow_a_reload(spark, tmp
     assert session.table("opened_dim_title").count() == 1
 
 
+def test_the_country_view_scans_the_raw_table_once(spark, warehouse):
+    load(warehouse, *(title(f"s{n}", director=f"D{n // 2}", country=None if n % 2 else "Peru") for n in range(100)))
+    session = spark.newSession()
+    open_warehouse(session, warehouse.root, in_catalog=False)
+
+    assert rows_read(spark, session.table("title_countries").collect) == 100
+
+
+def test_the_country_view_takes_null_and_repeated_ids_and_lists_without_a_value(spark, warehouse):
+    # Made up for the test: rows that the input contract would refuse, and stray commas.
+    lenders = [title("s1", director="Ann", country="Peru, Chad, Peru"), title("s2", director="Bo", country="Japan,")]
+    borrowers = [title(None, director="Ann, Bo, Ann"), title("s1", title="Echo", director="Ann")]
+    without = [title("s3"), title("s4", director="Bo"), title("s5", director="Cy", country="")]
+    load(warehouse, *(lenders + borrowers + without) * 2, title("s6", country="Ann"))
+    opened = open_warehouse(spark.newSession(), warehouse.root, in_catalog=False)
+
+    expected = [("s1", "Chad"), ("s1", "Peru"), ("s2", "Japan"), ("s6", "Ann"), (None, "Chad")]
+    assert rows(opened.read("title_countries")) == expected
+    load(opened)
+    assert rows(opened.read("title_countries")) == []
+
+
 def test_declared_checks_all_run_and_one_failure_fails_the_run(warehouse):
     load(warehouse, title("s1", duration="30 min"), title("s2", duration="30 min", type="TV Show"))
     declared = [
